@@ -20,6 +20,7 @@ from scrutin.operators.relational import attach_scalar, dense_id, first_by
 from scrutin.plans import silver
 from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
 from scrutin.plans.silver import ELECTION_YEAR, PAST_ELECTIONS, current_election
+from scrutin.session import cut_lineage
 
 MIN_POPULATION = 10_000
 TOP_PAST_CANDIDATES = 15
@@ -123,15 +124,18 @@ def candidate_dimension(spark: SparkSession, root: str, year: int = ELECTION_YEA
 # Indicators per eligible commune
 # ---------------------------------------------------------------------------------------
 
-def _eligible_keys(spark, root, year, min_population):
+def _eligible_keys(spark, root, year, min_population, keys=None):
+    """The eligible commune keys, or ``keys`` when the caller already computed them."""
+    if keys is not None:
+        return keys.select("code_geo")
     return eligible(spark, root, year, min_population).select("code_geo")
 
 
 def commune_crime_index(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                        min_population: int = MIN_POPULATION) -> DataFrame:
+                        min_population: int = MIN_POPULATION, keys: DataFrame | None = None) -> DataFrame:
     """Mean of the commune's election-year indicator rates (0 everywhere if there is no indicator)."""
     geo = silver.silver_geography(spark, root, year)
-    keys = _eligible_keys(spark, root, year, min_population)
+    keys = _eligible_keys(spark, root, year, min_population, keys)
     mean = geo.where(F.col("annee") == year).groupBy("code_geo").agg(F.avg("taux").alias("_m"))
     has_any = geo.agg(F.count("indicateur").alias("_n_ind"))
     out = attach_scalar(keys.join(mean, "code_geo", "left"), has_any)
@@ -140,10 +144,10 @@ def commune_crime_index(spark: SparkSession, root: str, year: int = ELECTION_YEA
 
 
 def commune_marriage_count(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                           min_population: int = MIN_POPULATION) -> DataFrame:
+                           min_population: int = MIN_POPULATION, keys: DataFrame | None = None) -> DataFrame:
     """The department's marriage count of the year (a count, named a rate in the view)."""
     mar = silver.silver_marriages(spark, root, year)
-    keys = _eligible_keys(spark, root, year, min_population).withColumn(
+    keys = _eligible_keys(spark, root, year, min_population, keys).withColumn(
         "code_dep", department_prefix("code_geo"))
     return keys.join(mar, "code_dep", "left").select(
         "code_geo", F.coalesce(F.col("nb_mariages").cast("double"), F.lit(0.0)).alias("TauxMariage"))
@@ -155,9 +159,9 @@ def _residents(spark, root, year):
         F.max("population").alias("_residents"))
 
 
-def _vital_rate(spark, root, year, min_population, commune_table, dep_table, count_col, out_col):
+def _vital_rate(spark, root, year, min_population, commune_table, dep_table, count_col, out_col, keys=None):
     """Events per 1,000 residents; department fallback only when the commune table is empty."""
-    keys = _eligible_keys(spark, root, year, min_population)
+    keys = _eligible_keys(spark, root, year, min_population, keys)
     residents = _residents(spark, root, year)
     per_commune = keys.join(residents, "code_geo", "left").join(commune_table, "code_geo", "left")
     commune_rate = round_even(
@@ -177,27 +181,27 @@ def _vital_rate(spark, root, year, min_population, commune_table, dep_table, cou
 
 
 def commune_death_rate(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                       min_population: int = MIN_POPULATION) -> DataFrame:
+                       min_population: int = MIN_POPULATION, keys: DataFrame | None = None) -> DataFrame:
     """Deaths per 1,000 residents of each eligible commune."""
     return _vital_rate(spark, root, year, min_population,
                        silver.silver_deaths_by_commune(spark, root, year),
-                       silver.silver_deaths_by_dep(spark, root), "nb_deces", "TauxDec")
+                       silver.silver_deaths_by_dep(spark, root), "nb_deces", "TauxDec", keys)
 
 
 def commune_birth_rate(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                       min_population: int = MIN_POPULATION) -> DataFrame:
+                       min_population: int = MIN_POPULATION, keys: DataFrame | None = None) -> DataFrame:
     """Births per 1,000 residents of each eligible commune."""
     return _vital_rate(spark, root, year, min_population,
                        silver.silver_births_by_commune(spark, root, year),
-                       silver.silver_births_by_dep(spark, root), "nb_naissances", "tauxNatalite")
+                       silver.silver_births_by_dep(spark, root), "nb_naissances", "tauxNatalite", keys)
 
 
 def commune_unemployment(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                         min_population: int = MIN_POPULATION) -> DataFrame:
+                         min_population: int = MIN_POPULATION, keys: DataFrame | None = None) -> DataFrame:
     """The department's unemployment rate; the survey mean only when that table is empty."""
     dep = silver.silver_unemployment_dep(spark, root, year)
     survey = silver.silver_unemployment_survey(spark, root, year)
-    keys = _eligible_keys(spark, root, year, min_population).withColumn(
+    keys = _eligible_keys(spark, root, year, min_population, keys).withColumn(
         "code_dep", department_prefix("code_geo"))
     scalars = dep.agg(F.count(F.lit(1)).alias("_n_dep")).crossJoin(
         survey.agg(F.avg("taux_chomage").alias("_survey_mean")))
@@ -208,14 +212,19 @@ def commune_unemployment(spark: SparkSession, root: str, year: int = ELECTION_YE
 
 def stat_table(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
                min_population: int = MIN_POPULATION) -> DataFrame:
-    """One statistics row per commune of the geo dimension, with every indicator."""
-    geo = geo_dimension(spark, root, year, min_population).select("Id_geo", "code_geo")
+    """One statistics row per commune of the geo dimension, with every indicator.
+
+    The geo dimension is bounded by the number of communes; it is checkpointed once so the
+    five indicator plans share it instead of each re-deriving eligibility from the feed.
+    """
+    geo = cut_lineage(geo_dimension(spark, root, year, min_population).select("Id_geo", "code_geo"))
+    keys = geo.select("code_geo")
     parts = [
-        commune_unemployment(spark, root, year, min_population),
-        commune_birth_rate(spark, root, year, min_population),
-        commune_death_rate(spark, root, year, min_population),
-        commune_marriage_count(spark, root, year, min_population),
-        commune_crime_index(spark, root, year, min_population),
+        commune_unemployment(spark, root, year, min_population, keys),
+        commune_birth_rate(spark, root, year, min_population, keys),
+        commune_death_rate(spark, root, year, min_population, keys),
+        commune_marriage_count(spark, root, year, min_population, keys),
+        commune_crime_index(spark, root, year, min_population, keys),
         silver.silver_income(spark, root),
         silver.silver_education(spark, root),
         silver.silver_population_commune(spark, root, year),
@@ -316,9 +325,9 @@ def low_variance_targets(spark: SparkSession, root: str, threshold: float = 0.02
 # ---------------------------------------------------------------------------------------
 
 def past_rows(spark: SparkSession, root: str, elections=PAST_ELECTIONS, year: int = ELECTION_YEAR,
-              min_population: int = MIN_POPULATION) -> DataFrame:
+              min_population: int = MIN_POPULATION, keys: DataFrame | None = None) -> DataFrame:
     """Past-election rows of eligible communes whose vote sum is above 0, with row shares."""
-    keys = _eligible_keys(spark, root, year, min_population)
+    keys = _eligible_keys(spark, root, year, min_population, keys)
     st = stations(spark, root, elections).join(keys, "code_geo", "left_semi")
     st = with_row_shares(st).where(F.col("_row_total") > 0)
     return st.select("election", "result_id", "code_geo", F.explode("shares").alias("_s")).select(

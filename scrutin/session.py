@@ -15,12 +15,17 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Local runs (tests, timing) give the single driver JVM room; a cluster sets its own.
+LOCAL_CONF = {"spark.driver.memory": "8g"}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "scrutin",
                   extra: dict | None = None) -> SparkSession:
     """Start or reuse a session with the settings above (a cluster passes its own master)."""
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
+    if master.startswith("local"):
+        conf.update(LOCAL_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
