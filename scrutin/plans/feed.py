@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrutin.functions import reference_sql as R
 from scrutin.functions.codes import (
     department_of_key,
     integer_text,
@@ -228,3 +229,77 @@ __all__ = [
     "counted_rows", "slots_long", "labelled_slots", "with_keys", "department_of_key",
     "integer_text",
 ]
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results above, for the test suite
+# ---------------------------------------------------------------------------------------
+
+
+RESULTS_LATEST_SQL = f"""WITH {R.counted_ctes()},
+versions AS (SELECT election, code_geo, bureau, count(DISTINCT result_id) AS versions FROM keyed GROUP BY ALL)
+SELECT c.election, c.code_geo, c.bureau, c.result_id, c.published_at, c.inscrits, c.votants, c.exprimes,
+       CAST(v.versions AS INTEGER) AS versions
+FROM counted c JOIN versions v USING (election, code_geo, bureau)
+WHERE c.code_geo <> ''"""
+
+RESULTS_SLOTS_LONG_SQL = f"""WITH {R.counted_ctes()},{R.slot_ctes()}
+SELECT result_id, election, code_geo, bureau, CAST(slot AS INTEGER) AS slot, candidat, voix FROM slots"""
+
+COMMUNE_CODE_NORMALIZE_SQL = f"""WITH p AS (
+  SELECT code_departement, code_commune, count(*) AS rows FROM poll_results GROUP BY ALL
+)
+SELECT code_departement, code_commune, {R.code_geo()} AS code_geo,
+       {R.valid_commune(R.code_geo())} AS valid, CAST(rows AS BIGINT) AS rows
+FROM p"""
+
+CANDIDATE_LABELS_SQL = f"""WITH names AS (
+  SELECT unnest(candidats).nom AS raw_name FROM poll_results
+), c AS (
+  SELECT raw_name, count(*) AS occurrences FROM names WHERE raw_name IS NOT NULL GROUP BY ALL
+), l AS (
+  SELECT raw_name, {R.label('raw_name')} AS label, occurrences FROM c
+), w AS (
+  SELECT *, list_filter(string_split(label, '_'), lambda x: x <> '') AS words FROM l
+)
+SELECT raw_name, label, words[len(words)] AS nom_part,
+       CASE WHEN len(words) > 1 THEN array_to_string(words[1:len(words) - 1], ' ') ELSE '' END AS prenom_part,
+       CAST(occurrences AS BIGINT) AS occurrences
+FROM w"""
+
+FEED_QUALITY_REPORT_SQL = f"""WITH {R.counted_ctes()},
+base AS (
+  SELECT election, count(*) AS rows, min(published_at) AS first_pub,
+         sum(len(list_filter(candidats, lambda s: s.nom IS NULL))) AS null_names,
+         sum(len(list_filter(candidats, lambda s: s.voix IS NULL))) AS null_voix,
+         count(*) FILTER (WHERE inscrits IS NULL OR votants IS NULL OR exprimes IS NULL) AS null_counts
+  FROM keyed GROUP BY election
+), rep AS (
+  SELECT election, sum(n - 1) AS repeated_rows FROM (
+    SELECT election, result_id, count(*) AS n FROM keyed GROUP BY ALL) GROUP BY election
+), sup AS (
+  SELECT k.election, count(DISTINCT k.result_id) AS superseded
+  FROM (SELECT DISTINCT election, code_geo, bureau, result_id FROM keyed) k
+  JOIN counted c USING (election, code_geo, bureau)
+  WHERE k.result_id <> c.result_id GROUP BY k.election
+), late AS (
+  SELECT k.election, count(*) AS late_rows FROM keyed k JOIN base b USING (election)
+  WHERE k.published_at >= b.first_pub + INTERVAL 24 HOUR GROUP BY k.election
+)
+SELECT election, CAST(rows AS BIGINT) AS rows, CAST(coalesce(repeated_rows, 0) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(superseded, 0) AS BIGINT) AS superseded, CAST(coalesce(late_rows, 0) AS BIGINT) AS late_rows,
+       CAST(null_names AS BIGINT) AS null_names, CAST(null_voix AS BIGINT) AS null_voix,
+       CAST(null_counts AS BIGINT) AS null_counts
+FROM base LEFT JOIN rep USING (election) LEFT JOIN sup USING (election) LEFT JOIN late USING (election)"""
+
+RESULTS_INGEST_VALIDATED_SQL = f"""WITH k AS (
+  SELECT *, {R.code_geo()} AS code_geo, {R.department('code_departement')} AS dep FROM poll_results
+)
+SELECT result_id, election, code_geo, dep AS code_dep, trim(libelle_commune) AS libelle_commune, bureau,
+       inscrits, votants, exprimes, CAST(len(candidats) AS INTEGER) AS n_slots,
+       CAST(coalesce(list_sum(list_transform(candidats, lambda s: coalesce(s.voix, 0))), 0) AS BIGINT) AS voix_total,
+       published_at
+FROM k
+WHERE code_geo <> '' AND len(candidats) > 0
+  AND NOT coalesce(inscrits < 0 OR votants < 0 OR exprimes < 0, FALSE)
+  AND NOT coalesce(votants > inscrits, FALSE) AND NOT coalesce(exprimes > votants, FALSE)"""

@@ -2,7 +2,7 @@
 
 Each fit is a distributed MLlib fit over the training table (one row per commune).
 Metrics are one aggregate over the predictions. Models and metrics are stored under
-a shared model folder: the session setting ``scrutin.model.dir`` if given, else a
+a shared model folder: the session setting ``spark.scrutin.model.dir`` if given, else a
 ``models`` folder inside ``spark.checkpoint.dir``.
 """
 
@@ -48,7 +48,7 @@ METRICS_SCHEMA = "model string, n_train bigint, n_test bigint, MAE double, RMSE
 
 
 def model_root(spark: SparkSession) -> str:
-    path = spark.conf.get("scrutin.model.dir", None)
+    path = spark.conf.get("spark.scrutin.model.dir", None)
     return path or os.path.join(checkpoint_dir(spark), "models")
 
 

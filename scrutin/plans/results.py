@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scrutin.functions import reference_sql as R
 from scrutin.functions.codes import department_of_key
 from scrutin.functions.numeric import round_even, safe_ratio
 from scrutin.plans.feed import counted_rows, read_feed, slots_long
@@ -120,3 +121,59 @@ def approx_share_quantiles(spark: SparkSession, root: str, probs=QUANTILE_PROBS,
         F.posexplode(F.arrays_zip(p_arr.alias("p"), F.col("_q").alias("q"))).alias("_i", "_pq"),
     ).select("election", "candidat", F.col("_pq.p").alias("p"), F.col("_pq.q").alias("q"),
              F.col("n").cast("long"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results above, for the test suite
+# ---------------------------------------------------------------------------------------
+
+
+_TOTALS_CTE = f"""{R.counted_ctes()},{R.slot_ctes()},
+totals AS (
+  SELECT election, code_geo, candidat, CAST(coalesce(sum(voix), 0) AS BIGINT) AS voix,
+         CAST(count(*) AS INTEGER) AS stations
+  FROM slots WHERE code_geo <> '' GROUP BY ALL
+),
+commune_totals AS (
+  SELECT *, {R.round_even(R.ratio('voix', 'sum(voix) OVER (PARTITION BY election, code_geo)'), 6)} AS part_voix
+  FROM totals
+)"""
+
+COMMUNE_VOTE_TOTALS_SQL = f"""WITH {_TOTALS_CTE}
+SELECT election, code_geo, candidat, voix, part_voix, stations FROM commune_totals"""
+
+DEPARTMENT_VOTE_SHARES_SQL = f"""WITH {_TOTALS_CTE},
+dep AS (
+  SELECT election,
+         CASE WHEN length(code_geo) = 6 AND starts_with(code_geo, '97') THEN substr(code_geo, 1, 3)
+              ELSE substr(code_geo, 1, 2) END AS code_dep,
+         candidat, CAST(sum(voix) AS BIGINT) AS voix, CAST(count(*) FILTER (WHERE voix > 0) AS INTEGER) AS communes
+  FROM commune_totals GROUP BY ALL
+)
+SELECT election, code_dep, candidat, voix,
+       {R.round_even(R.ratio('voix', 'sum(voix) OVER (PARTITION BY election, code_dep)'), 6)} AS part_voix, communes
+FROM dep"""
+
+NATIONAL_RESULTS_SQL = f"""WITH {_TOTALS_CTE},
+nat AS (SELECT election, candidat, CAST(sum(voix) AS BIGINT) AS voix FROM commune_totals GROUP BY ALL)
+SELECT election, candidat, voix,
+       {R.round_even(R.ratio('voix', 'sum(voix) OVER (PARTITION BY election)'), 6)} AS part_voix,
+       CAST(row_number() OVER (PARTITION BY election ORDER BY voix DESC, candidat) AS INTEGER) AS rank
+FROM nat"""
+
+COMMUNE_TURNOUT_SQL = f"""WITH {R.counted_ctes()},
+g AS (
+  SELECT election, code_geo, CAST(sum(inscrits) AS BIGINT) AS inscrits, CAST(sum(votants) AS BIGINT) AS votants,
+         CAST(sum(exprimes) AS BIGINT) AS exprimes, CAST(count(*) AS INTEGER) AS stations
+  FROM counted WHERE code_geo <> '' GROUP BY ALL
+)
+SELECT *, {R.round_even(R.ratio('votants', 'inscrits'), 4)} AS turnout,
+       {R.round_even(R.ratio('exprimes', 'votants'), 4)} AS valid_rate
+FROM g"""
+
+PRESIDENTIAL_SHARE_SWING_SQL = f"""WITH {_TOTALS_CTE}
+SELECT a.code_geo, a.candidat, a.part_voix AS part_2012, b.part_voix AS part_2017,
+       b.part_voix - a.part_voix AS swing
+FROM commune_totals a JOIN commune_totals b USING (code_geo, candidat)
+WHERE a.election = '2012_presidentielle' AND b.election = '2017_presidentielle'
+  AND a.part_voix IS NOT NULL AND b.part_voix IS NOT NULL"""
