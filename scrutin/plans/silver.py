@@ -25,6 +25,7 @@ from scrutin.functions.codes import (
     truncate_to_long,
     zero_pad,
 )
+from scrutin.functions import reference_sql as R
 from scrutin.functions.numeric import round_even, row_mean, safe_ratio
 from scrutin.operators.relational import first_by, first_valid_by
 from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
@@ -324,3 +325,161 @@ def silver_unemployment_dep(spark: SparkSession, root: str, year: int = ELECTION
         F.avg("_series_mean").alias("_m")
     )
     return g.select("code_dep", round_even(F.col("_m"), 4).alias("taux_chomage"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results above, for the test suite
+# ---------------------------------------------------------------------------------------
+
+def _election_rows_sql(elections: str) -> str:
+    return f"""WITH {R.counted_ctes(f"election IN ({elections})")},{R.slot_ctes()}
+SELECT result_id, code_geo, {R.department('code_departement')} AS code_dep,
+       trim(libelle_departement) AS libelle_dep, trim(libelle_commune) AS libelle_commune,
+       inscrits, votants, exprimes, candidat, voix, election, published_at
+FROM slots"""
+
+
+_SILVER_COLUMNS = ("result_id, code_geo, code_dep, libelle_dep, libelle_commune, inscrits, votants, exprimes, "
+                   "candidat, voix")
+
+SILVER_ELECTIONS_CURRENT_SQL = f"""SELECT {_SILVER_COLUMNS}
+FROM ({_election_rows_sql("'2017_presidentielle'")})"""
+
+SILVER_ELECTIONS_PAST_SQL = f"""SELECT {_SILVER_COLUMNS}, election
+FROM ({_election_rows_sql("'2012_presidentielle', '2012_legislative'")})"""
+
+SILVER_ELECTIONS_LONG_SQL = f"""WITH rows AS ({_election_rows_sql("'2022_legislative'")}),
+votes AS (SELECT code_geo, candidat, CAST(sum(voix) AS BIGINT) AS voix FROM rows GROUP BY ALL),
+st AS (SELECT DISTINCT code_geo, result_id, published_at, inscrits, votants, exprimes, libelle_commune FROM rows),
+f AS (
+  SELECT code_geo,
+         first(inscrits ORDER BY published_at, result_id) FILTER (WHERE inscrits IS NOT NULL) AS inscrits,
+         first(votants ORDER BY published_at, result_id) FILTER (WHERE votants IS NOT NULL) AS votants,
+         first(exprimes ORDER BY published_at, result_id) FILTER (WHERE exprimes IS NOT NULL) AS exprimes,
+         first(libelle_commune ORDER BY published_at, result_id)
+           FILTER (WHERE libelle_commune IS NOT NULL) AS libelle_commune
+  FROM st GROUP BY code_geo
+)
+SELECT code_geo, candidat, voix, inscrits, votants, exprimes, libelle_commune FROM votes LEFT JOIN f USING (code_geo)"""
+
+SILVER_GEOGRAPHY_SQL = f"""WITH li AS (
+  SELECT {R.pad('trim(codgeo_2025)', 5)} AS code_geo, annee, indicateur, insee_pop,
+         coalesce(
+           CASE WHEN trim(taux_pour_mille) NOT IN ('NA', 'na', '') THEN {R.to_number("replace(trim(taux_pour_mille), ',', '.')")} END,
+           CASE WHEN trim(complement_info_taux) NOT IN ('NA', 'na', '') THEN {R.to_number("replace(trim(complement_info_taux), ',', '.')")} END
+         ) AS taux, file_row_number AS rn
+  FROM local_indicators WHERE annee IN (2016, 2017)
+), per AS (
+  SELECT code_geo, annee, indicateur, max(insee_pop) AS pop,
+         first(taux ORDER BY rn) FILTER (WHERE taux IS NOT NULL) AS taux
+  FROM li GROUP BY ALL
+)
+SELECT code_geo, CAST(annee AS INTEGER) AS annee, indicateur,
+       CAST(max(pop) OVER (PARTITION BY code_geo, annee) AS BIGINT) AS population, taux
+FROM per"""
+
+SILVER_MARRIAGES_SQL = f"""SELECT {R.department('dep_code')} AS code_dep, CAST(count(*) AS BIGINT) AS nb_mariages
+FROM civil_events WHERE kind = 'MAR' AND event_year = '2017' GROUP BY 1"""
+
+SILVER_DEATHS_BY_DEP_SQL = f"""SELECT {R.department('dep_code')} AS code_dep, CAST(count(*) AS BIGINT) AS nb_deces
+FROM civil_events WHERE kind = 'DEC' GROUP BY 1"""
+
+SILVER_BIRTHS_BY_DEP_SQL = f"""SELECT {R.department('dep_code')} AS code_dep, CAST(count(*) AS BIGINT) AS nb_naissances
+FROM civil_events WHERE kind = 'NAIS' GROUP BY 1"""
+
+SILVER_UNEMPLOYMENT_SURVEY_SQL = f"""WITH a AS (
+  SELECT coalesce(CASE WHEN length(trim(nfrred)) > 0 THEN trim(nfrred) END,
+                  CASE WHEN length(trim(enfred)) > 0 THEN trim(enfred) END, '0') AS code_region,
+         trim(acteu) AS acteu
+  FROM survey_answers
+  WHERE regexp_matches(trim(annee), '^[0-9]+$') AND TRY_CAST(trim(annee) AS INTEGER) = 2017
+    AND trim(acteu) IN ('1', '2')
+)
+SELECT CAST(2017 AS INTEGER) AS annee, code_region,
+       {R.round_even("100.0 * count(*) FILTER (WHERE acteu = '2') / count(*)", 4)} AS taux_chomage
+FROM a GROUP BY code_region"""
+
+
+def _cube_counts_sql(dataset: str, out: str) -> str:
+    return f"""SELECT {R.pad('trim(geo)', 5)} AS code_geo,
+       CAST(sum(coalesce(CAST(trunc({R.to_number('obs_value')}) AS BIGINT), 0)) AS BIGINT) AS {out}
+FROM stat_cube
+WHERE dataset = '{dataset}' AND geo_object = 'COM' AND time_period = 2017 AND obs_status = 'A'
+GROUP BY 1"""
+
+
+SILVER_DEATHS_BY_COMMUNE_SQL = _cube_counts_sql("DECES_COM", "nb_deces")
+SILVER_BIRTHS_BY_COMMUNE_SQL = _cube_counts_sql("NAIS_COM", "nb_naissances")
+
+SILVER_INCOME_SQL = f"""WITH i AS (
+  SELECT {R.pad('trim(codgeo)', 5)} AS code_geo, {R.to_number('med17')} AS med_niveau_vie,
+         {R.to_number('tp6017')} AS taux_pauvrette, file_row_number AS rn
+  FROM income_stats
+)
+SELECT code_geo, med_niveau_vie, taux_pauvrette FROM i WHERE {R.valid_commune('code_geo')}
+QUALIFY row_number() OVER (PARTITION BY code_geo ORDER BY rn) = 1"""
+
+SILVER_CONSTITUENCIES_SQL = f"""WITH m AS (
+  SELECT {R.pad('trim(commune_resid)', 5)} AS code_geo, circo, reg AS REG, file_row_number AS rn
+  FROM constituency_map
+)
+SELECT code_geo, circo, REG FROM m QUALIFY row_number() OVER (PARTITION BY code_geo ORDER BY rn) = 1"""
+
+SILVER_POPULATION_DEP_SQL = f"""WITH c AS (
+  SELECT {R.pad('trim(geo)', 2)} AS code_dep, {R.to_number('obs_value')} AS pop_dep, file_row_number AS rn
+  FROM stat_cube
+  WHERE dataset = 'POP_DEP' AND geo_object = 'DEP' AND ep_measure = 'POP_JAN_1ST' AND time_period = 2017
+    AND sex = '_T'
+)
+SELECT code_dep, pop_dep FROM c WHERE pop_dep IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY code_dep ORDER BY rn) = 1"""
+
+SILVER_POPULATION_COMMUNE_SQL = f"""WITH c AS (
+  SELECT {R.pad('trim(geo)', 5)} AS code_geo, {R.to_number('obs_value')} AS v
+  FROM stat_cube WHERE dataset = 'POP_COM' AND geo_object = 'COM' AND time_period = 2017
+)
+SELECT code_geo, sum(v) AS pop_commune FROM c WHERE v IS NOT NULL AND {R.valid_commune('code_geo')} GROUP BY 1"""
+
+SILVER_EDUCATION_SQL = f"""WITH c AS (
+  SELECT * FROM stat_cube WHERE dataset = 'DIPLOMES' AND geo_object = 'COM'
+), y AS (
+  SELECT coalesce(max(time_period) FILTER (WHERE time_period = 2022), max(time_period)) AS yr FROM c
+), v AS (
+  SELECT {R.pad('trim(geo)', 5)} AS code_geo, educ, {R.to_number('obs_value')} AS v
+  FROM c, y WHERE time_period = yr
+), g AS (
+  SELECT code_geo, count(*) FILTER (WHERE educ = '_T') AS n_t, sum(v) FILTER (WHERE educ = '_T') AS total,
+         coalesce(sum(v) FILTER (WHERE contains(educ, '001T003')), 0) AS sans,
+         coalesce(sum(v) FILTER (WHERE educ IN ('500T702_RP', '600_RP', '700_RP')), 0) AS bac
+  FROM v WHERE v IS NOT NULL GROUP BY code_geo
+)
+SELECT code_geo, {R.round_even(R.ratio('sans', 'total'), 4)} AS part_sans_diplome,
+       {R.round_even(R.ratio('bac', 'total'), 4)} AS part_bac_plus
+FROM g WHERE n_t > 0"""
+
+SILVER_UNEMPLOYMENT_DEP_SQL = f"""WITH cat AS (
+  SELECT CAST(trunc({R.to_number('idbank')}) AS BIGINT) AS id, substr(trim(zone_geo), 1, 2) AS code_dep
+  FROM series_catalog WHERE regexp_matches(trim(zone_geo), '{DEPARTMENT_ZONE}')
+), vals AS (
+  SELECT CAST(trunc({R.to_number('idbank')}) AS BIGINT) AS id,
+         (coalesce(y2017_t1, 0) + coalesce(y2017_t2, 0) + coalesce(y2017_t3, 0) + coalesce(y2017_t4, 0))
+         / NULLIF((y2017_t1 IS NOT NULL)::INT + (y2017_t2 IS NOT NULL)::INT + (y2017_t3 IS NOT NULL)::INT
+                  + (y2017_t4 IS NOT NULL)::INT, 0) AS m
+  FROM series_values
+)
+SELECT code_dep, {R.round_even('avg(m)', 4)} AS taux_chomage
+FROM vals JOIN cat USING (id) WHERE m IS NOT NULL AND id IS NOT NULL GROUP BY code_dep"""
+
+CIVIL_EVENTS_CLEAN_SQL = f"""SELECT event_id, kind, {R.department('dep_code')} AS code_dep,
+       CAST(trim(event_year) AS INTEGER) AS annee,
+       CASE WHEN commune_code IS NOT NULL THEN {R.pad('trim(commune_code)', 5)} END AS commune_code, sex, age
+FROM civil_events
+WHERE kind IN ('NAIS', 'DEC', 'MAR') AND regexp_matches(trim(event_year), '^[0-9]{{4}}$')"""
+
+SURVEY_ANSWERS_CLEAN_SQL = """SELECT answer_id, CAST(trim(annee) AS INTEGER) AS annee,
+       coalesce(CASE WHEN length(trim(nfrred)) > 0 THEN trim(nfrred) END,
+                CASE WHEN length(trim(enfred)) > 0 THEN trim(enfred) END, '0') AS code_region,
+       CASE trim(acteu) WHEN '1' THEN 'employed' WHEN '2' THEN 'unemployed' WHEN '3' THEN 'inactive'
+            ELSE 'unknown' END AS status,
+       weight
+FROM survey_answers WHERE regexp_matches(trim(annee), '^[0-9]{4}$')"""

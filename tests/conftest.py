@@ -47,5 +47,5 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}', file_row_number = true)")
     return con
