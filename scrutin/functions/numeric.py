@@ -47,3 +47,21 @@ def row_mean(cols) -> Column:
     """Mean of the non-null columns; all null gives null."""
     arr = F.array_compact(F.array(*[_col(c).cast("double") for c in cols]))
     return F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v), F.size(arr))
+
+
+def exact_mean_round_even(x, digits: int, input_digits: int = 6) -> Column:
+    """Aggregate: mean of ``x`` rounded half to even at ``digits``, independent of summation order.
+
+    Values are taken as integers at ``input_digits`` decimals, summed exactly as longs, and the
+    quotient is rounded half to even with integer arithmetic, so a mean that lands exactly on
+    a tie rounds the same way whatever order the partial sums were combined in.
+    """
+    v = _col(x)
+    k = F.rint(v * F.lit(float(10 ** input_digits))).cast("long")
+    s = F.sum(k)
+    n = F.count(v)
+    d = n * F.lit(10 ** (input_digits - digits))
+    r = F.pmod(s, d)
+    q = (s - r).cast("long") / d
+    up = F.when(2 * r > d, 1).when(2 * r < d, 0).otherwise(F.pmod(q.cast("long"), F.lit(2)))
+    return F.when(n > 0, (q + up) / F.lit(float(10 ** digits)))

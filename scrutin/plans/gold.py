@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scrutin.functions import reference_sql as R
 from scrutin.functions.codes import department_prefix, split_label
-from scrutin.functions.numeric import round_even, safe_ratio
+from scrutin.functions.numeric import exact_mean_round_even, round_even, safe_ratio
 from scrutin.operators.relational import attach_scalar, dense_id, first_by
 from scrutin.plans import silver
 from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
@@ -136,11 +137,12 @@ def commune_crime_index(spark: SparkSession, root: str, year: int = ELECTION_YEA
     """Mean of the commune's election-year indicator rates (0 everywhere if there is no indicator)."""
     geo = silver.silver_geography(spark, root, year)
     keys = _eligible_keys(spark, root, year, min_population, keys)
-    mean = geo.where(F.col("annee") == year).groupBy("code_geo").agg(F.avg("taux").alias("_m"))
+    mean = geo.where(F.col("annee") == year).groupBy("code_geo").agg(
+        exact_mean_round_even("taux", 4).alias("_m"))
     has_any = geo.agg(F.count("indicateur").alias("_n_ind"))
     out = attach_scalar(keys.join(mean, "code_geo", "left"), has_any)
     return out.select("code_geo", F.when(F.col("_n_ind") == 0, F.lit(0.0))
-                      .otherwise(round_even(F.col("_m"), 4)).alias("tauxSec"))
+                      .otherwise(F.col("_m")).alias("tauxSec"))
 
 
 def commune_marriage_count(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
@@ -363,3 +365,168 @@ def past_vote_shares(spark: SparkSession, root: str, elections=PAST_ELECTIONS,
         F.sum(F.rint(F.col("part_voix") * 1e6).cast("long")).alias("_s"), F.count(F.lit(1)).alias("_n"))
     return g.select("election", "code_geo", "candidat",
                     (F.rint(F.col("_s") / F.col("_n")) / 1e6).alias("part_voix"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results above, for the test suite
+# ---------------------------------------------------------------------------------------
+
+_CURRENT_ROWS_SQL = f"""WITH {R.counted_ctes("election = '2017_presidentielle'")},{R.slot_ctes()}
+SELECT result_id, election, code_geo, bureau, trim(libelle_departement) AS libelle_dep,
+       trim(libelle_commune) AS libelle_commune, published_at, candidat, voix, slot FROM slots"""
+
+_BASE_CTES = f"""
+geo AS ({silver.SILVER_GEOGRAPHY_SQL}),
+cur AS ({_CURRENT_ROWS_SQL}),
+pop AS (SELECT code_geo, max(population) AS max_population FROM geo GROUP BY code_geo),
+eligible AS (
+  SELECT code_geo, CAST(max_population AS BIGINT) AS max_population FROM pop
+  WHERE max_population >= {MIN_POPULATION} AND code_geo IN (SELECT code_geo FROM cur)
+),
+firsts AS (
+  SELECT DISTINCT result_id, code_geo, published_at, libelle_commune, libelle_dep FROM cur
+  WHERE code_geo IN (SELECT code_geo FROM eligible)
+  QUALIFY row_number() OVER (PARTITION BY code_geo ORDER BY published_at, result_id) = 1
+),
+geo_dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY code_geo) AS BIGINT) AS Id_geo, code_geo,
+         libelle_commune AS ville, libelle_dep AS departement
+  FROM firsts
+),
+shares AS (
+  SELECT c.*, {R.round_even(R.ratio('voix', 'sum(voix) OVER (PARTITION BY election, code_geo, bureau)'), 6)}
+         AS part_voix
+  FROM cur c WHERE code_geo IN (SELECT code_geo FROM eligible)
+),
+first_shares AS (SELECT s.* FROM shares s JOIN firsts f USING (result_id, code_geo))"""
+
+ELIGIBLE_COMMUNES_SQL = f"WITH {_BASE_CTES}\nSELECT code_geo, max_population FROM eligible"
+
+GEO_DIMENSION_SQL = f"WITH {_BASE_CTES}\nSELECT Id_geo, code_geo, ville, departement FROM geo_dim"
+
+CANDIDATE_DIMENSION_SQL = f"""WITH {_BASE_CTES},
+l AS (SELECT DISTINCT candidat AS label FROM cur),
+w AS (SELECT label, list_filter(string_split(label, '_'), lambda x: x <> '') AS words FROM l)
+SELECT CAST(row_number() OVER (ORDER BY label) AS BIGINT) AS Id_candidat, label,
+       words[len(words)] AS nom,
+       CASE WHEN len(words) > 1 THEN array_to_string(words[1:len(words) - 1], ' ') ELSE '' END AS prenom,
+       CAST(1 AS BIGINT) AS Id_vote, CAST(row_number() OVER (ORDER BY label) AS BIGINT) AS Id_parti_politique,
+       'Parti' AS parti_nom, 'N/A' AS orientation
+FROM w"""
+
+_INDICATOR_CTES = f"""{_BASE_CTES},
+crime AS (
+  SELECT e.code_geo,
+         CASE WHEN (SELECT count(indicateur) FROM geo) = 0 THEN 0.0 ELSE m.m END AS tauxSec
+  FROM eligible e LEFT JOIN (SELECT code_geo, {R.exact_mean_round_even('taux', 4)} AS m
+                             FROM geo WHERE annee = 2017 GROUP BY 1) m USING (code_geo)
+),
+mar AS ({silver.SILVER_MARRIAGES_SQL}),
+marriage AS (
+  SELECT e.code_geo, coalesce(CAST(m.nb_mariages AS DOUBLE), 0.0) AS TauxMariage
+  FROM eligible e LEFT JOIN mar m ON m.code_dep = substr(e.code_geo, 1, 2)
+),
+residents AS (SELECT code_geo, max(population) AS r FROM geo WHERE annee = 2017 GROUP BY 1),
+dep_pop AS (SELECT substr(code_geo, 1, 2) AS code_dep, sum(max_population) AS p FROM pop GROUP BY 1),
+dc AS ({silver.SILVER_DEATHS_BY_COMMUNE_SQL}),
+dd AS ({silver.SILVER_DEATHS_BY_DEP_SQL}),
+bc AS ({silver.SILVER_BIRTHS_BY_COMMUNE_SQL}),
+bd AS ({silver.SILVER_BIRTHS_BY_DEP_SQL}),
+deaths AS (
+  SELECT e.code_geo,
+    CASE WHEN (SELECT count(*) FROM dc) > 0
+         THEN CASE WHEN r.r > 0 THEN {R.round_even("1000.0 * coalesce(dc.nb_deces, 0) / r.r", 4)} END
+         ELSE {R.round_even(R.ratio("1000.0 * dd.nb_deces", "dp.p"), 4)} END AS TauxDec
+  FROM eligible e LEFT JOIN residents r USING (code_geo) LEFT JOIN dc USING (code_geo)
+  LEFT JOIN dd ON dd.code_dep = substr(e.code_geo, 1, 2) LEFT JOIN dep_pop dp ON dp.code_dep = substr(e.code_geo, 1, 2)
+),
+births AS (
+  SELECT e.code_geo,
+    CASE WHEN (SELECT count(*) FROM bc) > 0
+         THEN CASE WHEN r.r > 0 THEN {R.round_even("1000.0 * coalesce(bc.nb_naissances, 0) / r.r", 4)} END
+         ELSE {R.round_even(R.ratio("1000.0 * bd.nb_naissances", "dp.p"), 4)} END AS tauxNatalite
+  FROM eligible e LEFT JOIN residents r USING (code_geo) LEFT JOIN bc USING (code_geo)
+  LEFT JOIN bd ON bd.code_dep = substr(e.code_geo, 1, 2) LEFT JOIN dep_pop dp ON dp.code_dep = substr(e.code_geo, 1, 2)
+),
+ud AS ({silver.SILVER_UNEMPLOYMENT_DEP_SQL}),
+us AS ({silver.SILVER_UNEMPLOYMENT_SURVEY_SQL}),
+unemployment AS (
+  SELECT e.code_geo,
+    CASE WHEN (SELECT count(*) FROM ud) > 0 THEN u.taux_chomage ELSE (SELECT avg(taux_chomage) FROM us) END
+      AS tauxChomage
+  FROM eligible e LEFT JOIN ud u ON u.code_dep = substr(e.code_geo, 1, 2)
+),
+income AS ({silver.SILVER_INCOME_SQL}),
+education AS ({silver.SILVER_EDUCATION_SQL}),
+popc AS ({silver.SILVER_POPULATION_COMMUNE_SQL}),
+stat AS (
+  SELECT g.Id_geo AS Id_stat, g.code_geo, u.tauxChomage, b.tauxNatalite, d.TauxDec, m.TauxMariage, c.tauxSec,
+         i.med_niveau_vie, i.taux_pauvrette, ed.part_sans_diplome, ed.part_bac_plus, p.pop_commune
+  FROM geo_dim g LEFT JOIN unemployment u USING (code_geo) LEFT JOIN births b USING (code_geo)
+  LEFT JOIN deaths d USING (code_geo) LEFT JOIN marriage m USING (code_geo) LEFT JOIN crime c USING (code_geo)
+  LEFT JOIN income i USING (code_geo) LEFT JOIN education ed USING (code_geo) LEFT JOIN popc p USING (code_geo)
+)"""
+
+COMMUNE_CRIME_INDEX_SQL = f"WITH {_INDICATOR_CTES}\nSELECT code_geo, tauxSec FROM crime"
+COMMUNE_MARRIAGE_COUNT_SQL = f"WITH {_INDICATOR_CTES}\nSELECT code_geo, TauxMariage FROM marriage"
+COMMUNE_DEATH_RATE_SQL = f"WITH {_INDICATOR_CTES}\nSELECT code_geo, TauxDec FROM deaths"
+COMMUNE_BIRTH_RATE_SQL = f"WITH {_INDICATOR_CTES}\nSELECT code_geo, tauxNatalite FROM births"
+COMMUNE_UNEMPLOYMENT_SQL = f"WITH {_INDICATOR_CTES}\nSELECT code_geo, tauxChomage FROM unemployment"
+STAT_TABLE_SQL = f"WITH {_INDICATOR_CTES}\nSELECT * FROM stat"
+
+VOTE_BRIDGES_SQL = f"""WITH {_INDICATOR_CTES}
+SELECT g.Id_geo, CAST(1 AS BIGINT) AS Id_vote, CAST(1 AS BIGINT) AS Id_DateDuVote,
+       '{TIME_ZONE}' AS fuseauxHoraire, CAST(s.Id_stat AS BIGINT) AS Id_stat
+FROM geo_dim g LEFT JOIN stat s USING (code_geo)"""
+
+RESULTAT_FACT_SQL = f"""WITH {_BASE_CTES},
+cands AS (SELECT label, CAST(row_number() OVER (ORDER BY label) AS BIGINT) AS Id_candidat
+          FROM (SELECT DISTINCT candidat AS label FROM cur)),
+rows AS (SELECT DISTINCT result_id, code_geo FROM cur WHERE code_geo IN (SELECT code_geo FROM eligible))
+SELECT r.result_id, g.Id_geo, c.Id_candidat, CAST(coalesce(v.voix, 0) AS BIGINT) AS nb_voix
+FROM rows r CROSS JOIN cands c JOIN geo_dim g USING (code_geo)
+LEFT JOIN cur v ON v.result_id = r.result_id AND v.candidat = c.label"""
+
+CURRENT_VOTE_SHARES_SQL = f"""WITH {_BASE_CTES}
+SELECT result_id, code_geo, candidat, part_voix FROM shares"""
+
+_WINNER_CTES = f"""{_BASE_CTES},
+winner AS (
+  SELECT code_geo, candidat, {R.round_even('100.0 * part_voix', 2)} AS score_max FROM first_shares
+  WHERE part_voix IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY code_geo ORDER BY part_voix DESC, candidat) = 1
+)"""
+
+COMMUNE_WINNER_SQL = f"WITH {_WINNER_CTES}\nSELECT code_geo, candidat, score_max FROM winner"
+
+WINNER_TALLY_SQL = f"""WITH {_WINNER_CTES}
+SELECT candidat, CAST(count(*) AS BIGINT) AS communes FROM winner GROUP BY candidat"""
+
+LOW_VARIANCE_TARGETS_SQL = f"""WITH {_BASE_CTES}
+SELECT candidat, CAST(count(part_voix) AS BIGINT) AS n, stddev_samp(part_voix) AS sd,
+       coalesce(stddev_samp(part_voix) < 0.02, FALSE) AS low_variance
+FROM first_shares GROUP BY candidat"""
+
+_PAST_CTES = f"""{_BASE_CTES},
+past_raw AS ({silver.SILVER_ELECTIONS_PAST_SQL}),
+past AS (
+  SELECT election, result_id, code_geo, candidat, voix,
+         {R.round_even(R.ratio('voix', 'sum(voix) OVER (PARTITION BY election, result_id)'), 6)} AS part_voix,
+         sum(voix) OVER (PARTITION BY election, result_id) AS row_total
+  FROM past_raw WHERE code_geo IN (SELECT code_geo FROM eligible)
+),
+kept AS (SELECT * FROM past WHERE row_total > 0),
+top AS (
+  SELECT election, candidat, CAST(sum(voix) AS BIGINT) AS total_voix,
+         CAST(row_number() OVER (PARTITION BY election ORDER BY sum(voix) DESC, candidat) AS INTEGER) AS rank
+  FROM kept GROUP BY election, candidat
+  QUALIFY rank <= {TOP_PAST_CANDIDATES}
+)"""
+
+PAST_ELECTION_TOP_CANDIDATES_SQL = f"WITH {_PAST_CTES}\nSELECT election, candidat, total_voix, rank FROM top"
+
+PAST_VOTE_SHARES_SQL = f"""WITH {_PAST_CTES}
+SELECT election, code_geo, candidat,
+       round_even(sum(round_even(part_voix * 1e6, 0)) / count(*), 0) / 1e6 AS part_voix
+FROM kept JOIN top USING (election, candidat) WHERE part_voix IS NOT NULL
+GROUP BY election, code_geo, candidat"""
