@@ -17,7 +17,7 @@ from scrutin.functions.codes import department_prefix
 from scrutin.operators.relational import dense_id
 from scrutin.plans import gold, silver
 from scrutin.plans.silver import ELECTION_YEAR
-from scrutin.session import cut_lineage
+from scrutin.session import shared
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,11 @@ class Blocs:
 def commune_features(spark: SparkSession, root: str, target: str = DEFAULT_TARGET,
                      year: int = ELECTION_YEAR, min_population: int = gold.MIN_POPULATION) -> DataFrame:
     """Numeric feature row per commune: indicators, constituency, region, department population, target."""
+    return shared(spark, ("commune_features", root, target, year, min_population),
+                  lambda: _build_commune_features(spark, root, target, year, min_population))
+
+
+def _build_commune_features(spark, root, target, year, min_population):
     stat = gold.stat_table(spark, root, year, min_population)
     circo = silver.silver_constituencies(spark, root)
     pop_dep = silver.silver_population_dep(spark, root, year)
@@ -49,7 +54,7 @@ def commune_features(spark: SparkSession, root: str, target: str = DEFAULT_TARGE
            .withColumn("code_dep", department_prefix("code_geo"))
            .join(pop_dep, "code_dep", "left")
            .join(tgt, "code_geo", "left"))
-    return cut_lineage(out.select("code_geo", *INDICATORS, "circo", "REG", "pop_dep", "target"))
+    return out.select("code_geo", *INDICATORS, "circo", "REG", "pop_dep", "target")
 
 
 def bloc_features(spark: SparkSession, root: str, blocs: Blocs = Blocs(),
@@ -123,24 +128,29 @@ def build_training_table(spark: SparkSession, root: str, target: str = DEFAULT_T
     are cast to numbers, so a non-numeric code drops the row. The list of past-share columns
     is bounded metadata (at most fifteen labels per past election) read on the driver.
     """
-    base = commune_features(spark, root, target, year, min_population)
-    blocs = bloc_features(spark, root)
     past = gold.past_vote_shares(spark, root, past_elections)
     names = [(r["election"], r["candidat"]) for r in
              past.select("election", "candidat").distinct().orderBy("election", "candidat").collect()]
-    past_wide = past.groupBy("code_geo").agg(*[
-        F.max(F.when((F.col("election") == e) & (F.col("candidat") == c), F.col("part_voix")))
-        .alias(f"_p{i}") for i, (e, c) in enumerate(names)])
-    df = base.join(blocs, "code_geo", "left").join(past_wide, "code_geo", "left")
-    exprs = [F.col(c).cast("double") for c in INDICATORS]
-    exprs += [F.trim("circo").try_cast("double"), F.trim("REG").try_cast("double"), F.col("pop_dep").cast("double")]
-    exprs += [F.col(c).cast("double") for c in BLOC_COLUMNS]
-    exprs += [F.coalesce(F.col(f"_p{i}"), F.lit(0.0)) for i in range(len(names))]
     features = INDICATORS + ["circo", "REG", "pop_dep"] + BLOC_COLUMNS + [past_feature_name(e, c) for e, c in names]
     cols = feature_columns(len(features))
-    df = df.select("code_geo", F.col("target").cast("double").alias("target"),
-                   *[e.alias(c) for e, c in zip(exprs, cols)])
-    df = cut_lineage(df)
+
+    def build():
+        base = commune_features(spark, root, target, year, min_population)
+        blocs = bloc_features(spark, root)
+        past_wide = past.groupBy("code_geo").agg(*[
+            F.max(F.when((F.col("election") == e) & (F.col("candidat") == c), F.col("part_voix")))
+            .alias(f"_p{i}") for i, (e, c) in enumerate(names)])
+        df = base.join(blocs, "code_geo", "left").join(past_wide, "code_geo", "left")
+        exprs = [F.col(c).cast("double") for c in INDICATORS]
+        exprs += [F.trim("circo").try_cast("double"), F.trim("REG").try_cast("double"),
+                  F.col("pop_dep").cast("double")]
+        exprs += [F.col(c).cast("double") for c in BLOC_COLUMNS]
+        exprs += [F.coalesce(F.col(f"_p{i}"), F.lit(0.0)) for i in range(len(names))]
+        return df.select("code_geo", F.col("target").cast("double").alias("target"),
+                         *[e.alias(c) for e, c in zip(exprs, cols)])
+
+    key = ("training_rows", root, target, year, min_population, tuple(past_elections), tuple(names))
+    df = shared(spark, key, build)
     kept = df.dropna(subset=["target", *cols])
     tt = TrainingTable(kept, features)
     if report:

@@ -21,7 +21,7 @@ from scrutin.operators.relational import attach_scalar, dense_id, first_by
 from scrutin.plans import silver
 from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
 from scrutin.plans.silver import ELECTION_YEAR, PAST_ELECTIONS, current_election
-from scrutin.session import cut_lineage
+from scrutin.session import shared
 
 MIN_POPULATION = 10_000
 TOP_PAST_CANDIDATES = 15
@@ -72,9 +72,12 @@ def max_population(spark: SparkSession, root: str, year: int = ELECTION_YEAR) ->
 def eligible(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
              min_population: int = MIN_POPULATION) -> DataFrame:
     """Eligible communes: population reaches the minimum in either year, and current results exist."""
-    pop = max_population(spark, root, year).where(F.col("max_population") >= min_population)
-    with_results = current_stations(spark, root, year).select("code_geo").distinct()
-    return pop.join(with_results, "code_geo", "left_semi")
+    def build():
+        pop = max_population(spark, root, year).where(F.col("max_population") >= min_population)
+        with_results = current_stations(spark, root, year).select("code_geo").distinct()
+        return pop.join(with_results, "code_geo", "left_semi")
+    # One row per eligible commune, reused by every Gold job of the session.
+    return shared(spark, ("eligible", root, year, min_population), build)
 
 
 def eligible_communes(spark: SparkSession, root: str) -> DataFrame:
@@ -94,19 +97,23 @@ def first_current_rows(spark: SparkSession, root: str, year: int = ELECTION_YEAR
     ``min_by`` in a grouped aggregate reduces each task's rows before the shuffle, so a
     commune with very many stations costs one partial row per task.
     """
-    st = eligible_current_stations(spark, root, year, min_population)
-    cols = ["result_id", "libelle_commune", "libelle_departement", "published_at", "slots"]
-    return first_by(st, ["code_geo"], ["published_at", "result_id"], cols)
+    def build():
+        st = eligible_current_stations(spark, root, year, min_population)
+        cols = ["result_id", "libelle_commune", "libelle_departement", "published_at", "slots"]
+        return first_by(st, ["code_geo"], ["published_at", "result_id"], cols)
+    return shared(spark, ("first_current_rows", root, year, min_population), build)
 
 
 def geo_dimension(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
                   min_population: int = MIN_POPULATION) -> DataFrame:
     """One row per eligible commune with labels of its first current row and a dense id."""
-    first = first_current_rows(spark, root, year, min_population).select(
-        "code_geo", F.trim("libelle_commune").alias("ville"),
-        F.trim("libelle_departement").alias("departement"),
-    )
-    return dense_id(first, "code_geo", "Id_geo").select("Id_geo", "code_geo", "ville", "departement")
+    def build():
+        first = first_current_rows(spark, root, year, min_population).select(
+            "code_geo", F.trim("libelle_commune").alias("ville"),
+            F.trim("libelle_departement").alias("departement"),
+        )
+        return dense_id(first, "code_geo", "Id_geo").select("Id_geo", "code_geo", "ville", "departement")
+    return shared(spark, ("geo_dimension", root, year, min_population), build)
 
 
 def candidate_dimension(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
@@ -216,10 +223,15 @@ def stat_table(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
                min_population: int = MIN_POPULATION) -> DataFrame:
     """One statistics row per commune of the geo dimension, with every indicator.
 
-    The geo dimension is bounded by the number of communes; it is checkpointed once so the
-    five indicator plans share it instead of each re-deriving eligibility from the feed.
+    The geo dimension is bounded by the number of communes; it is shared (checkpointed
+    once) so the five indicator plans do not each re-derive eligibility from the feed.
     """
-    geo = cut_lineage(geo_dimension(spark, root, year, min_population).select("Id_geo", "code_geo"))
+    return shared(spark, ("stat_table", root, year, min_population),
+                  lambda: _build_stat_table(spark, root, year, min_population))
+
+
+def _build_stat_table(spark, root, year, min_population):
+    geo = geo_dimension(spark, root, year, min_population).select("Id_geo", "code_geo")
     keys = geo.select("code_geo")
     parts = [
         commune_unemployment(spark, root, year, min_population, keys),
@@ -357,6 +369,11 @@ def past_vote_shares(spark: SparkSession, root: str, elections=PAST_ELECTIONS,
     rounded again. The mean is taken over integers (shares × 10^6) so it does not depend
     on summation order.
     """
+    return shared(spark, ("past_vote_shares", root, tuple(elections), k),
+                  lambda: _build_past_vote_shares(spark, root, elections, k))
+
+
+def _build_past_vote_shares(spark, root, elections, k):
     rows = past_rows(spark, root, elections)
     # At most k labels per election: a broadcast bounded by construction.
     top = F.broadcast(top_candidates(rows, k).select("election", "candidat"))

@@ -29,6 +29,7 @@ from scrutin.functions import reference_sql as R
 from scrutin.functions.numeric import round_even, row_mean, safe_ratio
 from scrutin.operators.relational import first_by, first_valid_by
 from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
+from scrutin.session import shared
 from scrutin.sources.tables import read_table, read_with_order
 
 ELECTION_YEAR = 2017
@@ -105,6 +106,10 @@ def silver_elections_long(spark: SparkSession, root: str, election: str = LONG_L
 
 def silver_geography(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Population and indicator rates per (commune, year, indicator) for the year and the one before."""
+    return shared(spark, ("silver_geography", root, year), lambda: _build_geography(spark, root, year))
+
+
+def _build_geography(spark: SparkSession, root: str, year: int) -> DataFrame:
     li = read_with_order(spark, root, "local_indicators",
                          ["codgeo_2025", "annee", "indicateur", "insee_pop",
                           "taux_pour_mille", "complement_info_taux"])

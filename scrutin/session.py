@@ -55,3 +55,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, so a lost executor never replays the lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHARED: dict = {}
+
+
+def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """A result several jobs of one session reuse, built once and checkpointed.
+
+    ``key`` names the result and its inputs (for example the data folder, the election year
+    and the minimum population). The first call builds it and cuts its lineage into the
+    shared checkpoint folder; later calls in the same session read the checkpoint instead of
+    recomputing the plan from the raw tables. Only bounded intermediate results (one row per
+    commune, station or label) are shared this way.
+    """
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _SHARED:
+        _SHARED[k] = cut_lineage(build())
+    return _SHARED[k]
+
+
+def clear_shared() -> None:
+    """Forget the shared results (for example between timed runs or after the inputs change)."""
+    _SHARED.clear()
