@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 from scrutin.operators.relational import dense_id
 from scrutin.plans import features as feat
 from scrutin.plans.silver import ELECTION_YEAR
-from scrutin.session import checkpoint_dir
+from scrutin.session import checkpoint_dir, cut_lineage
 
 SEED = 42
 TOLERANCES = (0.01, 0.02, 0.03)
@@ -229,37 +228,52 @@ def block_cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFr
     return spark.createDataFrame(rows, "fold int, n bigint, R2 double, MAE double")
 
 
-def grid_param_maps(estimator: GBTRegressor):
-    return [{estimator.maxIter: t, estimator.maxDepth: d, estimator.stepSize: r,
-             estimator.minInstancesPerNode: leaf}
-            for t in GRID_TREES for d in GRID_DEPTH for r in GRID_RATE for leaf in GRID_LEAF]
+def grid_settings():
+    """The tuning grid in its order: trees, then depth, then rate, then leaf minimum."""
+    return [(t, d, r, leaf) for t in GRID_TREES for d in GRID_DEPTH for r in GRID_RATE for leaf in GRID_LEAF]
+
+
+def grid_fold_errors(train: DataFrame, columns, k: int = 5, parallelism: int = 8) -> dict:
+    """Mean fold MAE of every grid setting, from one boosting fit per (depth, rate, leaf, fold).
+
+    Without subsampling, boosting iteration m depends only on the trees before it (each tree
+    has its own seed derived from the model seed and m), so the first 120 or 150 trees of a
+    180-tree fit are the 120- or 150-tree model. ``evaluateEachIteration`` with absolute loss
+    gives the held-out MAE after every tree, so one fit scores all tree counts of a setting,
+    and the fits run concurrently as independent Spark jobs.
+    """
+    data = VectorAssembler(inputCols=list(columns), outputCol="features").transform(train)
+    data = cut_lineage(data.select("code_geo", "target", "features", "fold"))
+    max_trees = max(GRID_TREES)
+    jobs = [(d, r, leaf, f) for d in GRID_DEPTH for r in GRID_RATE for leaf in GRID_LEAF for f in range(k)]
+
+    def run(job):
+        d, r, leaf, f = job
+        fit_rows, held = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
+        model = make_regressor("gbt", maxIter=max_trees, maxDepth=d, stepSize=r, minInstancesPerNode=leaf).fit(
+            fit_rows)
+        return job, model.evaluateEachIteration(held, "absolute")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        curves = dict(pool.map(run, jobs))
+    return {(t, d, r, leaf): sum(curves[(d, r, leaf, f)][t - 1] for f in range(k)) / k
+            for (t, d, r, leaf) in grid_settings()}
 
 
 def boosting_grid_search(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
     """Tune boosting over the grid by five-fold MAE on training rows, refit, and test."""
     tt = feat.build_training_table(spark, root, report=False)
     train, test = split_training(tt)
-    train = contiguous_folds(train, 5).cache()
-    assembler = VectorAssembler(inputCols=tt.columns, outputCol="features")
-    gbt = make_regressor("gbt")
-    maps = grid_param_maps(gbt)
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=maps, foldCol="fold",
-                        evaluator=RegressionEvaluator(labelCol="target", metricName="mae"),
-                        parallelism=parallelism, seed=SEED)
-    cv_model = cv.fit(assembler.transform(train))
-    scores = list(cv_model.avgMetrics)
-    best = min(range(len(scores)), key=lambda i: (scores[i], i))
-    chosen = maps[best]
-    model = cv_model.bestModel
-    pred = model.transform(assembler.transform(test))
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    m = regression_metrics(pred).crossJoin(n_train)
-    return m.select(
-        F.lit("boosting_tuned").alias("model"), F.col("n_train").cast("long"), F.col("n").cast("long").alias("n_test"),
-        "MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt",
-        F.lit(chosen[gbt.maxIter]).cast("int").alias("trees"), F.lit(chosen[gbt.maxDepth]).cast("int").alias("depth"),
-        F.lit(float(chosen[gbt.stepSize])).alias("rate"),
-        F.lit(chosen[gbt.minInstancesPerNode]).cast("int").alias("min_leaf"))
+    train = contiguous_folds(train, 5)
+    errors = grid_fold_errors(train, tt.columns, 5, parallelism)
+    order = grid_settings()
+    best = min(range(len(order)), key=lambda i: (errors[order[i]], i))
+    trees, depth, rate, leaf = order[best]
+    fit = fit_and_score(tt, "gb", "boosting_tuned", maxIter=trees, maxDepth=depth, stepSize=rate,
+                        minInstancesPerNode=leaf)
+    return fit.metrics.select(
+        "*", F.lit(trees).cast("int").alias("trees"), F.lit(depth).cast("int").alias("depth"),
+        F.lit(float(rate)).alias("rate"), F.lit(leaf).cast("int").alias("min_leaf"))
 
 
 def holdout_year_evaluation(spark: SparkSession, root: str, holdout_year: int = 2012,
