@@ -48,41 +48,57 @@ def with_keys(feed: DataFrame) -> DataFrame:
     )
 
 
+SLOT_TYPE = "array<struct<slot:int,candidat:string,voix:bigint>>"
+
+
 def labelled_slots(candidats="candidats"):
     """The row's ballot slots as array<struct<slot, candidat, voix>>.
 
     ``slot`` is the 0-based position in the stored row; ``candidat`` the safe label of
     the name. Slots with a null name are dropped, and a label repeated within the row
-    keeps only its first slot. Evaluated inside the row with higher-order functions,
-    so no shuffle and no Python is involved; a row holds at most a few dozen slots.
+    keeps only its first slot. Labels are computed once per slot, then one left-to-right
+    fold keeps the first slot of each label, so the cost is one regex per slot and a
+    comparison per pair of slots of one ballot (a few dozen at most). No shuffle and no
+    Python are involved.
     """
     c = F.col(candidats) if isinstance(candidats, str) else candidats
     tagged = F.transform(
         c, lambda s, i: F.struct(i.alias("slot"), safe_label(s["nom"]).alias("candidat"),
-                                 s["voix"].alias("voix"))
+                                 s["voix"].cast("long").alias("voix"))
     )
     named = F.filter(tagged, lambda s: s["candidat"].isNotNull())
-    labels = F.transform(named, lambda s: s["candidat"])
-    return F.filter(named, lambda s, i: F.array_position(labels, s["candidat"]) == i + 1)
+    start = F.struct(F.array().cast("array<string>").alias("seen"), F.array().cast(SLOT_TYPE).alias("out"))
+
+    def keep_first(acc, s):
+        added = F.struct(F.array_append(acc["seen"], s["candidat"]).alias("seen"),
+                         F.array_append(acc["out"], s).alias("out"))
+        return F.when(F.array_contains(acc["seen"], s["candidat"]), acc).otherwise(added)
 
+    return F.aggregate(named, start, keep_first, lambda acc: acc["out"])
 
-def counted_rows(feed: DataFrame, elections=None) -> DataFrame:
+
+def counted_rows(feed: DataFrame, elections=None, slots: bool = False) -> DataFrame:
     """Counted rows of the feed (corrections merged, repeats once), with keys.
 
     One row per (election, code_geo, bureau), carrying the winning version's columns
-    and ``versions``, the number of distinct ``result_id`` seen for the station.
+    and ``versions``, the number of distinct ``result_id`` seen for the station. With
+    ``slots`` the ballot is carried as its labelled slots (see :func:`labelled_slots`)
+    instead of ``candidats``: labelling before the aggregate means the aggregate's output
+    holds the labels, so later filters and projections read them instead of relabelling.
     """
     if elections is not None:
         feed = feed.where(F.col("election").isin(*elections))
     keyed = with_keys(feed)
+    if slots:
+        keyed = keyed.withColumn("slots", labelled_slots()).drop("candidats")
     cols = [c for c in keyed.columns if c not in STATION_KEY]
     return latest_by(keyed, STATION_KEY, [F.col("published_at"), F.col("result_id")], cols,
                      count_distinct="result_id")
 
 
 def slots_long(counted: DataFrame, keep=("result_id", "election", "code_geo", "bureau")) -> DataFrame:
-    """One row per (counted row, label): slot, candidat and voix (null kept)."""
-    return counted.select(*keep, F.explode(labelled_slots()).alias("s")).select(
+    """One row per (counted row, label): slot, candidat and voix (null kept); needs ``slots``."""
+    return counted.select(*keep, F.explode("slots").alias("s")).select(
         *keep, F.col("s.slot").alias("slot"), F.col("s.candidat").alias("candidat"),
         F.col("s.voix").alias("voix"),
     )
@@ -107,7 +123,7 @@ def results_slots_long(spark: SparkSession, root: str) -> DataFrame:
     """Each counted polling row's ballot slots as one row per candidate label."""
     cols = ["result_id", "election", "code_departement", "code_commune", "bureau",
             "candidats", "published_at"]
-    c = counted_rows(read_feed(spark, root, cols))
+    c = counted_rows(read_feed(spark, root, cols), slots=True)
     return slots_long(c).select(
         "result_id", "election", "code_geo", "bureau", F.col("slot").cast("int"), "candidat", "voix"
     )

@@ -19,7 +19,7 @@ from scrutin.functions.codes import department_prefix, split_label
 from scrutin.functions.numeric import exact_mean_round_even, round_even, safe_ratio
 from scrutin.operators.relational import attach_scalar, dense_id, first_by
 from scrutin.plans import silver
-from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
+from scrutin.plans.feed import counted_rows, read_feed
 from scrutin.plans.silver import ELECTION_YEAR, PAST_ELECTIONS, current_election
 from scrutin.session import shared
 
@@ -34,8 +34,7 @@ _STATION_COLS = ["result_id", "election", "code_departement", "libelle_departeme
 
 def stations(spark: SparkSession, root: str, elections) -> DataFrame:
     """Counted rows of ``elections`` that carry at least one label, with their slot array."""
-    c = counted_rows(read_feed(spark, root, _STATION_COLS), list(elections))
-    c = c.withColumn("slots", labelled_slots())
+    c = counted_rows(read_feed(spark, root, _STATION_COLS), list(elections), slots=True)
     return c.where(F.size("slots") > 0)
 
 

@@ -44,7 +44,7 @@ def vote_totals(counted: DataFrame) -> DataFrame:
 
 def commune_vote_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each label's votes per commune and election over counted stations, with shares."""
-    return vote_totals(counted_rows(read_feed(spark, root, SLOT_COLUMNS)))
+    return vote_totals(counted_rows(read_feed(spark, root, SLOT_COLUMNS), slots=True))
 
 
 def department_vote_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +93,7 @@ def presidential_share_swing(spark: SparkSession, root: str, pair=PRESIDENTIAL_P
     """Each label's commune share in two presidential elections and the swing between them."""
     before, after = pair
     t = vote_totals(counted_rows(
-        read_feed(spark, root, SLOT_COLUMNS).where(F.col("election").isin(before, after))
+        read_feed(spark, root, SLOT_COLUMNS).where(F.col("election").isin(before, after)), slots=True
     )).where(F.col("part_voix").isNotNull())
     a = t.where(F.col("election") == before).select("code_geo", "candidat", F.col("part_voix").alias("part_2012"))
     b = t.where(F.col("election") == after).select("code_geo", "candidat", F.col("part_voix").alias("part_2017"))

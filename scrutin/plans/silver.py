@@ -28,7 +28,7 @@ from scrutin.functions.codes import (
 from scrutin.functions import reference_sql as R
 from scrutin.functions.numeric import round_even, row_mean, safe_ratio
 from scrutin.operators.relational import first_by, first_valid_by
-from scrutin.plans.feed import counted_rows, labelled_slots, read_feed
+from scrutin.plans.feed import counted_rows, read_feed
 from scrutin.session import shared
 from scrutin.sources.tables import read_table, read_with_order
 
@@ -56,14 +56,14 @@ def current_election(year: int = ELECTION_YEAR) -> str:
 
 def election_rows(feed: DataFrame, elections) -> DataFrame:
     """Counted rows of the given elections, one row per (counted row, label)."""
-    c = counted_rows(feed, elections)
+    c = counted_rows(feed, elections, slots=True)
     return c.select(
         "result_id", "election", "code_geo",
         normalize_department("code_departement").alias("code_dep"),
         F.trim("libelle_departement").alias("libelle_dep"),
         F.trim("libelle_commune").alias("libelle_commune"),
         "inscrits", "votants", "exprimes", "published_at",
-        F.explode(labelled_slots()).alias("_s"),
+        F.explode("slots").alias("_s"),
     ).select("*", F.col("_s.candidat").alias("candidat"), F.col("_s.voix").alias("voix")).drop("_s")
 
 
