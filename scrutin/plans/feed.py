@@ -25,7 +25,7 @@ from scrutin.functions.codes import (
     split_label,
 )
 from scrutin.operators.relational import latest_by
-from scrutin.sources.tables import read_table
+from scrutin.sources.tables import read_table, spread
 
 STATION_KEY = ["election", "code_geo", "bureau"]
 FEED_COLUMNS = [
@@ -35,7 +35,8 @@ FEED_COLUMNS = [
 
 
 def read_feed(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    return read_table(spark, root, "poll_results", columns)
+    """The polling-station feed under its declared schema, spread over the cores if needed."""
+    return spread(read_table(spark, root, "poll_results", columns))
 
 
 def with_keys(feed: DataFrame) -> DataFrame:

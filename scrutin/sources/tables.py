@@ -104,3 +104,19 @@ def read_with_order(spark: SparkSession, root: str, name: str, columns=None) ->
     if columns is not None:
         df = df.select(*columns, "_row")
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in too few splits over the cluster's cores.
+
+    A Parquet file is split by row group, so a feed written as one large row group
+    arrives as one task and every per-row step before the first shuffle (keys, labels,
+    partial aggregation) would run on one core. When the scan has fewer than half as many
+    partitions as the cluster has cores, it is redistributed round-robin (sorted first, so
+    a retried task sees the same rows). A scan of many files already has thousands of
+    splits and passes through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
