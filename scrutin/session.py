@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution (runtime re-planning,
@@ -52,9 +55,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder, so a lost executor never replays the lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    The result's plan starts at those files, so a lost executor re-reads them instead of
+    replaying the lineage from the raw tables. Writing a table computes the plan once,
+    where a reliable RDD checkpoint of an unpersisted plan computes it twice (once for
+    the action, once more to write the checkpoint files).
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SHARED: dict = {}
