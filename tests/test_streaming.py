@@ -83,3 +83,13 @@ def test_leaders_survive_restart(spark):
         "election", "code_geo", F.col("candidat").alias("leader"), F.col("voix").alias("leader_voix"),
         "total_voix", "stations").toPandas()
     same_rows(got, want)
+
+
+def test_batch_upsert_is_idempotent(spark):
+    src = sf_dir("0.01")
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "stations")
+    first = streaming.upsert_latest(spark, src, table).toPandas()
+    again = streaming.upsert_latest(spark, src, table).toPandas()
+    want = feed.results_latest(spark, src).select(*first.columns).toPandas()
+    same_rows(first, want)
+    same_rows(again, want)
