@@ -78,23 +78,26 @@ def labelled_slots(candidats="candidats"):
     return F.aggregate(named, start, keep_first, lambda acc: acc["out"])
 
 
-def counted_rows(feed: DataFrame, elections=None, slots: bool = False) -> DataFrame:
+def counted_rows(feed: DataFrame, elections=None, slots: bool = False, carry=None,
+                 versions: bool = False) -> DataFrame:
     """Counted rows of the feed (corrections merged, repeats once), with keys.
 
     One row per (election, code_geo, bureau), carrying the winning version's columns
-    and ``versions``, the number of distinct ``result_id`` seen for the station. With
+    and, with ``versions``, the number of distinct ``result_id`` seen for the station. With
     ``slots`` the ballot is carried as its labelled slots (see :func:`labelled_slots`)
     instead of ``candidats``: labelling before the aggregate means the aggregate's output
     holds the labels, so later filters and projections read them instead of relabelling.
+    ``carry`` names the columns the caller needs besides the key (all by default); the
+    aggregate's struct is not pruned by the optimizer, so naming them keeps the shuffle narrow.
     """
     if elections is not None:
         feed = feed.where(F.col("election").isin(*elections))
     keyed = with_keys(feed)
     if slots:
         keyed = keyed.withColumn("slots", labelled_slots()).drop("candidats")
-    cols = [c for c in keyed.columns if c not in STATION_KEY]
+    cols = [c for c in keyed.columns if c not in STATION_KEY and (carry is None or c in carry)]
     return latest_by(keyed, STATION_KEY, [F.col("published_at"), F.col("result_id")], cols,
-                     count_distinct="result_id")
+                     count_distinct="result_id" if versions else None)
 
 
 def slots_long(counted: DataFrame, keep=("result_id", "election", "code_geo", "bureau")) -> DataFrame:
@@ -113,7 +116,7 @@ def results_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest published version of each polling-station result (corrections merged)."""
     cols = ["result_id", "election", "code_departement", "code_commune", "bureau",
             "inscrits", "votants", "exprimes", "published_at"]
-    c = counted_rows(read_feed(spark, root, cols))
+    c = counted_rows(read_feed(spark, root, cols), versions=True)
     return c.where(F.col("code_geo") != "").select(
         "election", "code_geo", "bureau", "result_id", "published_at",
         "inscrits", "votants", "exprimes", F.col("versions").cast("int"),

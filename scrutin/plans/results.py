@@ -44,7 +44,7 @@ def vote_totals(counted: DataFrame) -> DataFrame:
 
 def commune_vote_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each label's votes per commune and election over counted stations, with shares."""
-    return vote_totals(counted_rows(read_feed(spark, root, SLOT_COLUMNS), slots=True))
+    return vote_totals(counted_rows(read_feed(spark, root, SLOT_COLUMNS), slots=True, carry=["result_id", "slots"]))
 
 
 def department_vote_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,8 @@ def national_results(spark: SparkSession, root: str) -> DataFrame:
 
 def commune_turnout(spark: SparkSession, root: str) -> DataFrame:
     """Registered, turned-out and valid votes per commune and election, with rates."""
-    c = counted_rows(read_feed(spark, root, COUNT_COLUMNS)).where(F.col("code_geo") != "")
+    c = counted_rows(read_feed(spark, root, COUNT_COLUMNS), carry=["inscrits", "votants", "exprimes"]).where(
+        F.col("code_geo") != "")
     g = c.groupBy("election", "code_geo").agg(
         F.sum("inscrits").cast("long").alias("inscrits"),
         F.sum("votants").cast("long").alias("votants"),
@@ -93,8 +94,8 @@ def presidential_share_swing(spark: SparkSession, root: str, pair=PRESIDENTIAL_P
     """Each label's commune share in two presidential elections and the swing between them."""
     before, after = pair
     t = vote_totals(counted_rows(
-        read_feed(spark, root, SLOT_COLUMNS).where(F.col("election").isin(before, after)), slots=True
-    )).where(F.col("part_voix").isNotNull())
+        read_feed(spark, root, SLOT_COLUMNS).where(F.col("election").isin(before, after)), slots=True,
+        carry=["result_id", "slots"])).where(F.col("part_voix").isNotNull())
     a = t.where(F.col("election") == before).select("code_geo", "candidat", F.col("part_voix").alias("part_2012"))
     b = t.where(F.col("election") == after).select("code_geo", "candidat", F.col("part_voix").alias("part_2017"))
     return a.join(b, ["code_geo", "candidat"]).select(

@@ -296,7 +296,7 @@ def silver_education(spark: SparkSession, root: str, preferred: int = PREFERRED_
 
 
 # ---------------------------------------------------------------------------------------
-# Reference tables
+# Lookup tables: constituencies and income
 # ---------------------------------------------------------------------------------------
 
 def silver_constituencies(spark: SparkSession, root: str) -> DataFrame:
