@@ -322,3 +322,21 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
     summary = summary.select("election_year", F.lit("ALL").alias("candidat"),
                              "MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt")
     return per.unionByName(summary)
+
+
+METRICS_FILE_SCHEMA = ("election_year int, target string, metrics struct<MAE:double, RMSE:double, R2:double, "
+                       "acc_1pt:double, acc_2pt:double, acc_3pt:double>")
+
+
+def scan_metrics(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """Every saved metrics file under the model folder, one row per (year, target, model).
+
+    Files that do not parse leave null fields and are skipped; when a (year, target, model)
+    has several files, the last path in name order wins.
+    """
+    root = folder or model_root(spark)
+    m = spark.read.schema(METRICS_FILE_SCHEMA).json(os.path.join(root, "*", "*", "*", "metrics"))
+    m = m.withColumn("_path", F.col("_metadata.file_path")).where(F.col("target").isNotNull())
+    m = m.withColumn("model", F.element_at(F.split("_path", "/"), -3))
+    latest = m.groupBy("election_year", "target", "model").agg(F.max_by("metrics", "_path").alias("metrics"))
+    return latest.select("election_year", "target", "model", "metrics.*")
