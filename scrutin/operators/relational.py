@@ -63,12 +63,13 @@ def restrict_to(df: DataFrame, keys_df: DataFrame, key) -> DataFrame:
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Copy the columns of a one-row aggregate onto every row.
+    """Copy the columns of a one-row aggregate onto every row, as scalar subqueries.
 
-    The right side is the result of a global aggregate, so it has exactly one row and
-    broadcasting it is bounded by construction.
+    ``one_row`` is a global aggregate (exactly one row). Each of its columns becomes a
+    scalar subquery, which Spark evaluates once (merging subqueries over the same
+    aggregate) and substitutes as a value: no join pairs rows with rows.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def dense_id(df: DataFrame, key: str, id_col: str, prefix_len: int = 2) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.functions.codes import department_prefix
-from scrutin.operators.relational import dense_id
+from scrutin.operators.relational import attach_scalar, dense_id
 from scrutin.plans import gold, silver
 from scrutin.plans.silver import ELECTION_YEAR
 from scrutin.session import shared
@@ -178,7 +178,7 @@ def assign_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2, key:
     order_key = F.concat(F.lpad(F.hex(F.xxhash64(F.lit(seed), F.col(key))), 16, "0"), F.lit("|"), F.col(key))
     ranked = dense_id(df.withColumn("_order", order_key), "_order", "_rank", prefix_len=2)
     n = df.agg(F.count(F.lit(1)).alias("_n"))
-    out = ranked.crossJoin(F.broadcast(n))
+    out = attach_scalar(ranked, n)
     return out.withColumn("is_test", F.col("_rank") <= F.ceil(F.col("_n") * F.lit(test_fraction))).drop(
         "_order", "_rank", "_n")
 
@@ -192,7 +192,7 @@ def train_test_assignment(spark: SparkSession, root: str) -> DataFrame:
 def mean_imputation_df(features: DataFrame, columns=INDICATORS + ["target"]) -> DataFrame:
     """Nulls replaced by the column mean over all rows; an all-null column stays null."""
     means = features.agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    out = features.crossJoin(F.broadcast(means))
+    out = attach_scalar(features, means)
     return out.select("code_geo", *[F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) for c in columns])
 
 

@@ -211,9 +211,8 @@ def commune_unemployment(spark: SparkSession, root: str, year: int = ELECTION_YE
     survey = silver.silver_unemployment_survey(spark, root, year)
     keys = _eligible_keys(spark, root, year, min_population, keys).withColumn(
         "code_dep", department_prefix("code_geo"))
-    scalars = dep.agg(F.count(F.lit(1)).alias("_n_dep")).crossJoin(
-        survey.agg(F.avg("taux_chomage").alias("_survey_mean")))
-    out = attach_scalar(keys.join(dep, "code_dep", "left"), scalars)
+    out = attach_scalar(keys.join(dep, "code_dep", "left"), dep.agg(F.count(F.lit(1)).alias("_n_dep")))
+    out = attach_scalar(out, survey.agg(F.avg("taux_chomage").alias("_survey_mean")))
     return out.select("code_geo", F.when(F.col("_n_dep") > 0, F.col("taux_chomage"))
                       .otherwise(F.col("_survey_mean")).alias("tauxChomage"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrutin.operators.relational import dense_id
+from scrutin.operators.relational import attach_scalar, dense_id
 from scrutin.plans import features as feat
 from scrutin.plans.silver import ELECTION_YEAR
 from scrutin.session import checkpoint_dir, cut_lineage
@@ -110,7 +110,7 @@ def fit_and_score(tt: feat.TrainingTable, preset: str = "gb", name: str | None =
     model = make_pipeline(features, preset, **override).fit(train)
     pred = model.transform(test).select("code_geo", "target", "prediction")
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    m = regression_metrics(pred).crossJoin(n_train).select(
+    m = attach_scalar(regression_metrics(pred), n_train).select(
         F.lit(name or preset).alias("model"), F.col("n_train").cast("long"), F.col("n").cast("long").alias("n_test"),
         "MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt")
     return FitResult(model, chosen, train, test, pred, m, features)
@@ -165,7 +165,7 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     p = fit.predictions
     rng = p.agg(F.least(F.min("target"), F.min("prediction")).alias("lo"),
                 F.greatest(F.max("target"), F.max("prediction")).alias("hi"))
-    return p.crossJoin(F.broadcast(rng)).select(
+    return attach_scalar(p, rng).select(
         "code_geo", F.col("target").alias("actual"), F.col("prediction").alias("predicted"), "lo", "hi")
 
 
@@ -210,7 +210,7 @@ def contiguous_folds(df: DataFrame, k: int = 5, key: str = "code_geo") -> DataFr
     extra = F.col("_n") - base * k
     big = extra * (base + 1)
     fold = F.when(r < big, F.floor(r / (base + 1))).otherwise(extra + F.floor((r - big) / base))
-    return ranked.crossJoin(F.broadcast(n)).withColumn("fold", fold.cast("int")).drop("_rank", "_n")
+    return attach_scalar(ranked, n).withColumn("fold", fold.cast("int")).drop("_rank", "_n")
 
 
 def block_cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
