@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scrutin.functions import reference_sql as R
 from scrutin.functions.codes import department_of_key
 from scrutin.functions.numeric import round_even, safe_ratio
+from scrutin.operators.relational import argmax_label
 from scrutin.plans.feed import counted_rows, read_feed, slots_long
 
 SLOT_COLUMNS = ["result_id", "election", "code_departement", "code_commune", "bureau",
@@ -124,6 +125,27 @@ def approx_share_quantiles(spark: SparkSession, root: str, probs=QUANTILE_PROBS,
              F.col("n").cast("long"))
 
 
+def department_winner(spark: SparkSession, root: str) -> DataFrame:
+    """Leading label of each department and election, its votes and share; ties to the smallest label."""
+    d = department_vote_shares(spark, root)
+    lead = argmax_label(d, ["election", "code_dep"], "candidat", "voix")
+    return lead.join(d.select("election", "code_dep", "candidat", "part_voix"),
+                     ["election", "code_dep", "candidat"]).select(
+        "election", "code_dep", "candidat", "voix", "part_voix")
+
+
+def turnout_swing(spark: SparkSession, root: str, pair=PRESIDENTIAL_PAIR) -> DataFrame:
+    """Turnout of each commune in two presidential elections and the change between them."""
+    before, after = pair
+    t = commune_turnout(spark, root).where(F.col("election").isin(before, after))
+    g = t.groupBy("code_geo").agg(
+        F.max(F.when(F.col("election") == before, F.col("turnout"))).alias("turnout_2012"),
+        F.max(F.when(F.col("election") == after, F.col("turnout"))).alias("turnout_2017"))
+    g = g.where(F.col("turnout_2012").isNotNull() & F.col("turnout_2017").isNotNull())
+    return g.select("code_geo", "turnout_2012", "turnout_2017",
+                    round_even(F.col("turnout_2017") - F.col("turnout_2012"), 4).alias("swing"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating the results above, for the test suite
 # ---------------------------------------------------------------------------------------
@@ -178,3 +200,16 @@ SELECT a.code_geo, a.candidat, a.part_voix AS part_2012, b.part_voix AS part_201
 FROM commune_totals a JOIN commune_totals b USING (code_geo, candidat)
 WHERE a.election = '2012_presidentielle' AND b.election = '2017_presidentielle'
   AND a.part_voix IS NOT NULL AND b.part_voix IS NOT NULL"""
+
+DEPARTMENT_WINNER_SQL = f"""WITH d AS ({DEPARTMENT_VOTE_SHARES_SQL})
+SELECT election, code_dep, candidat, voix, part_voix FROM d WHERE voix IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY election, code_dep ORDER BY voix DESC, candidat) = 1"""
+
+TURNOUT_SWING_SQL = f"""WITH t AS ({COMMUNE_TURNOUT_SQL}),
+g AS (
+  SELECT code_geo, max(turnout) FILTER (WHERE election = '2012_presidentielle') AS turnout_2012,
+         max(turnout) FILTER (WHERE election = '2017_presidentielle') AS turnout_2017
+  FROM t GROUP BY code_geo
+)
+SELECT code_geo, turnout_2012, turnout_2017, {R.round_even('turnout_2017 - turnout_2012', 4)} AS swing
+FROM g WHERE turnout_2012 IS NOT NULL AND turnout_2017 IS NOT NULL"""
