@@ -199,3 +199,37 @@ def mean_imputation_df(features: DataFrame, columns=INDICATORS + ["target"]) ->
 def mean_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Commune features with missing values filled by the column mean."""
     return mean_imputation_df(commune_features(spark, root))
+
+
+def share_column_names(prefix: str, labels) -> list:
+    """Column names for per-label shares; labels equal up to case get a numeric suffix."""
+    seen, names = {}, []
+    for lab in labels:
+        key = lab.lower()
+        seen[key] = seen.get(key, 0) + 1
+        names.append(f"{prefix}{lab}" if seen[key] == 1 else f"{prefix}{lab}_{seen[key]}")
+    return names
+
+
+def wide_view(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
+              min_population: int = gold.MIN_POPULATION, past_elections=silver.PAST_ELECTIONS) -> DataFrame:
+    """The feature view in wide form: indicators, then one column per current and past share.
+
+    Shares are pivoted only over bounded, explicit label lists (the current candidates, and
+    the top labels of each past election), so the schema never depends on an unbounded
+    discovery pass and no commune row is widened by the size of the feed.
+    """
+    base = commune_features(spark, root, year=year, min_population=min_population).drop("target")
+    current = gold.first_row_shares(spark, root, year, min_population)
+    labels = [r["label"] for r in gold.candidate_dimension(spark, root, year).orderBy("Id_candidat").collect()]
+    cur_names = share_column_names(f"part_voix_{year}_", labels)
+    cur = current.groupBy("code_geo").agg(*[
+        F.max(F.when(F.col("candidat") == lab, F.col("part_voix"))).alias(n) for lab, n in zip(labels, cur_names)])
+    past = gold.past_vote_shares(spark, root, past_elections)
+    pairs = [(r["election"], r["candidat"]) for r in
+             past.select("election", "candidat").distinct().orderBy("election", "candidat").collect()]
+    past_names = share_column_names("part_voix_", [f"{c}_{e}" for e, c in pairs])
+    past_w = past.groupBy("code_geo").agg(*[
+        F.max(F.when((F.col("election") == e) & (F.col("candidat") == c), F.col("part_voix"))).alias(n)
+        for (e, c), n in zip(pairs, past_names)])
+    return base.join(cur, "code_geo", "left").join(past_w, "code_geo", "left")

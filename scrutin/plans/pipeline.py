@@ -99,3 +99,32 @@ def run(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YE
         log.info("model of %s: %s", target, fit.metrics.first().asDict())
     written["map_layer"] = maps.write_map_layer(spark, root, os.path.join(out, "map_layer"))
     return written
+
+
+REQUIRED_SILVER = ("elections_current", "geography", "marriages")
+SILVER_NAMES = ("elections_current", "elections_past", "elections_long", "geography", "marriages",
+                "deaths_by_dep", "births_by_dep", "unemployment_survey", "deaths_by_commune",
+                "births_by_commune", "constituencies", "population_dep", "income", "education",
+                "population_commune", "unemployment_dep", "civil_events", "survey_answers")
+
+
+def load_layer(spark: SparkSession, folder: str, names=None) -> dict:
+    """Read a written layer back: each table by name, or None when it was not written.
+
+    The tables in ``REQUIRED_SILVER`` must be present for a Silver layer; a missing
+    optional table is None, so the jobs built on it take their documented fallback.
+    """
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import AnalysisException
+
+    names = list(names or SILVER_NAMES)
+    out = {}
+    for name in names:
+        try:
+            out[name] = spark.read.parquet(os.path.join(folder, name))
+        except (AnalysisException, Py4JJavaError):
+            out[name] = None
+    missing = [n for n in REQUIRED_SILVER if n in names and out.get(n) is None]
+    if missing:
+        raise FileNotFoundError(f"required tables missing from {folder}: {missing}")
+    return out
