@@ -213,18 +213,22 @@ def contiguous_folds(df: DataFrame, k: int = 5, key: str = "code_geo") -> DataFr
     return attach_scalar(ranked, n).withColumn("fold", fold.cast("int")).drop("_rank", "_n")
 
 
-def block_cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def block_cross_validation(spark: SparkSession, root: str, k: int = 5, parallelism: int = 5) -> DataFrame:
     """Five contiguous folds in commune-code order; each scored by a boosting fit on the others."""
     tt = feat.build_training_table(spark, root, report=False)
-    data = contiguous_folds(tt.df, k).cache()
-    rows = []
-    for f in range(k):
+    data = cut_lineage(contiguous_folds(tt.df, k))
+
+    def run(f):
         train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
         if test.isEmpty() or train.isEmpty():
-            continue
+            return None
         model = make_pipeline(tt.columns, "gb").fit(train)
         m = regression_metrics(model.transform(test)).first()
-        rows.append((f, int(m["n"]), m["R2"], m["MAE"]))
+        return (f, int(m["n"]), m["R2"], m["MAE"])
+
+    # The k fits are independent Spark jobs; they run concurrently.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for r in pool.map(run, range(k)) if r is not None]
     return spark.createDataFrame(rows, "fold int, n bigint, R2 double, MAE double")
 
 
@@ -299,20 +303,25 @@ def holdout_year_evaluation(spark: SparkSession, root: str, holdout_year: int =
     return m.select(F.col("n").cast("long"), "R2", "MAE")
 
 
-def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
+def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
+                         parallelism: int = 4) -> DataFrame:
     """One boosting model per current candidate, and the plain means of their metrics."""
     from scrutin.plans.gold import candidate_dimension
 
     labels = [r["label"] for r in candidate_dimension(spark, root, year).select("label").orderBy("label").collect()]
-    rows = []
-    for label in labels:
+
+    def run(label):
         tt = feat.build_training_table(spark, root, label, year, report=False)
         if tt.df.isEmpty():
-            continue
+            return None
         fit = fit_and_score(tt, "gb", "boosting")
         save_fit(spark, fit, label, "boosting", year)
         m = fit.metrics.first()
-        rows.append((year, label, m["MAE"], m["RMSE"], m["R2"], m["acc_1pt"], m["acc_2pt"], m["acc_3pt"]))
+        return (year, label, m["MAE"], m["RMSE"], m["R2"], m["acc_1pt"], m["acc_2pt"], m["acc_3pt"])
+
+    # Independent fits (one per label, a bounded list) run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for r in pool.map(run, labels) if r is not None]
     schema = T.StructType([T.StructField("election_year", T.IntegerType()), T.StructField("candidat", T.StringType())]
                           + [T.StructField(c, T.DoubleType()) for c in
                              ("MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt")])
