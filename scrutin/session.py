@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +44,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster names it; jobs never invent a machine-local folder. The folder is also
-    registered with the SparkContext so ``DataFrame.checkpoint`` writes there.
+    The cluster names it. Only a session whose executors live in its own process
+    (``local[n]``) may go without: it gets a folder on this machine, once. The folder is
+    also registered with the SparkContext so ``DataFrame.checkpoint`` writes there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for lineage cuts")
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder that driver and executors share")
+        path = tempfile.mkdtemp(prefix="scrutin-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
