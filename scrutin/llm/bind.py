@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,4 +22,5 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text: what lies between ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, SPACE, " " * len(SPACE)), " "), "")
+    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), SPACE[1:], text)
+    return F.array_remove(F.split(spaced, " "), "")

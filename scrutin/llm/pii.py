@@ -171,12 +171,12 @@ class Detector:
             order = strict if self.score is None else F.concat(strict, F.transform(
                 F.filter(loose_spans(text, strict), lambda s: ~s["known"] & (self.score(s["x"]) >= F.get(limits, s["kind"]))),
                 _bare))
-            return F.struct(strict.alias("strict"), F.array_sort(order).alias("all"))
+            return F.struct(strict.alias("strict"), F.sort_array(order).alias("all"))
 
         limits = F.array(*map(F.lit, self.thresholds))
         plain = F.transform(strict_spans(text), _bare)
         nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-        found = bind(F.array_sort(plain), further)
+        found = bind(F.sort_array(plain), further)
         return F.when(text.rlike("[0-9@]|(?i:[(\\[]at[)\\]])"), found).otherwise(F.struct(nothing.alias("strict"), nothing.alias("all")))
 
 

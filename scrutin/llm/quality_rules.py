@@ -9,6 +9,8 @@ documents' own scores is the threshold for every document.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ def _repeated_words(words: Column) -> Column:
     def repeated(hashes: Column) -> Column:
         def starts(order: Column) -> Column:
             kept = F.filter(order, lambda x, i: (F.get(order, i - 1)["h"] == x["h"]) | (F.get(order, i + 1)["h"] == x["h"]))
-            return bind(F.array_sort(F.transform(kept, lambda x: x["i"])), covered)
+            return bind(F.sort_array(F.transform(kept, lambda x: x["i"])), covered)
 
-        pairs = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bind(pairs, starts))
 
     def windows(w: Column) -> Column:
@@ -46,49 +48,45 @@ def _repeated_words(words: Column) -> Column:
     return bind(windows(words), repeated)
 
 
-def text_rules(text: Column) -> Column:
-    """Struct of counts: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (null text: none)."""
+def text_rules(text: Column, weights: list[float]) -> Column:
+    """Struct of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the fit to trusted documents."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     return bind(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _repeated_words(w).cast("long").alias("n_repeat_words")))
+        _repeated_words(w).cast("long").alias("n_repeat_words"), fit_score(w, weights).alias("fit")))
 
 
-def hashed_grams(text: Column) -> Column:
+def hashed_grams(words: Column) -> Column:
     """Bucket numbers of a text's words and of its pairs of neighbouring words."""
     def both(h: Column) -> Column:
         pairs = F.zip_with(h, F.concat(F.slice(h, 2, F.size(h)), F.array(F.lit(0))), lambda a, b: F.pmod(a.cast("long") * 31 + b, F.lit(BUCKETS)).cast("int"))
-        return F.concat(F.transform(h, lambda a: F.pmod(a, F.lit(BUCKETS))), pairs)
+        return F.concat(h, pairs)
 
-    hashes = F.transform(words_of(text), lambda w: F.hash(w))
-    return F.when(text == "", F.array().cast("array<int>")).otherwise(bind(hashes, both))
+    return bind(F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))), both)
 
 
 def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
-    return (texts.select(F.explode(hashed_grams(F.col("text"))).alias("bucket"))
+    return (texts.select(F.explode(hashed_grams(words_of(F.col("text")))).alias("bucket"))
             .groupBy("bucket").agg(F.count(F.lit(1)).alias(name)))
 
 
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of each bucket's probability in ``trusted`` and in all of ``docs`` (one number per bucket)."""
-    counts = (_bucket_counts(docs, "raw").join(_bucket_counts(trusted, "good"), "bucket", "left")
-              .select("bucket", "raw", F.coalesce("good", F.lit(0)).alias("good")))
-    total = counts.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("g"), F.coalesce(F.sum("raw"), F.lit(0)).alias("r"))
-    room = SMOOTHING * BUCKETS
-    ratio = F.log((F.col("good") + SMOOTHING) / (F.col("g") + room)) - F.log((F.col("raw") + SMOOTHING) / (F.col("r") + room))
-    rows = cut_lineage(counts).join(F.broadcast(total)).select("bucket", ratio.alias("w")).collect()
+    counts = _bucket_counts(docs, "raw").join(_bucket_counts(trusted, "good"), "bucket", "left")
+    rows = counts.collect()  # one per bucket at most
+    good, raw = (sum(r[c] or 0 for r in rows) + SMOOTHING * BUCKETS for c in ("good", "raw"))
     weights = [0.0] * BUCKETS
     for r in rows:
-        weights[r["bucket"]] = r["w"]
+        weights[r["bucket"]] = math.log(((r["good"] or 0) + SMOOTHING) / good) - math.log((r["raw"] + SMOOTHING) / raw)
     return weights
 
 
-def fit_score(text: Column, weights: list[float]) -> Column:
+def fit_score(words: Column, weights: list[float]) -> Column:
     """Mean log-likelihood ratio of a text's grams; 0 for a text without words."""
     table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")  # folded to a constant
-    return bind(table, lambda t: bind(hashed_grams(text), lambda g: F.when(F.size(g) == 0, 0.0).otherwise(
+    return bind(table, lambda t: bind(hashed_grams(words), lambda g: F.when(F.size(g) == 0, 0.0).otherwise(
         F.aggregate(g, F.lit(0.0), lambda s, b: s + F.get(t, b)) / F.size(g))))
 
 
@@ -102,11 +100,11 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     whole = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     trusted = cut_lineage(training_rows(whole, labels.where("quality = 1"), "quality", 1, -1, TRUSTED_ROWS).select("text"))
     weights = gram_weights(whole, trusted) if trusted.head(1) else [0.0] * BUCKETS
-    fits = trusted.select(fit_score(F.col("text"), weights).alias("fit"))
+    fits = trusted.select(fit_score(words_of(F.col("text")), weights).alias("fit"))
     threshold = fits.agg(F.percentile("fit", F.lit(TRUSTED_LOST))).first()[0] or 0.0
-    counted = whole.select("doc_id", text_rules(F.col("text")).alias("rules"), fit_score(F.col("text"), weights).alias("fit"))
+    counted = whole.select("doc_id", F.explode(F.array(text_rules(F.col("text"), weights))).alias("rules"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.select("doc_id", "rules.*", "fit").withColumn("base_failed", failed)
+    return (counted.select("doc_id", "rules.*").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("fit") >= threshold)))
 
 
