@@ -62,7 +62,7 @@ def hashed_grams(words: Column) -> Column:
     """Bucket numbers of a text's words and of its pairs of neighbouring words."""
     def both(h: Column) -> Column:
         pairs = F.zip_with(h, F.concat(F.slice(h, 2, F.size(h)), F.array(F.lit(0))), lambda a, b: F.pmod(a.cast("long") * 31 + b, F.lit(BUCKETS)).cast("int"))
-        return F.concat(h, pairs)
+        return F.when(F.size(h) == 0, h).otherwise(F.concat(h, pairs))
 
     return bind(F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))), both)
 

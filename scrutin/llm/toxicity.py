@@ -35,9 +35,9 @@ MEMO_WORDS = 300_000
 CONTEXT_WORDS = 6
 # Words that report speech or name a word as a word, in the languages of the corpus.
 REPORTING = frozenset("said says called quoted wrote writes word term quote dit mot cita dijo palabra sagte schrieb wort zitat".split())
-# What a document without any evidence scores, then what one hit of each kind adds before
-# training: abuse and quotation, each exact and misspelled.
-PRIOR = np.array([-4.0, 6.0, 1.5, 4.5, 1.0])
+# Weights before training: a document without any evidence, then what one hit adds as abuse and
+# as quotation, and how that changes when the term is misspelled.
+PRIOR = np.array([-4.0, 6.0, 1.5, -0.5, -0.5])
 
 _WORD = re.compile(r"\w+")
 _QUOTED = re.compile(r"\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
@@ -149,7 +149,7 @@ class Lexicon:
         return [seen[w] for w in words]
 
     def evidence(self, text: str) -> np.ndarray:
-        """1, then the damped counts of exact and misspelled terms: as abuse, as quotation."""
+        """1, then damped counts: terms as abuse, as quotation, and the misspelled ones of each."""
         lower = text.lower()
         words = _WORD.findall(lower)
         kinds = self.kinds(words)
@@ -164,7 +164,8 @@ class Lexicon:
                 while q < len(quoted) and quoted[q][1] <= m.start():
                     q += 1
                 cited = q < len(quoted) and quoted[q][0] < m.start() or not REPORTING.isdisjoint(words[max(0, i - CONTEXT_WORDS):i])
-                found[1 + cited + 2 * kind] += 1
+                found[1 + cited] += 1
+                found[3 + cited] += kind
         found[1:] = np.log2(1 + found[1:])
         return found
 
