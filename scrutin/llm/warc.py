@@ -26,6 +26,7 @@ from scrutin.session import checkpoint_dir, cut_lineage
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 8 << 20
 CHUNK = 1 << 18
+MOST_TASKS = 20_000  # of one read; a task takes several ranges beyond that
 ARCHIVE_BYTES = 256 << 20
 DATE = "2020-01-01T00:00:00Z"  # pages carry no crawl time
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -173,7 +174,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                             found, held = [], 0
                     yield _frame(found)
 
-    return splits.repartition("path", "start").mapInPandas(read, RECORD)
+    # a split is a tiny row but much work, so the number of tasks is set here, not by row sizes
+    tasks = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return splits.repartition(min(int(tasks), MOST_TASKS)).mapInPandas(read, RECORD)
 
 
 def _frame(found: list[dict]) -> pd.DataFrame:
