@@ -8,6 +8,8 @@ by their measured size.
 
 from __future__ import annotations
 
+import colorsys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,29 +17,34 @@ from scrutin.plans import gold
 from scrutin.sources.boundaries import read_boundaries, write_feature_table
 
 NO_WINNER_COLOUR = "#cccccc"
-# Fallback palette for labels without an assigned colour, picked by a stable hash of the label.
-PALETTE = ("#004FA3", "#FF8000", "#0070C0", "#CC0000", "#1A1A6E", "#FF69B4",
-           "#8B0000", "#B22222", "#DC143C", "#808080", "#228B22")
 
 
-def colour_of(label: Column, assigned: dict | None = None) -> Column:
-    """Colour of a winner label: the assigned one, else a palette colour; grey without winner."""
-    palette = F.array(*[F.lit(c) for c in PALETTE])
-    by_hash = F.element_at(palette, (F.pmod(F.xxhash64(label), F.lit(len(PALETTE))) + 1).cast("int"))
-    colour = by_hash
-    if assigned:
-        m = F.create_map(*[F.lit(x) for kv in sorted(assigned.items()) for x in kv])
-        colour = F.coalesce(F.try_element_at(m, label), by_hash)
-    return F.when(label.isNull(), F.lit(NO_WINNER_COLOUR)).otherwise(colour)
+def distinct_colours(labels: list[str]) -> dict[str, str]:
+    """A colour for each label, evenly spaced around the colour wheel, so no two are alike."""
+    spaced = (colorsys.hls_to_rgb(i / len(labels), 0.42, 0.75) for i in range(len(labels)))
+    return {label: "#" + "".join(f"{round(255 * c):02x}" for c in rgb) for label, rgb in zip(sorted(labels), spaced)}
+
+
+def colour_of(label: Column, colours: dict[str, str]) -> Column:
+    """The label's colour; grey without a winner."""
+    known = F.create_map(*[F.lit(x) for kv in sorted(colours.items()) for x in kv]) if colours else None
+    found = F.lit(NO_WINNER_COLOUR) if known is None else F.try_element_at(known, label)
+    return F.when(label.isNull(), F.lit(NO_WINNER_COLOUR)).otherwise(found)
+
 
+def map_layer(spark: SparkSession, root: str, colours: dict | None = None, year: int = gold.ELECTION_YEAR,
+              min_population: int = gold.MIN_POPULATION) -> DataFrame:
+    """One row per boundary, left-joined to the commune dimension, winner and statistics.
 
-def map_layer(spark: SparkSession, root: str, colours: dict | None = None) -> DataFrame:
-    """One row per boundary, left-joined to the commune dimension, winner and statistics."""
+    ``colours`` fixes the colour of some labels; the others get distinct ones.
+    """
     shapes = read_boundaries(spark, root).select("code_geo", "geometry")
-    geo = gold.geo_dimension(spark, root).select("code_geo", "ville", "departement")
-    win = gold.commune_winner(spark, root)
-    stat = gold.stat_table(spark, root).select(
+    geo = gold.geo_dimension(spark, root, year, min_population).select("code_geo", "ville", "departement")
+    win = gold.commune_winner(spark, root, year, min_population)
+    stat = gold.stat_table(spark, root, year, min_population).select(
         "code_geo", "pop_commune", "tauxChomage", "taux_pauvrette", "med_niveau_vie")
+    labels = [r[0] for r in win.select("candidat").distinct().collect() if r[0] is not None]  # one per candidate
+    colours = distinct_colours(labels) | (colours or {})
     out = shapes.join(geo, "code_geo", "left").join(win, "code_geo", "left").join(stat, "code_geo", "left")
     return out.select(
         "code_geo", "geometry", "ville", "departement", "candidat", "score_max",
@@ -51,7 +58,8 @@ def winner_map_layer(spark: SparkSession, root: str) -> DataFrame:
     return map_layer(spark, root)
 
 
-def write_map_layer(spark: SparkSession, root: str, path: str, colours: dict | None = None) -> str:
+def write_map_layer(spark: SparkSession, root: str, path: str, colours: dict | None = None,
+                    year: int = gold.ELECTION_YEAR, min_population: int = gold.MIN_POPULATION) -> str:
     """Build the map layer and write it as a JSON feature table under ``path``."""
-    write_feature_table(map_layer(spark, root, colours), path)
+    write_feature_table(map_layer(spark, root, colours, year, min_population), path)
     return path

@@ -221,14 +221,14 @@ def block_cross_validation(spark: SparkSession, root: str, k: int = 5, paralleli
     def run(f):
         train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
         if test.isEmpty() or train.isEmpty():
-            return None
+            return (f, test.count(), None, None)
         model = make_pipeline(tt.columns, "gb").fit(train)
         m = regression_metrics(model.transform(test)).first()
         return (f, int(m["n"]), m["R2"], m["MAE"])
 
     # The k fits are independent Spark jobs; they run concurrently.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = [r for r in pool.map(run, range(k)) if r is not None]
+        rows = list(pool.map(run, range(k)))
     return spark.createDataFrame(rows, "fold int, n bigint, R2 double, MAE double")
 
 
@@ -305,15 +305,18 @@ def holdout_year_evaluation(spark: SparkSession, root: str, holdout_year: int =
 
 def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
                          parallelism: int = 4) -> DataFrame:
-    """One boosting model per current candidate, and the plain means of their metrics."""
+    """One boosting model per current candidate, and the plain means of their metrics.
+
+    A candidate whose communes leave no rows to fit or to test on keeps a row with null metrics.
+    """
     from scrutin.plans.gold import candidate_dimension
 
     labels = [r["label"] for r in candidate_dimension(spark, root, year).select("label").orderBy("label").collect()]
 
     def run(label):
         tt = feat.build_training_table(spark, root, label, year, report=False)
-        if tt.df.isEmpty():
-            return None
+        if any(part.isEmpty() for part in split_training(tt)):
+            return (year, label, *[None] * 6)
         fit = fit_and_score(tt, "gb", "boosting")
         save_fit(spark, fit, label, "boosting", year)
         m = fit.metrics.first()
@@ -321,7 +324,7 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
 
     # Independent fits (one per label, a bounded list) run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = [r for r in pool.map(run, labels) if r is not None]
+        rows = list(pool.map(run, labels))
     schema = T.StructType([T.StructField("election_year", T.IntegerType()), T.StructField("candidat", T.StringType())]
                           + [T.StructField(c, T.DoubleType()) for c in
                              ("MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt")])

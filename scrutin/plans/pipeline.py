@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.plans import features, gold, maps, models, silver
+from scrutin.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +99,7 @@ def run(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YE
         fit = models.fit_and_score(tt, preset, preset)
         written["model"] = models.save_fit(spark, fit, target, preset, year)
         log.info("model of %s: %s", target, fit.metrics.first().asDict())
-    written["map_layer"] = maps.write_map_layer(spark, root, os.path.join(out, "map_layer"))
+    written["map_layer"] = maps.write_map_layer(spark, root, os.path.join(out, "map_layer"), None, year, min_population)
     return written
 
 
@@ -114,16 +116,10 @@ def load_layer(spark: SparkSession, folder: str, names=None) -> dict:
     The tables in ``REQUIRED_SILVER`` must be present for a Silver layer; a missing
     optional table is None, so the jobs built on it take their documented fallback.
     """
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
     names = list(names or SILVER_NAMES)
     out = {}
     for name in names:
-        try:
-            out[name] = spark.read.parquet(os.path.join(folder, name))
-        except (AnalysisException, Py4JJavaError):
-            out[name] = None
+        out[name] = read_if_present(partial(spark.read.parquet, os.path.join(folder, name)))
     missing = [n for n in REQUIRED_SILVER if n in names and out.get(n) is None]
     if missing:
         raise FileNotFoundError(f"required tables missing from {folder}: {missing}")

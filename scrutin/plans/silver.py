@@ -93,9 +93,10 @@ def silver_elections_long(spark: SparkSession, root: str, election: str = LONG_L
     votes = rows.groupBy("code_geo", "candidat").agg(F.sum("voix").cast("long").alias("voix"))
     station = rows.select("code_geo", "result_id", "published_at", "inscrits", "votants",
                           "exprimes", "libelle_commune").dropDuplicates(["result_id"])
-    firsts = first_valid_by(station, ["code_geo"], ["published_at", "result_id"],
-                            ["inscrits", "votants", "exprimes", "libelle_commune"])
-    return votes.join(firsts, "code_geo", "left").select(
+    order = ["published_at", "result_id"]
+    turnout = first_by(station, ["code_geo"], order, ["inscrits", "votants", "exprimes"])
+    labels = first_valid_by(station, ["code_geo"], order, ["libelle_commune"])
+    return votes.join(turnout, "code_geo", "left").join(labels, "code_geo", "left").select(
         "code_geo", "candidat", "voix", "inscrits", "votants", "exprimes", "libelle_commune"
     )
 
@@ -281,7 +282,6 @@ def silver_education(spark: SparkSession, root: str, preferred: int = PREFERRED_
                               F.max("time_period")).alias("_year"))
     c = c.join(F.broadcast(chosen), F.col("time_period") == F.col("_year"))
     c = c.select(zero_pad("geo", 5).alias("code_geo"), "educ", to_number("obs_value").alias("v"))
-    c = c.where(F.col("v").isNotNull())
     g = c.groupBy("code_geo").agg(
         F.count_if(F.col("educ") == "_T").alias("_n_total"),
         F.sum(F.when(F.col("educ") == "_T", F.col("v"))).alias("_total"),
@@ -364,9 +364,9 @@ votes AS (SELECT code_geo, candidat, CAST(sum(voix) AS BIGINT) AS voix FROM rows
 st AS (SELECT DISTINCT code_geo, result_id, published_at, inscrits, votants, exprimes, libelle_commune FROM rows),
 f AS (
   SELECT code_geo,
-         first(inscrits ORDER BY published_at, result_id) FILTER (WHERE inscrits IS NOT NULL) AS inscrits,
-         first(votants ORDER BY published_at, result_id) FILTER (WHERE votants IS NOT NULL) AS votants,
-         first(exprimes ORDER BY published_at, result_id) FILTER (WHERE exprimes IS NOT NULL) AS exprimes,
+         first(inscrits ORDER BY published_at, result_id) AS inscrits,
+         first(votants ORDER BY published_at, result_id) AS votants,
+         first(exprimes ORDER BY published_at, result_id) AS exprimes,
          first(libelle_commune ORDER BY published_at, result_id)
            FILTER (WHERE libelle_commune IS NOT NULL) AS libelle_commune
   FROM st GROUP BY code_geo
@@ -462,7 +462,7 @@ SILVER_EDUCATION_SQL = f"""WITH c AS (
   SELECT code_geo, count(*) FILTER (WHERE educ = '_T') AS n_t, sum(v) FILTER (WHERE educ = '_T') AS total,
          coalesce(sum(v) FILTER (WHERE contains(educ, '001T003')), 0) AS sans,
          coalesce(sum(v) FILTER (WHERE educ IN ('500T702_RP', '600_RP', '700_RP')), 0) AS bac
-  FROM v WHERE v IS NOT NULL GROUP BY code_geo
+  FROM v GROUP BY code_geo
 )
 SELECT code_geo, {R.round_even(R.ratio('sans', 'total'), 4)} AS part_sans_diplome,
        {R.round_even(R.ratio('bac', 'total'), 4)} AS part_bac_plus

@@ -7,6 +7,8 @@ splits by file and block; writers write one part per partition.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,6 +100,21 @@ def _header_lines(df: DataFrame) -> list[str]:
     return ["\t".join(names), "\t".join(kinds), "\t".join(roles)]
 
 
+def _escaped(cell: Column) -> Column:
+    """A cell without tabs and line breaks: they are written as \\t, \\n and \\r, a backslash as two."""
+    for plain, written in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        cell = F.replace(cell, F.lit(plain), F.lit(written))
+    return cell
+
+
+def _restored(cell: Column) -> Column:
+    """The cell that ``_escaped`` wrote; doubled backslashes are set aside while the others are read."""
+    cell = F.replace(cell, F.lit("\\\\"), F.lit("\x00"))
+    for written, plain in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r"), ("\\0", ""), ("\x00", "\\")):
+        cell = F.replace(cell, F.lit(written), F.lit(plain))
+    return cell
+
+
 def write_annotated(df: DataFrame, path: str) -> None:
     """Write tab-separated parts, each opening with the three header lines.
 
@@ -105,8 +122,10 @@ def write_annotated(df: DataFrame, path: str) -> None:
     each partition writes it before its rows, so every part file reads on its own.
     """
     header = "\n".join(_header_lines(df))
-    cells = [F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in df.schema.fields]
-    lines = df.select(F.concat_ws("\t", *cells).alias("value"))
+    cells = [_escaped(F.coalesce(F.col(f.name).cast("string"), F.lit(""))) for f in df.schema.fields]
+    line = F.concat_ws("\t", *cells)
+    # a row that reads like a header line is marked, so that reading can tell them apart
+    lines = df.select(F.when(line.isin(*header.split("\n")), F.concat(F.lit("\\0"), line)).otherwise(line).alias("value"))
 
     def with_header(batches):
         import pandas as pd
@@ -126,7 +145,7 @@ def scan_annotated(spark: SparkSession, path: str) -> DataFrame:
     body = text.where(~F.col("value").isin(*[r["value"] for r in head[:3]]))
     cols = []
     for i, (n, k, role) in enumerate(zip(names, kinds, roles)):
-        cell = F.nullif(fields.getItem(i), F.lit(""))
+        cell = F.nullif(_restored(fields.getItem(i)), F.lit(""))
         value = to_number(cell) if k == "continuous" else cell
         cols.append(value.alias(n, metadata={"kind": k, "role": role}))
     return body.select(*cols)
@@ -136,16 +155,10 @@ def scan_annotated(spark: SparkSession, path: str) -> DataFrame:
 # Headers as the offices type them: accents, apostrophes, padding and quotes.
 # ---------------------------------------------------------------------------------------
 
-# Characters folded in column names: these accented vowels and the apostrophe.
-HEADER_FOLDS = {"é": "e", "è": "e", "ô": "o", "â": "a", "'": ""}
-
-
 def conform_name(name: str) -> str:
-    """A header cleaned the way the source files need: folds above, spaces and quotes stripped."""
-    out = name.strip().strip('"').strip()
-    for a, b in HEADER_FOLDS.items():
-        out = out.replace(a, b)
-    return out
+    """A header without accents, outer spaces and quotes; an apostrophe becomes an underscore."""
+    plain = unicodedata.normalize("NFD", name.strip().strip('"').strip())
+    return "".join(c for c in plain if not unicodedata.combining(c)).replace("'", "_")
 
 
 def conform_headers(df: DataFrame, renames: dict | None = None) -> DataFrame:

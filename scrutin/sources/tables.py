@@ -8,7 +8,9 @@ columns and receive pushed-down filters.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,6 +108,16 @@ def read_with_order(spark: SparkSession, root: str, name: str, columns=None) ->
     return df
 
 
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when its path does not exist; any other fault is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrived in too few splits over the cluster's cores.
 

@@ -12,7 +12,7 @@ from scrutin.sources import files
 
 def test_conform_and_resolve(spark):
     df = spark.createDataFrame([(1, 2, 3)], ['" Libellé de la commune "', "Code d'arrondissement", "OBS_STATUS"])
-    c = files.conform_headers(df, {"Code darrondissement": "code"})
+    c = files.conform_headers(df, {"Code d_arrondissement": "code"})
     assert c.columns == ["Libelle de la commune", "code", "OBS_STATUS"]
     assert files.resolve_column(c, ["OBS_VALUE", "value"], contains="obs") == "OBS_STATUS"
     assert files.resolve_column(c, ["code"], contains="obs") == "code"
