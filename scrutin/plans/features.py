@@ -124,27 +124,32 @@ def build_training_table(spark: SparkSession, root: str, target: str = DEFAULT_T
                          past_elections=silver.PAST_ELECTIONS, report: bool = True) -> TrainingTable:
     """Leak-free, fully numeric features per commune; rows with any gap are dropped.
 
-    Current-election shares are never features. Past shares are missing as 0. circo and REG
+    Only elections before ``year`` give features: shares of the target election, or of later
+    ones, never do, nor blocs made from them. Past shares are missing as 0. circo and REG
     are cast to numbers, so a non-numeric code drops the row. The list of past-share columns
     is bounded metadata (at most fifteen labels per past election) read on the driver.
     """
-    past = gold.past_vote_shares(spark, root, past_elections)
-    names = [(r["election"], r["candidat"]) for r in
-             past.select("election", "candidat").distinct().orderBy("election", "candidat").collect()]
-    features = INDICATORS + ["circo", "REG", "pop_dep"] + BLOC_COLUMNS + [past_feature_name(e, c) for e, c in names]
+    past_elections = [e for e in past_elections if int(e[:4]) < year]
+    past = gold.past_vote_shares(spark, root, past_elections) if past_elections else None
+    names = [] if past is None else [
+        (r["election"], r["candidat"]) for r in
+        past.select("election", "candidat").distinct().orderBy("election", "candidat").collect()]
+    bloc_columns = BLOC_COLUMNS if int(BLOC_ELECTION[:4]) < year else []
+    features = INDICATORS + ["circo", "REG", "pop_dep"] + bloc_columns + [past_feature_name(e, c) for e, c in names]
     cols = feature_columns(len(features))
 
     def build():
-        base = commune_features(spark, root, target, year, min_population)
-        blocs = bloc_features(spark, root)
-        past_wide = past.groupBy("code_geo").agg(*[
-            F.max(F.when((F.col("election") == e) & (F.col("candidat") == c), F.col("part_voix")))
-            .alias(f"_p{i}") for i, (e, c) in enumerate(names)])
-        df = base.join(blocs, "code_geo", "left").join(past_wide, "code_geo", "left")
+        df = commune_features(spark, root, target, year, min_population)
+        if bloc_columns:
+            df = df.join(bloc_features(spark, root), "code_geo", "left")
+        if names:
+            df = df.join(past.groupBy("code_geo").agg(*[
+                F.max(F.when((F.col("election") == e) & (F.col("candidat") == c), F.col("part_voix")))
+                .alias(f"_p{i}") for i, (e, c) in enumerate(names)]), "code_geo", "left")
         exprs = [F.col(c).cast("double") for c in INDICATORS]
         exprs += [F.trim("circo").try_cast("double"), F.trim("REG").try_cast("double"),
                   F.col("pop_dep").cast("double")]
-        exprs += [F.col(c).cast("double") for c in BLOC_COLUMNS]
+        exprs += [F.col(c).cast("double") for c in bloc_columns]
         exprs += [F.coalesce(F.col(f"_p{i}"), F.lit(0.0)) for i in range(len(names))]
         return df.select("code_geo", F.col("target").cast("double").alias("target"),
                          *[e.alias(c) for e, c in zip(exprs, cols)])

@@ -7,6 +7,7 @@ import pytest
 
 from scrutin.plans import features as feat
 from scrutin.plans import mining, models
+from tests.conftest import sf_dir
 
 
 def test_metrics_worked_case(spark):
@@ -67,3 +68,10 @@ def test_contiguous_folds_sizes(spark):
     f = models.contiguous_folds(tt.df.select("code_geo")).toPandas().sort_values("code_geo")
     assert f.groupby("fold").size().tolist() == [180, 180, 180, 179, 179]
     assert f["fold"].is_monotonic_increasing
+
+
+def test_no_feature_comes_from_the_target_election(spark):
+    tables = {year: feat.build_training_table(spark, sf_dir("0.01"), year=year, report=False) for year in (2012, 2017)}
+    assert not [f for f in tables[2012].features if "2012" in f or f in feat.BLOC_COLUMNS]
+    assert [f for f in tables[2017].features if "2012" in f] and set(feat.BLOC_COLUMNS) <= set(tables[2017].features)
+    assert tables[2017].df.count() > 0
