@@ -76,7 +76,7 @@ def keys_below(text_hash: Column, row_hash: Column, keys: list[int]) -> Column:
     return below(text_hash, row_hash)
 
 
-def split_keys(rows: DataFrame, shards: int, tolerance: float = 0.02) -> list[int]:
+def split_keys(rows: DataFrame, shards: int, tolerance: float = 0.01) -> list[int]:
     """The ``shards`` - 1 boundary keys of stored ``rows`` (text_hash, row_hash, size).
 
     Each lies within ``tolerance`` of a shard's fair share from its target, or as near as the
@@ -107,7 +107,7 @@ def split_keys(rows: DataFrame, shards: int, tolerance: float = 0.02) -> list[in
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
-                   tolerance: float = 0.02) -> DataFrame:
+                   tolerance: float = 0.01) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot for every row of ``docs``.
 
     size is the text's UTF-8 bytes plus 8; a null text has none and its row 8. Slots number a
