@@ -1,4 +1,4 @@
-"""Numeric column functions: half-to-even rounding, safe ratios and row-wise sums."""
+"""Numeric column functions: half-to-even rounding, safe ratios and means."""
 
 from __future__ import annotations
 
@@ -25,24 +25,6 @@ def safe_ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def safe_rate(num, den, scale: float = 1.0, digits: int | None = None) -> Column:
-    """scale * num / den, optionally rounded half to even; null for a zero denominator."""
-    r = safe_ratio(num, den) * F.lit(float(scale))
-    return round_even(r, digits) if digits is not None else r
-
-
-def finite_or_null(c) -> Column:
-    """NaN and +/- infinity become null."""
-    x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
-def row_sum(cols) -> Column:
-    """Sum across columns skipping nulls; all null gives 0."""
-    arr = F.array_compact(F.array(*[_col(c).cast("double") for c in cols]))
-    return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
-
-
 def row_mean(cols) -> Column:
     """Mean of the non-null columns; all null gives null."""
     arr = F.array_compact(F.array(*[_col(c).cast("double") for c in cols]))

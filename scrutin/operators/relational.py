@@ -7,8 +7,6 @@ before the shuffle instead of landing whole on one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,25 +15,16 @@ def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def latest_by(df: DataFrame, keys, order, columns=None, count_distinct: str | None = None) -> DataFrame:
+def latest_by(df: DataFrame, keys, order, columns=None) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` columns are greatest.
 
     ``order`` is a list of columns compared left to right (for example published time, then
     id). Implemented as ``max_by(struct(row), struct(order))`` in a grouped aggregate, which
-    combines partially before the shuffle. ``count_distinct`` adds ``versions``, the number of
-    distinct values of that column per key (a small set per key).
+    combines partially before the shuffle.
     """
     columns = columns or [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in columns])
-    ordering = F.struct(*_cols(order))
-    aggs = [F.max_by(row, ordering).alias("_latest")]
-    if count_distinct:
-        aggs.append(F.size(F.collect_set(count_distinct)).alias("versions"))
-    out = df.groupBy(*keys).agg(*aggs)
-    sel = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in columns]
-    if count_distinct:
-        sel.append(F.col("versions"))
-    return out.select(*sel)
+    out = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.struct(*_cols(order))).alias("_latest"))
+    return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
 def first_by(df: DataFrame, keys, order, columns) -> DataFrame:
@@ -52,16 +41,6 @@ def first_valid_by(df: DataFrame, keys, order, columns) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 
 
-def enrich(left: DataFrame, sources, key) -> DataFrame:
-    """Chain of left joins on ``key`` that skips absent (None) sources."""
-    return reduce(lambda acc, r: acc if r is None else acc.join(r, key, "left"), sources, left)
-
-
-def restrict_to(df: DataFrame, keys_df: DataFrame, key) -> DataFrame:
-    """Rows whose key is in ``keys_df`` (left semi join; never duplicates rows)."""
-    return df.join(keys_df.select(key), key, "left_semi")
-
-
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Copy the columns of a one-row aggregate onto every row, as scalar subqueries.
 

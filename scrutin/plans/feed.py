@@ -11,13 +11,13 @@ bureau) only the version with the latest ``published_at`` (then the largest
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.functions import reference_sql as R
 from scrutin.functions.codes import (
-    department_of_key,
-    integer_text,
     is_valid_commune,
     normalize_codgeo,
     normalize_department,
@@ -25,7 +25,9 @@ from scrutin.functions.codes import (
     split_label,
 )
 from scrutin.operators.relational import latest_by
+from scrutin.session import files_state
 from scrutin.sources.tables import read_table, spread
+from scrutin.sources.versions import add_version, latest_version, output_folder
 
 STATION_KEY = ["election", "code_geo", "bureau"]
 FEED_COLUMNS = [
@@ -78,12 +80,10 @@ def labelled_slots(candidats="candidats"):
     return F.aggregate(named, start, keep_first, lambda acc: acc["out"])
 
 
-def counted_rows(feed: DataFrame, elections=None, slots: bool = False, carry=None,
-                 versions: bool = False) -> DataFrame:
+def counted_rows(feed: DataFrame, elections=None, slots: bool = False, carry=None) -> DataFrame:
     """Counted rows of the feed (corrections merged, repeats once), with keys.
 
-    One row per (election, code_geo, bureau), carrying the winning version's columns
-    and, with ``versions``, the number of distinct ``result_id`` seen for the station. With
+    One row per (election, code_geo, bureau), carrying the winning version's columns. With
     ``slots`` the ballot is carried as its labelled slots (see :func:`labelled_slots`)
     instead of ``candidats``: labelling before the aggregate means the aggregate's output
     holds the labels, so later filters and projections read them instead of relabelling.
@@ -96,8 +96,7 @@ def counted_rows(feed: DataFrame, elections=None, slots: bool = False, carry=Non
     if slots:
         keyed = keyed.withColumn("slots", labelled_slots()).drop("candidats")
     cols = [c for c in keyed.columns if c not in STATION_KEY and (carry is None or c in carry)]
-    return latest_by(keyed, STATION_KEY, [F.col("published_at"), F.col("result_id")], cols,
-                     count_distinct="result_id" if versions else None)
+    return latest_by(keyed, STATION_KEY, [F.col("published_at"), F.col("result_id")], cols)
 
 
 def slots_long(counted: DataFrame, keep=("result_id", "election", "code_geo", "bureau")) -> DataFrame:
@@ -112,15 +111,48 @@ def slots_long(counted: DataFrame, keep=("result_id", "election", "code_geo", "b
 # Registered jobs over the feed
 # ---------------------------------------------------------------------------------------
 
+_LATEST_COLUMNS = ["result_id", "published_at", "inscrits", "votants", "exprimes"]
+
+
+def station_results(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows with a commune key, as the keyed results table holds them: key, counts and ids seen."""
+    feed = with_keys(read_feed(spark, root, ["election", "code_departement", "code_commune", "bureau",
+                                             *_LATEST_COLUMNS]))
+    return feed.where(F.col("code_geo") != "").select(
+        *STATION_KEY, *_LATEST_COLUMNS, F.array_compact(F.array("result_id")).alias("ids"))
+
+
+def merge_results(rows: DataFrame) -> DataFrame:
+    """One row per station: the latest published version and every id seen (a few per station)."""
+    merged = rows.groupBy(*STATION_KEY).agg(
+        F.max_by(F.struct(*_LATEST_COLUMNS), F.struct("published_at", "result_id")).alias("_latest"),
+        F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
+    return merged.select(*STATION_KEY, "_latest.*", "ids")
+
+
+def upsert_latest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Merge the feed in ``root`` into the keyed results table at ``table``; returns the table.
+
+    The merge keeps the latest published version whatever order the feeds come in, so running
+    it again, or on the feed split into several runs, gives the same rows.
+    """
+    rows = station_results(spark, root)
+    known = latest_version(spark, table)
+    if known is not None:
+        rows = rows.unionByName(spark.read.parquet(known))
+    merged = spark.read.parquet(add_version(merge_results(rows), table))
+    return merged.select(*STATION_KEY, *_LATEST_COLUMNS, F.size("ids").cast("int").alias("versions"))
+
+
 def results_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest published version of each polling-station result (corrections merged)."""
-    cols = ["result_id", "election", "code_departement", "code_commune", "bureau",
-            "inscrits", "votants", "exprimes", "published_at"]
-    c = counted_rows(read_feed(spark, root, cols), versions=True)
-    return c.where(F.col("code_geo") != "").select(
-        "election", "code_geo", "bureau", "result_id", "published_at",
-        "inscrits", "votants", "exprimes", F.col("versions").cast("int"),
-    )
+    """Latest published version of each polling-station result (corrections merged).
+
+    The keyed table belongs to the files in ``root`` as they are now: another run merges into
+    it again, and changed files start a new one.
+    """
+    n_files, modified, length = files_state(spark, root)
+    state = f"{n_files}-{int(modified.timestamp() * 1000)}-{length}"
+    return upsert_latest(spark, root, os.path.join(output_folder(spark, root), "results_latest", state))
 
 
 def results_slots_long(spark: SparkSession, root: str) -> DataFrame:
@@ -156,43 +188,36 @@ def candidate_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per election: input rows, repeats, superseded corrections, late rows, gaps."""
-    f = with_keys(read_feed(spark, root))
-    null_names = F.aggregate(f["candidats"], F.lit(0).cast("long"),
-                             lambda a, s: a + F.when(s["nom"].isNull(), 1).otherwise(0))
-    null_voix = F.aggregate(f["candidats"], F.lit(0).cast("long"),
-                            lambda a, s: a + F.when(s["voix"].isNull(), 1).otherwise(0))
-    any_null_count = (F.col("inscrits").isNull() | F.col("votants").isNull()
-                      | F.col("exprimes").isNull())
-    base = f.groupBy("election").agg(
+    """Per election: input rows, repeats, superseded corrections, late rows, gaps.
+
+    Repeated rows share their ``result_id``, so a station's repeats are its rows beyond its
+    distinct ids. Everything is counted per station first, and only those counts are grouped
+    by election.
+    """
+    feed = read_feed(spark, root)
+    # One row per election: the broadcast is bounded by the number of elections held.
+    first = F.broadcast(feed.groupBy(F.col("election").alias("_election")).agg(
+        F.min("published_at").alias("_first_pub")))
+    rows = with_keys(feed).join(first, F.col("election").eqNullSafe(F.col("_election")), "left")
+
+    def slots_without(field: str):
+        return F.coalesce(F.size(F.filter("candidats", lambda s: s[field].isNull())), F.lit(0))
+
+    any_null_count = F.col("inscrits").isNull() | F.col("votants").isNull() | F.col("exprimes").isNull()
+    late = F.col("published_at") >= F.col("_first_pub") + F.expr("INTERVAL 24 HOURS")
+    stations = rows.groupBy(*STATION_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min("published_at").alias("_first_pub"),
-        F.sum(null_names).alias("null_names"),
-        F.sum(null_voix).alias("null_voix"),
+        F.size(F.collect_set(F.struct("result_id"))).alias("_ids"),
+        F.count_if(late).alias("late_rows"),
+        F.sum(slots_without("nom")).alias("null_names"),
+        F.sum(slots_without("voix")).alias("null_voix"),
         F.count_if(any_null_count).alias("null_counts"),
     )
-    # Identical rows share their result_id (copies), so repeats are rows beyond the
-    # first per result_id; the distinct ids also feed the superseded count.
-    per_id = f.groupBy("election", "code_geo", "bureau", "result_id").agg(
-        F.count(F.lit(1)).alias("_copies"), F.max("published_at").alias("published_at")
-    )
-    per_station = per_id.groupBy("election", "code_geo", "bureau").agg(
-        F.sum(F.col("_copies") - 1).alias("_repeats"), F.count(F.lit(1)).alias("_ids")
-    )
-    station_totals = per_station.groupBy("election").agg(
-        F.sum("_repeats").alias("repeated_rows"), F.sum(F.col("_ids") - 1).alias("superseded")
-    )
-    late = f.join(base.select("election", "_first_pub"), "election").groupBy("election").agg(
-        F.count_if(F.col("published_at") >= F.col("_first_pub") + F.expr("INTERVAL 24 HOURS"))
-        .alias("late_rows")
-    )
-    return base.join(station_totals, "election", "left").join(late, "election", "left").select(
-        "election", "rows",
-        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"),
-        F.coalesce("superseded", F.lit(0)).cast("long").alias("superseded"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
-        F.col("null_names").cast("long"), F.col("null_voix").cast("long"),
-        F.col("null_counts").cast("long"),
+    return stations.groupBy("election").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - F.col("_ids")).alias("repeated_rows"),
+        F.sum(F.col("_ids") - 1).cast("long").alias("superseded"),
+        *[F.sum(c).alias(c) for c in ("late_rows", "null_names", "null_voix", "null_counts")],
     )
 
 
@@ -232,23 +257,21 @@ def quarantined_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
 
 
-def results_ingest_validated(spark: SparkSession, root: str) -> DataFrame:
-    """Feed rows that pass validation, keys and counts normalised (repeats included)."""
-    return accepted_rows(validate_feed(read_feed(spark, root)))
-
+def ingest_feed(spark: SparkSession, root: str, accepted: str, quarantine: str) -> dict:
+    """Validate the feed and store its accepted rows and its quarantined rows (with reasons).
 
-def ingest_feed(spark: SparkSession, root: str, accepted_path: str, quarantine_path: str) -> dict:
-    """Validate the feed and write accepted rows and quarantined rows (with reasons) as tables."""
+    Each becomes the newest version of its table; returns the folders they went to.
+    """
     v = validate_feed(read_feed(spark, root))
-    accepted_rows(v).write.mode("overwrite").parquet(accepted_path)
-    quarantined_rows(v).write.mode("overwrite").parquet(quarantine_path)
-    return {"accepted": accepted_path, "quarantine": quarantine_path}
+    return {"accepted": add_version(accepted_rows(v), accepted),
+            "quarantine": add_version(quarantined_rows(v), quarantine)}
 
 
-__all__ = [
-    "counted_rows", "slots_long", "labelled_slots", "with_keys", "department_of_key",
-    "integer_text",
-]
+def results_ingest_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Store the feed's accepted and quarantined rows; returns the accepted ones (repeats included)."""
+    out = output_folder(spark, root)
+    paths = ingest_feed(spark, root, os.path.join(out, "feed", "accepted"), os.path.join(out, "feed", "quarantine"))
+    return spark.read.parquet(paths["accepted"])
 
 
 # ---------------------------------------------------------------------------------------

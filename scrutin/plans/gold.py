@@ -19,7 +19,6 @@ from scrutin.functions.codes import department_prefix, split_label
 from scrutin.functions.numeric import exact_mean_round_even, round_even, safe_ratio
 from scrutin.operators.relational import attach_scalar, dense_id, first_by
 from scrutin.plans import silver
-from scrutin.plans.feed import counted_rows, read_feed
 from scrutin.plans.silver import ELECTION_YEAR, PAST_ELECTIONS, current_election
 from scrutin.session import shared
 
@@ -27,15 +26,10 @@ MIN_POPULATION = 10_000
 TOP_PAST_CANDIDATES = 15
 TIME_ZONE = "Europe/Paris"
 
-_STATION_COLS = ["result_id", "election", "code_departement", "libelle_departement",
-                 "code_commune", "libelle_commune", "bureau", "inscrits", "votants",
-                 "exprimes", "candidats", "published_at"]
-
 
 def stations(spark: SparkSession, root: str, elections) -> DataFrame:
     """Counted rows of ``elections`` that carry at least one label, with their slot array."""
-    c = counted_rows(read_feed(spark, root, _STATION_COLS), list(elections), slots=True)
-    return c.where(F.size("slots") > 0)
+    return silver.counted_stations(spark, root, elections).where("has_label")
 
 
 def current_stations(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
@@ -117,7 +111,7 @@ def geo_dimension(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
 
 def candidate_dimension(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Candidates of the current election with dense ids in label order, and party placeholders."""
-    labels = silver.current_rows(spark, root, year).select(F.col("candidat").alias("label")).distinct()
+    labels = current_stations(spark, root, year).select(F.explode("slots.candidat").alias("label")).distinct()
     ided = dense_id(labels, "label", "Id_candidat", prefix_len=1)
     nom, prenom = split_label("label")
     return ided.select(

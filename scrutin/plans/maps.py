@@ -9,12 +9,15 @@ by their measured size.
 from __future__ import annotations
 
 import colorsys
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.plans import gold
+from scrutin.session import cut_lineage
 from scrutin.sources.boundaries import read_boundaries, write_feature_table
+from scrutin.sources.versions import add_version, output_folder
 
 NO_WINNER_COLOUR = "#cccccc"
 
@@ -54,12 +57,13 @@ def map_layer(spark: SparkSession, root: str, colours: dict | None = None, year:
 
 
 def winner_map_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Winners, labels and indicators attached to every commune boundary."""
-    return map_layer(spark, root)
+    """Winners, labels and indicators of every commune boundary, also stored as JSON features."""
+    layer = cut_lineage(map_layer(spark, root))
+    add_version(layer, os.path.join(output_folder(spark, root), "map_layer"), write_feature_table)
+    return layer
 
 
 def write_map_layer(spark: SparkSession, root: str, path: str, colours: dict | None = None,
                     year: int = gold.ELECTION_YEAR, min_population: int = gold.MIN_POPULATION) -> str:
-    """Build the map layer and write it as a JSON feature table under ``path``."""
-    write_feature_table(map_layer(spark, root, colours, year, min_population), path)
-    return path
+    """Build the map layer and write it as the newest JSON feature table at ``path``; returns its folder."""
+    return add_version(map_layer(spark, root, colours, year, min_population), path, write_feature_table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -23,7 +24,8 @@ from pyspark.sql import types as T
 from scrutin.operators.relational import attach_scalar, dense_id
 from scrutin.plans import features as feat
 from scrutin.plans.silver import ELECTION_YEAR
-from scrutin.session import checkpoint_dir, cut_lineage
+from scrutin.session import checkpoint_dir, cut_lineage, files_state
+from scrutin.sources.tables import read_if_present
 
 SEED = 42
 TOLERANCES = (0.01, 0.02, 0.03)
@@ -93,7 +95,7 @@ class FitResult:
 
 
 def split_training(tt: feat.TrainingTable, seed: int = SEED):
-    s = feat.assign_split(tt.df, seed=seed).cache()
+    s = cut_lineage(feat.assign_split(tt.df, seed=seed))
     return s.where(~F.col("is_test")).drop("is_test"), s.where(F.col("is_test")).drop("is_test")
 
 
@@ -105,45 +107,74 @@ def fit_and_score(tt: feat.TrainingTable, preset: str = "gb", name: str | None =
     """
     chosen = list(features or tt.features)
     by_name = dict(zip(tt.features, tt.columns))
-    features = [by_name[f] for f in chosen]
-    train, test = split_training(tt, seed)
-    model = make_pipeline(features, preset, **override).fit(train)
+    parts = split_training(tt, seed)
+    model = make_pipeline([by_name[f] for f in chosen], preset, **override).fit(parts[0])
+    return score(model, tt, chosen, name or preset, parts)
+
+
+def score(model: PipelineModel, tt: feat.TrainingTable, chosen: list, name: str, parts) -> FitResult:
+    """Predictions and metrics of a fitted model on the test part of ``parts`` (training, test)."""
+    by_name = dict(zip(tt.features, tt.columns))
+    train, test = parts
     pred = model.transform(test).select("code_geo", "target", "prediction")
     n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
     m = attach_scalar(regression_metrics(pred), n_train).select(
-        F.lit(name or preset).alias("model"), F.col("n_train").cast("long"), F.col("n").cast("long").alias("n_test"),
+        F.lit(name).alias("model"), F.col("n_train").cast("long"), F.col("n").cast("long").alias("n_test"),
         "MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt")
-    return FitResult(model, chosen, train, test, pred, m, features)
+    return FitResult(model, chosen, train, test, pred, m, [by_name[f] for f in chosen])
+
+
+def _data_name(spark: SparkSession, root: str) -> str:
+    """Names the files a model was fitted on, so that other or changed data never meets it."""
+    return json.dumps([root.rstrip("/"), *map(str, files_state(spark, root))])
 
 
-def save_fit(spark: SparkSession, fit: FitResult, target: str, name: str, year: int = ELECTION_YEAR) -> str:
-    """Store the fitted model with its feature list and target, and its metrics by year and target."""
-    base = os.path.join(model_root(spark), str(year), target, name)
-    fit.model.write().overwrite().save(os.path.join(base, "model"))
-    spec = spark.createDataFrame([(json.dumps(fit.features), json.dumps(fit.columns), target, year)],
-                                 "features string, columns string, target string, election_year int")
-    spec.coalesce(1).write.mode("overwrite").json(os.path.join(base, "spec"))
+def save_fit(spark: SparkSession, root: str, fit: FitResult, target: str, name: str, year: int = ELECTION_YEAR) -> str:
+    """Store a new version of the model, with its metrics, feature list, target and the data it was fitted on."""
+    base = os.path.join(model_root(spark), str(year), target, name, f"{time.time_ns():020d}")
+    fit.model.write().save(os.path.join(base, "model"))
     fit.metrics.select(F.lit(year).alias("election_year"), F.lit(target).alias("target"),
                        F.struct("MAE", "RMSE", "R2", "acc_1pt", "acc_2pt", "acc_3pt").alias("metrics")) \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(base, "metrics"))
+        .coalesce(1).write.json(os.path.join(base, "metrics"))
+    # Written last: a version without it is incomplete and never loaded.
+    spec = spark.createDataFrame([(json.dumps(fit.features), target, year, _data_name(spark, root))], SPEC_SCHEMA)
+    spec.coalesce(1).write.json(os.path.join(base, "spec"))
     return base
 
 
-def load_fit(spark: SparkSession, target: str, name: str, year: int = ELECTION_YEAR):
-    base = os.path.join(model_root(spark), str(year), target, name)
-    spec = spark.read.json(os.path.join(base, "spec")).first()
-    return PipelineModel.load(os.path.join(base, "model")), json.loads(spec["features"])
+SPEC_SCHEMA = "features string, target string, election_year int, data string"
 
 
+def load_fit(spark: SparkSession, root: str, target: str, name: str, year: int = ELECTION_YEAR):
+    """The newest saved model fitted on the files in ``root`` and its features, or None."""
+    versions = os.path.join(model_root(spark), str(year), target, name)
+    specs = read_if_present(lambda: spark.read.schema(SPEC_SCHEMA).json(os.path.join(versions, "*", "spec")))
+    if specs is None:
+        return None
+    path = F.col("_metadata.file_path")
+    fitted = specs.select("features", "data", F.element_at(F.split(path, "/"), -3).alias("version"))
+    newest = fitted.where(F.col("data") == _data_name(spark, root)).orderBy(F.desc("version")).first()
+    if newest is None:
+        return None
+    return PipelineModel.load(os.path.join(versions, newest["version"], "model")), json.loads(newest["features"])
 
-def _train_preset(spark, root, preset, name, target=feat.DEFAULT_TARGET, save=True) -> FitResult:
-    tt = feat.build_training_table(spark, root, target)
-    fit = fit_and_score(tt, preset, name)
-    if save:
-        save_fit(spark, fit, target, name)
+
+def _train_preset(spark, root, preset, name, target=feat.DEFAULT_TARGET) -> FitResult:
+    fit = fit_and_score(feat.build_training_table(spark, root, target), preset, name)
+    save_fit(spark, root, fit, target, name)
     return fit
 
 
+def saved_boosting(spark: SparkSession, root: str, target: str = feat.DEFAULT_TARGET) -> FitResult:
+    """The boosting model fitted on this data: the saved one, scored again, or a new fit."""
+    saved = load_fit(spark, root, target, "boosting")
+    if saved is None:
+        return _train_preset(spark, root, "gb", "boosting", target)
+    tt = feat.build_training_table(spark, root, target)
+    model, chosen = saved
+    return score(model, tt, chosen, "boosting", split_training(tt))
+
+
 def boosting_regression(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees (180 trees, depth 6, leaf >= 4, rate 0.08): test metrics."""
     return _train_preset(spark, root, "gb", "boosting").metrics
@@ -161,8 +192,7 @@ def light_boosting_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     """Test rows' actual and predicted target with the shared axis range."""
-    fit = _train_preset(spark, root, "gb", "boosting", save=False)
-    p = fit.predictions
+    p = saved_boosting(spark, root).predictions
     rng = p.agg(F.least(F.min("target"), F.min("prediction")).alias("lo"),
                 F.greatest(F.max("target"), F.max("prediction")).alias("hi"))
     return attach_scalar(p, rng).select(
@@ -185,14 +215,13 @@ def top_features(imp: DataFrame, k: int = 15) -> DataFrame:
 
 def feature_importance_top(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The fifteen most important features of the boosting model."""
-    fit = _train_preset(spark, root, "gb", "boosting", save=False)
-    return top_features(importances(fit), k)
+    return top_features(importances(saved_boosting(spark, root)), k)
 
 
 def top_n_feature_refit(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Refit on the N most important features (only when 0 < N < feature count)."""
     tt = feat.build_training_table(spark, root)
-    first = fit_and_score(tt, "gb", "boosting")
+    first = saved_boosting(spark, root)
     if not 0 < n < len(tt.features):
         return first.metrics.withColumn("n_features", F.lit(len(tt.features)))
     best = [r["feature"] for r in top_features(importances(first), n).collect()]
@@ -221,7 +250,7 @@ def block_cross_validation(spark: SparkSession, root: str, k: int = 5, paralleli
     def run(f):
         train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
         if test.isEmpty() or train.isEmpty():
-            return (f, test.count(), None, None)
+            return (f, test.count(), None, None)  # nothing to fit or to score
         model = make_pipeline(tt.columns, "gb").fit(train)
         m = regression_metrics(model.transform(test)).first()
         return (f, int(m["n"]), m["R2"], m["MAE"])
@@ -287,11 +316,8 @@ def holdout_year_evaluation(spark: SparkSession, root: str, holdout_year: int =
     Skipped (no row) when the model, the feature columns or the rows are missing.
     """
     empty = spark.createDataFrame([], "n bigint, R2 double, MAE double")
-    try:
-        model, features = load_fit(spark, target, "boosting")
-    except Exception:
-        fit = _train_preset(spark, root, "gb", "boosting", target)
-        model, features = fit.model, fit.features
+    fit = saved_boosting(spark, root, target)
+    model, features = fit.model, fit.features
     tt = feat.build_training_table(spark, root, target, year=holdout_year, report=False)
     if not set(features) <= set(tt.features) or tt.df.isEmpty():
         return empty
@@ -318,7 +344,7 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
         if any(part.isEmpty() for part in split_training(tt)):
             return (year, label, *[None] * 6)
         fit = fit_and_score(tt, "gb", "boosting")
-        save_fit(spark, fit, label, "boosting", year)
+        save_fit(spark, root, fit, label, "boosting", year)
         m = fit.metrics.first()
         return (year, label, m["MAE"], m["RMSE"], m["R2"], m["acc_1pt"], m["acc_2pt"], m["acc_3pt"])
 
@@ -347,8 +373,8 @@ def scan_metrics(spark: SparkSession, folder: str | None = None) -> DataFrame:
     has several files, the last path in name order wins.
     """
     root = folder or model_root(spark)
-    m = spark.read.schema(METRICS_FILE_SCHEMA).json(os.path.join(root, "*", "*", "*", "metrics"))
+    m = spark.read.schema(METRICS_FILE_SCHEMA).json(os.path.join(root, "*", "*", "*", "*", "metrics"))
     m = m.withColumn("_path", F.col("_metadata.file_path")).where(F.col("target").isNotNull())
-    m = m.withColumn("model", F.element_at(F.split("_path", "/"), -3))
+    m = m.withColumn("model", F.element_at(F.split("_path", "/"), -4))
     latest = m.groupBy("election_year", "target", "model").agg(F.max_by("metrics", "_path").alias("metrics"))
     return latest.select("election_year", "target", "model", "metrics.*")

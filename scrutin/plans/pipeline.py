@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import logging
 import os
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.plans import features, gold, maps, models, silver
-from scrutin.sources.tables import read_if_present
+from scrutin.sources.versions import add_version, latest_version
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +24,8 @@ log = logging.getLogger(__name__)
 def silver_tables(spark: SparkSession, root: str, year: int = silver.ELECTION_YEAR) -> dict[str, DataFrame]:
     """The Silver tables of one election year, by name."""
     return {
-        "elections_current": silver.silver_elections_current(spark, root, year),
-        "elections_past": silver.silver_elections_past(spark, root),
+        "elections_current": silver.current_ballots(spark, root, year),
+        "elections_past": silver.past_ballots(spark, root),
         "elections_long": silver.silver_elections_long(spark, root),
         "geography": silver.silver_geography(spark, root, year),
         "marriages": silver.silver_marriages(spark, root, year),
@@ -41,9 +40,9 @@ def silver_tables(spark: SparkSession, root: str, year: int = silver.ELECTION_YE
         "education": silver.silver_education(spark, root),
         "population_commune": silver.silver_population_commune(spark, root, year),
         "unemployment_dep": silver.silver_unemployment_dep(spark, root, year),
-        "civil_events": silver.civil_events_clean(spark, root),
+        "civil_events": silver.kept_civil_events(spark, root),
         "civil_events_quarantine": silver.civil_events_quarantine(spark, root),
-        "survey_answers": silver.survey_answers_clean(spark, root),
+        "survey_answers": silver.kept_survey_answers(spark, root),
         "survey_answers_quarantine": silver.survey_answers_quarantine(spark, root),
     }
 
@@ -68,13 +67,8 @@ def gold_tables(spark: SparkSession, root: str, year: int = silver.ELECTION_YEAR
 
 
 def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
-    """Write each table to ``out/<name>`` as Parquet, replacing an earlier one."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+    """Store each table as the newest version of ``out/<name>``; returns the folders they went to."""
+    return {name: add_version(df, os.path.join(out, name)) for name, df in tables.items()}
 
 
 def write_silver_layer(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YEAR) -> dict:
@@ -97,7 +91,7 @@ def run(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YE
     if target:
         tt = features.build_training_table(spark, root, target, year, min_population)
         fit = models.fit_and_score(tt, preset, preset)
-        written["model"] = models.save_fit(spark, fit, target, preset, year)
+        written["model"] = models.save_fit(spark, root, fit, target, preset, year)
         log.info("model of %s: %s", target, fit.metrics.first().asDict())
     written["map_layer"] = maps.write_map_layer(spark, root, os.path.join(out, "map_layer"), None, year, min_population)
     return written
@@ -119,7 +113,8 @@ def load_layer(spark: SparkSession, folder: str, names=None) -> dict:
     names = list(names or SILVER_NAMES)
     out = {}
     for name in names:
-        out[name] = read_if_present(partial(spark.read.parquet, os.path.join(folder, name)))
+        path = latest_version(spark, os.path.join(folder, name))
+        out[name] = None if path is None else spark.read.parquet(path)
     missing = [n for n in REQUIRED_SILVER if n in names and out.get(n) is None]
     if missing:
         raise FileNotFoundError(f"required tables missing from {folder}: {missing}")

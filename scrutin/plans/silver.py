@@ -31,6 +31,7 @@ from scrutin.operators.relational import first_by, first_valid_by
 from scrutin.plans.feed import counted_rows, read_feed
 from scrutin.session import shared
 from scrutin.sources.tables import read_table, read_with_order, table_path
+from scrutin.sources.versions import publish
 
 ELECTION_YEAR = 2017
 PAST_ELECTIONS = ("2012_presidentielle", "2012_legislative")
@@ -54,10 +55,25 @@ def current_election(year: int = ELECTION_YEAR) -> str:
 # Elections
 # ---------------------------------------------------------------------------------------
 
-def election_rows(feed: DataFrame, elections) -> DataFrame:
-    """Counted rows of the given elections, one row per (counted row, label)."""
-    c = counted_rows(feed, elections, slots=True)
-    return c.select(
+def merge_stations(spark: SparkSession, root: str, elections) -> DataFrame:
+    """Counted rows of the given elections with their labelled slots; ``has_label`` if there are any."""
+    c = counted_rows(read_feed(spark, root, _ELECTION_COLS), elections, slots=True)
+    return c.withColumn("has_label", F.size("slots") > 0)
+
+
+def counted_stations(spark: SparkSession, root: str, elections) -> DataFrame:
+    """The rows of :func:`merge_stations`, stored once; Silver and Gold tables start from them.
+
+    The ballot stays nested, so a row's shares and winner need no shuffle, and a job that
+    only lists communes or labels reads only that column.
+    """
+    elections = tuple(elections)
+    return shared(spark, ("counted_stations", root, elections), lambda: merge_stations(spark, root, elections))
+
+
+def election_rows(stations: DataFrame) -> DataFrame:
+    """One row per (counted row, label)."""
+    return stations.select(
         "result_id", "election", "code_geo",
         normalize_department("code_departement").alias("code_dep"),
         F.trim("libelle_departement").alias("libelle_dep"),
@@ -71,32 +87,38 @@ _SILVER_ELECTION_COLS = ["result_id", "code_geo", "code_dep", "libelle_dep", "li
                          "inscrits", "votants", "exprimes", "candidat", "voix"]
 
 
-def current_rows(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
-    """Current-election rows with ``published_at`` kept for first-row choices downstream."""
-    return election_rows(read_feed(spark, root, _ELECTION_COLS), [current_election(year)])
+def current_ballots(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
+    """Current election: one row per counted polling row and candidate label."""
+    return election_rows(counted_stations(spark, root, [current_election(year)])).select(*_SILVER_ELECTION_COLS)
 
 
 def silver_elections_current(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
-    """Current election: one row per counted polling row and candidate label."""
-    return current_rows(spark, root, year).select(*_SILVER_ELECTION_COLS)
+    """Store the current election's ballots as a Silver table, replacing an earlier one."""
+    return publish(spark, root, "silver/elections_current", current_ballots(spark, root, year))
 
 
-def silver_elections_past(spark: SparkSession, root: str, elections=PAST_ELECTIONS) -> DataFrame:
+def past_ballots(spark: SparkSession, root: str, elections=PAST_ELECTIONS) -> DataFrame:
     """Past elections in slot layout: one row per counted polling row and label."""
-    rows = election_rows(read_feed(spark, root, _ELECTION_COLS), list(elections))
-    return rows.select(*_SILVER_ELECTION_COLS, "election")
+    return election_rows(counted_stations(spark, root, elections)).select(*_SILVER_ELECTION_COLS, "election")
+
+
+def silver_elections_past(spark: SparkSession, root: str, elections=PAST_ELECTIONS) -> DataFrame:
+    """Store the past elections' ballots as a Silver table, replacing an earlier one."""
+    return publish(spark, root, "silver/elections_past", past_ballots(spark, root, elections))
 
 
 def silver_elections_long(spark: SparkSession, root: str, election: str = LONG_LAYOUT_ELECTION) -> DataFrame:
-    """Long layout: votes summed per commune and label; turnout and labels from the first row."""
-    rows = election_rows(read_feed(spark, root, _ELECTION_COLS), [election])
-    votes = rows.groupBy("code_geo", "candidat").agg(F.sum("voix").cast("long").alias("voix"))
-    station = rows.select("code_geo", "result_id", "published_at", "inscrits", "votants",
-                          "exprimes", "libelle_commune").dropDuplicates(["result_id"])
-    order = ["published_at", "result_id"]
-    turnout = first_by(station, ["code_geo"], order, ["inscrits", "votants", "exprimes"])
-    labels = first_valid_by(station, ["code_geo"], order, ["libelle_commune"])
-    return votes.join(turnout, "code_geo", "left").join(labels, "code_geo", "left").select(
+    """Long layout: votes summed per commune and label, with the commune's first known figures.
+
+    Each turnout count and the commune's name is the first value that is not null among its
+    counted rows, earliest published first.
+    """
+    stations = counted_stations(spark, root, [election])
+    votes = stations.select("code_geo", F.explode("slots").alias("_s")).groupBy(
+        "code_geo", F.col("_s.candidat").alias("candidat")).agg(F.sum("_s.voix").cast("long").alias("voix"))
+    known = first_valid_by(stations.withColumn("libelle_commune", F.trim("libelle_commune")), ["code_geo"],
+                           ["published_at", "result_id"], ["inscrits", "votants", "exprimes", "libelle_commune"])
+    return votes.join(known, "code_geo", "left").select(
         "code_geo", "candidat", "voix", "inscrits", "votants", "exprimes", "libelle_commune"
     )
 
@@ -142,7 +164,13 @@ def clean_civil_events(events: DataFrame) -> DataFrame:
 
 
 def civil_events_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Validated civil-status events; rows with an unknown kind or malformed year are set aside."""
+    """Validated civil-status events; rejected ones are stored in a quarantine table with a reason."""
+    publish(spark, root, "silver/civil_events_quarantine", civil_events_quarantine(spark, root))
+    return kept_civil_events(spark, root)
+
+
+def kept_civil_events(spark: SparkSession, root: str) -> DataFrame:
+    """Civil-status events of a known kind and a four-digit year."""
     ev = clean_civil_events(read_table(spark, root, "civil_events"))
     commune = F.when(F.col("commune_code").isNotNull(), zero_pad("commune_code", 5))
     return ev.where(F.col("reason").isNull()).select(
@@ -184,16 +212,19 @@ def silver_births_by_dep(spark: SparkSession, root: str) -> DataFrame:
 # Labour-force survey
 # ---------------------------------------------------------------------------------------
 
-_STATUS = {"1": "employed", "2": "unemployed", "3": "inactive"}
-
-
 def survey_region(nfrred="nfrred", enfred="enfred"):
     """Region group: the dbf column if non-empty, else the csv column, else 0 (both kinds alike)."""
     return F.coalesce(first_non_empty(nfrred, enfred), F.lit("0"))
 
 
 def survey_answers_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Answers of both file kinds in one table with a status; malformed years are set aside."""
+    """Validated survey answers; those with a malformed year are stored in a quarantine table."""
+    publish(spark, root, "silver/survey_answers_quarantine", survey_answers_quarantine(spark, root))
+    return kept_survey_answers(spark, root)
+
+
+def kept_survey_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answers of both file kinds in one table with a status."""
     sa = read_table(spark, root, "survey_answers")
     a = F.trim("acteu")
     status = F.coalesce(
@@ -359,17 +390,16 @@ FROM ({_election_rows_sql("'2017_presidentielle'")})"""
 SILVER_ELECTIONS_PAST_SQL = f"""SELECT {_SILVER_COLUMNS}, election
 FROM ({_election_rows_sql("'2012_presidentielle', '2012_legislative'")})"""
 
-SILVER_ELECTIONS_LONG_SQL = f"""WITH rows AS ({_election_rows_sql("'2022_legislative'")}),
-votes AS (SELECT code_geo, candidat, CAST(sum(voix) AS BIGINT) AS voix FROM rows GROUP BY ALL),
-st AS (SELECT DISTINCT code_geo, result_id, published_at, inscrits, votants, exprimes, libelle_commune FROM rows),
+SILVER_ELECTIONS_LONG_SQL = f"""WITH {R.counted_ctes("election = '2022_legislative'")},{R.slot_ctes()},
+votes AS (SELECT code_geo, candidat, CAST(sum(voix) AS BIGINT) AS voix FROM slots GROUP BY ALL),
 f AS (
   SELECT code_geo,
-         first(inscrits ORDER BY published_at, result_id) AS inscrits,
-         first(votants ORDER BY published_at, result_id) AS votants,
-         first(exprimes ORDER BY published_at, result_id) AS exprimes,
-         first(libelle_commune ORDER BY published_at, result_id)
+         first(inscrits ORDER BY published_at, result_id) FILTER (WHERE inscrits IS NOT NULL) AS inscrits,
+         first(votants ORDER BY published_at, result_id) FILTER (WHERE votants IS NOT NULL) AS votants,
+         first(exprimes ORDER BY published_at, result_id) FILTER (WHERE exprimes IS NOT NULL) AS exprimes,
+         first(trim(libelle_commune) ORDER BY published_at, result_id)
            FILTER (WHERE libelle_commune IS NOT NULL) AS libelle_commune
-  FROM st GROUP BY code_geo
+  FROM counted GROUP BY code_geo
 )
 SELECT code_geo, candidat, voix, inscrits, votants, exprimes, libelle_commune FROM votes LEFT JOIN f USING (code_geo)"""
 

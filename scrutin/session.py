@@ -79,7 +79,7 @@ _SHARED_LOCKS: dict = {}
 _SHARED_GUARD = threading.Lock()
 
 
-def _files_state(spark: SparkSession, folder: str) -> tuple:
+def files_state(spark: SparkSession, folder: str) -> tuple:
     """What changes when a file of ``folder`` is added, removed or written anew; reads no file contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return tuple(files.agg(F.count(F.lit(1)), F.max("modificationTime"), F.sum("length")).first())
@@ -89,12 +89,11 @@ def shared(spark: SparkSession, key: tuple, build) -> DataFrame:
     """A result several jobs of one session reuse, built once and checkpointed.
 
     ``key`` names the result, the data folder, and what else it depends on (for example the
-    election year and the minimum population). New or changed files give a new result. The first call builds it and cuts its lineage into the
-    shared checkpoint folder; later calls in the same session read the checkpoint instead of
-    recomputing the plan from the raw tables. Only bounded intermediate results (one row per
-    commune, station or label) are shared this way.
+    election year and the minimum population). New or changed files give a new result. The first call
+    builds it and cuts its lineage into the shared checkpoint folder; later calls in the same
+    session read the checkpoint instead of recomputing the plan from the raw tables.
     """
-    k = (spark.sparkContext.applicationId, *key, _files_state(spark, key[1]))
+    k = (spark.sparkContext.applicationId, *key, files_state(spark, key[1]))
     with _SHARED_GUARD:
         lock = _SHARED_LOCKS.setdefault(k, threading.RLock())
     with lock:  # parallel callers build a table once

@@ -32,7 +32,7 @@ def boundaries_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_feature_table(df: DataFrame, path: str, geometry: str = "geometry") -> None:
-    """Write rows as GeoJSON features, one JSON object per line.
+    """Write rows as GeoJSON features to the new folder ``path``, one JSON object per line.
 
     Each line is {"type": "Feature", "geometry": <the stored GeoJSON text>, "properties":
     {every other column}}. The geometry text is spliced in unchanged, so coordinates keep
@@ -43,4 +43,4 @@ def write_feature_table(df: DataFrame, path: str, geometry: str = "geometry") ->
         F.lit('{"type":"Feature","geometry":'), F.coalesce(F.col(geometry), F.lit("null")),
         F.lit(',"properties":'), F.to_json(F.struct(*props)), F.lit("}"),
     ).alias("value"))
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)

@@ -56,8 +56,8 @@ def scan_tolerant_csv(spark: SparkSession, path: str, columns, sep: str = ";") -
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
-    """Replace ``path`` with ``df`` as ``sep``-separated CSV with a header in each part."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    """Write ``df`` to the new folder ``path`` as ``sep``-separated CSV with a header in each part."""
+    df.write.option("header", True).option("sep", sep).option("escape", '"').csv(path)
 
 
 def scan_boundaries_geojson(spark: SparkSession, path: str, code_property: str = "code") -> DataFrame:
@@ -133,7 +133,7 @@ def write_annotated(df: DataFrame, path: str) -> None:
         yield pd.DataFrame({"value": [header]})
         yield from batches
 
-    lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
+    lines.mapInPandas(with_header, "value string").write.text(path)
 
 
 def scan_annotated(spark: SparkSession, path: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from scrutin import session
 from scrutin.plans import maps, silver
+from scrutin.plans import feed as feed_jobs
 from scrutin.plans.feed import results_latest
 from scrutin.sources import files, tables
-from scrutin.streaming import results as streaming
 from tests.conftest import sf_dir
 
 
@@ -23,7 +23,7 @@ def test_upsert_in_any_order_gives_the_latest_results(spark, tmp_path):
         part.write.parquet(str(tmp_path / name / "poll_results.parquet"))
     for order in (["new", "old"], ["old", "new"]):
         for name in order:
-            got = streaming.upsert_latest(spark, str(tmp_path / name), str(tmp_path / "-".join(order)))
+            got = feed_jobs.upsert_latest(spark, str(tmp_path / name), str(tmp_path / "-".join(order)))
         assert {tuple(r) for r in got.select("election", "code_geo", "bureau", "result_id").collect()} == expected
 
 

@@ -88,8 +88,8 @@ def test_leaders_survive_restart(spark):
 def test_batch_upsert_is_idempotent(spark):
     src = sf_dir("0.01")
     table = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "stations")
-    first = streaming.upsert_latest(spark, src, table).toPandas()
-    again = streaming.upsert_latest(spark, src, table).toPandas()
+    first = feed.upsert_latest(spark, src, table).toPandas()
+    again = feed.upsert_latest(spark, src, table).toPandas()
     want = feed.results_latest(spark, src).select(*first.columns).toPandas()
     same_rows(first, want)
     same_rows(again, want)
