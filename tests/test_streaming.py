@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from compare import same_rows
@@ -93,3 +94,19 @@ def test_batch_upsert_is_idempotent(spark):
     want = feed.results_latest(spark, src).select(*first.columns).toPandas()
     same_rows(first, want)
     same_rows(again, want)
+
+
+def test_a_batch_reads_only_the_departments_it_touches(spark, tmp_path):
+    schema = streaming.SLOTS_SCHEMA.replace("published_at timestamp", "published_at string")
+    log = str(tmp_path / "stations")
+
+    def batch(i, *rows):
+        made_up = [("e", geo, "1", i, f"2022-06-12 2{i}:00:00", [(0, "A", votes)]) for geo, votes in rows]
+        df = spark.createDataFrame(made_up, schema)
+        return streaming.append_stations(df.withColumn("published_at", df.published_at.cast("timestamp")), log, i)
+
+    batch(0, ("01004", 5), ("75056", 7))
+    current = streaming.touched_stations(spark, log, batch(1, ("01004", 6)))
+    assert [(r["code_geo"], r["slots"][0]["voix"]) for r in current.collect()] == [("01004", 6)]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*dep#\d+ = 01", plan)
