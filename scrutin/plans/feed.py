@@ -156,7 +156,10 @@ def results_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def results_slots_long(spark: SparkSession, root: str) -> DataFrame:
-    """Each counted polling row's ballot slots as one row per candidate label."""
+    """Each counted polling row's ballot slots as one row per candidate label.
+
+    Stations without a commune key stay, with an empty ``code_geo``: their votes are real.
+    """
     cols = ["result_id", "election", "code_departement", "code_commune", "bureau",
             "candidats", "published_at"]
     c = counted_rows(read_feed(spark, root, cols), slots=True)

@@ -1,7 +1,7 @@
 """Layer writers and the end-to-end run: raw tables to Silver, Gold, a model and winners.
 
-Each layer is a set of independent plans, each ending in a Parquet write that replaces
-the previous table of that name. Shared intermediates (eligibility, the commune
+Each layer is a set of independent plans, each ending in a Parquet write that becomes
+the newest version of its table. Shared intermediates (eligibility, the commune
 dimension, feature rows) are computed once per session and reused by the plans that
 need them. An optional source that yields no rows is written empty, so a later run never
 reads a stale table left by an earlier one.

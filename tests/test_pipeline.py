@@ -33,3 +33,15 @@ def test_layers_and_map_layer(spark):
     feat = json.loads(lines[0])
     assert feat["type"] == "Feature" and feat["geometry"]["type"] == "Polygon"
     assert "couleur" in feat["properties"]
+
+
+def test_whole_run_can_be_repeated_for_another_minimum_population(spark, tmp_path):
+    out = str(tmp_path / "out")
+    eligible = []
+    for minimum in (10_000, 50_000):
+        written = pipeline.run(spark, sf_dir("0.001"), out, min_population=minimum, target=None)
+        winners = spark.read.json(written["map_layer"]).where("properties.ville IS NOT NULL").count()
+        assert winners == spark.read.parquet(written["gold"]["geo"]).count()
+        eligible.append(winners)
+    assert eligible[0] > eligible[1]
+    assert pipeline.load_layer(spark, os.path.join(out, "silver"))["marriages"].count() > 0
