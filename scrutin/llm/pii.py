@@ -45,7 +45,6 @@ HINTS = {
     "email": r"(?i)mail|contact|write|addr", "ip": r"(?i)\bip\b|host|server|addr", "card": r"(?i)card|visa|credit|carte|tarjeta|karte",
     "phone": r"(?i)tel|phone|call|fax|mobile|cell|gsm",
 }
-TRAINING_SPANS = 20_000
 TREES, DEPTH = 10, 3
 KNOWN_KEPT = 0.01  # share of confirmed candidates that may score below the threshold
 FEATURES = ["kind", "length", "digits", "letters", "gaps", "plus", "check", "touches", "hint", "widest"]
@@ -181,31 +180,35 @@ class Detector:
 
 
 def train(docs: DataFrame, text_col: str = "text") -> Detector:
-    """Fit on at most ``TRAINING_SPANS`` candidates, those with the smallest hashes.
+    """Fit on every candidate of ``docs`` that the strict patterns confirm.
 
-    A candidate that the strict patterns confirm is a positive example. The others are
-    numbers that look alike: decoys made from the confirmed ones by breaking what makes them
-    valid, so that there are always examples of both.
+    Candidates with equal features are one row with their number as its weight, so the rows
+    grow with the variety of formats, not with the corpus. A quarter of the candidates, chosen
+    by text and place, calibrates the thresholds. Confirmed candidates are positive examples.
+    The others are numbers that look alike: decoys made from the confirmed ones by breaking
+    what makes them valid, so that there are always examples of both.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.where(text.rlike("[0-9@]")).select(F.explode(bind(strict_spans(text), lambda s: loose_spans(text, s))).alias("s"))
-    sample = found.where("s.known").select("s.kind", "s.x").orderBy(F.xxhash64("kind", "x"), F.rand(1)).limit(TRAINING_SPANS)
-    real = sample.select("kind", "x", F.lit(1.0).alias("label"))
+    found = docs.where(text.rlike("[0-9@]")).select(
+        F.xxhash64(text).alias("t"), F.explode(bind(strict_spans(text), lambda s: loose_spans(text, s))).alias("s"))
+    part = F.pmod(F.xxhash64("t", "s.start", "s.kind"), F.lit(4)).alias("part")
+    known = cut_lineage(found.where("s.known").select("s.kind", "s.x", part).groupBy("kind", "x", "part").agg(F.count(F.lit(1)).alias("n")))
+    real = known.select("kind", "x", "part", "n", F.lit(1.0).alias("label"))
 
     def broken(feature: str, value: float) -> Column:
         return F.transform(F.col("x"), lambda v, i: F.when(i == FEATURES.index(feature), value).otherwise(v))
 
     decoys = F.array(broken("check", 0.0), broken("touches", 1.0), broken("widest", 30.0), broken("digits", 2.0))
-    fake = sample.select("kind", F.explode(decoys).alias("x"), F.lit(0.0).alias("label"))
-    rows = cut_lineage(real.unionAll(fake.where(~F.col("kind").isin(0))).withColumn("part", F.pmod(F.hash("x", F.rand(2)), F.lit(4))))
-    classes = {r["label"] for r in rows.where("part > 0").select("label").distinct().collect()}
+    fake = known.where(~F.col("kind").isin(0)).select("kind", F.explode(decoys).alias("x"), "part", "n", F.lit(0.0).alias("label"))
+    rows = real.unionAll(fake).where("part > 0")
+    classes = {r["label"] for r in rows.select("label").distinct().collect()}
     if len(classes) < 2:
         return Detector(None, [1.0] * len(KINDS))
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5, featuresCol="v").fit(
-        rows.where("part > 0").select("label", array_to_vector("x").alias("v")))
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5, featuresCol="v", weightCol="weight").fit(
+        rows.select("label", array_to_vector("x").alias("v"), F.col("n").cast("double").alias("weight")))
     score = trees_as_column(fitted)
-    known = rows.where("part = 0 and label = 1").groupBy("kind").agg(F.percentile(score(F.col("x")), F.lit(KNOWN_KEPT)).alias("p")).collect()
-    limits = {r["kind"]: max(0.5, r["p"] - 1e-6) for r in known}
+    lowest = F.percentile(score(F.col("x")), F.lit(KNOWN_KEPT), F.col("n"))
+    limits = {r["kind"]: max(0.5, r["p"] - 1e-6) for r in real.where("part = 0").groupBy("kind").agg(lowest.alias("p")).collect()}
     return Detector(score, [limits.get(k, 0.9) for k in range(len(KINDS))])
 
 

@@ -146,3 +146,11 @@ def test_redaction(spark, docs, no_docs, detector):
     assert [r["text"] for r in pii.redact(table, detector).orderBy("spans").collect()] == ["🙂 [EMAIL], [IP]!", None, "nothing"]
     assert pii.redact(docs, detector).exceptAll(docs).count() == 0 and pii.redact(no_docs, detector).count() == 0
     assert pii.train(no_docs).score is None
+
+
+def test_every_kind_is_learned_from_a_large_corpus(spark):
+    """Few formats with thousands of copies each: none may crowd out another."""
+    line = "a@b.co x 10.0.0.1 x 4111111111111111 x +1 208 555 1177 x "  # made-up personal data
+    table = spark.range(300).select(F.concat(F.col("id").cast("string"), F.lit(" x "), F.repeat(F.lit(line), F.lit(25))).alias("text"))
+    trained = pii.train(table)
+    assert trained.score is not None and 0.9 not in trained.thresholds  # 0.9 stands for a kind without examples
