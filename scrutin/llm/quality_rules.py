@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.llm.bind import SPACE, bind, words_of
-from scrutin.llm.labelled import training_rows
 from scrutin.session import cut_lineage
 
 BUCKETS = 10_000
-TRUSTED_ROWS = 20_000
 TRUSTED_LOST = 0.001  # share of the trusted documents that may score below the threshold
 SMOOTHING = 1.0
 
@@ -58,35 +56,39 @@ def text_rules(text: Column, weights: list[float]) -> Column:
         _repeated_words(w).cast("long").alias("n_repeat_words"), fit_score(w, weights).alias("fit")))
 
 
-def hashed_grams(words: Column) -> Column:
-    """Bucket numbers of a text's words and of its pairs of neighbouring words."""
-    def both(h: Column) -> Column:
-        pairs = F.zip_with(h, F.concat(F.slice(h, 2, F.size(h)), F.array(F.lit(0))), lambda a, b: F.pmod(a.cast("long") * 31 + b, F.lit(BUCKETS)).cast("int"))
-        return F.when(F.size(h) == 0, h).otherwise(F.concat(h, pairs))
+def hashed_words(words: Column) -> Column:
+    """Bucket numbers of a text's words."""
+    return F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)))
 
-    return bind(F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))), both)
 
-
-def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
-    return (texts.select(F.explode(hashed_grams(words_of(F.col("text")))).alias("bucket"))
-            .groupBy("bucket").agg(F.count(F.lit(1)).alias(name)))
+def with_pairs(h: Column) -> Column:
+    """Bucket numbers of words, followed by those of their pairs of neighbours."""
+    pairs = F.zip_with(h, F.concat(F.slice(h, 2, F.size(h)), F.array(F.lit(0))), lambda a, b: F.pmod(a.cast("long") * 31 + b, F.lit(BUCKETS)).cast("int"))
+    return F.when(F.size(h) == 0, h).otherwise(F.concat(h, pairs))
 
 
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log ratio of each bucket's probability in ``trusted`` and in all of ``docs`` (one number per bucket)."""
-    counts = _bucket_counts(docs, "raw").join(_bucket_counts(trusted, "good"), "bucket", "left")
-    rows = counts.collect()  # one per bucket at most
-    good, raw = (sum(r[c] or 0 for r in rows) + SMOOTHING * BUCKETS for c in ("good", "raw"))
+    """Log ratio of each bucket's probability in the ``trusted`` ids' texts and in all of ``docs`` (one number per bucket).
+
+    Only word buckets, two bytes each, travel to the join with the ids. Without trusted texts all are 0.
+    """
+    hashed = docs.select("doc_id", hashed_words(words_of(F.col("text"))).cast("array<short>").alias("h"))
+    marked = hashed.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    grams = marked.select("trusted", F.explode(bind(F.col("h").cast("array<int>"), with_pairs)).alias("bucket"))
+    rows = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).collect()  # one per bucket at most
     weights = [0.0] * BUCKETS
+    if not any(r["good"] for r in rows):
+        return weights
+    good, raw = (sum(r[c] for r in rows) + SMOOTHING * BUCKETS for c in ("good", "raw"))
     for r in rows:
-        weights[r["bucket"]] = math.log(((r["good"] or 0) + SMOOTHING) / good) - math.log((r["raw"] + SMOOTHING) / raw)
+        weights[r["bucket"]] = math.log((r["good"] + SMOOTHING) / good) - math.log((r["raw"] + SMOOTHING) / raw)
     return weights
 
 
 def fit_score(words: Column, weights: list[float]) -> Column:
     """Mean log-likelihood ratio of a text's grams; 0 for a text without words."""
     table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")  # folded to a constant
-    return bind(table, lambda t: bind(hashed_grams(words), lambda g: F.when(F.size(g) == 0, 0.0).otherwise(
+    return bind(table, lambda t: bind(bind(hashed_words(words), with_pairs), lambda g: F.when(F.size(g) == 0, 0.0).otherwise(
         F.aggregate(g, F.lit(0.0), lambda s, b: s + F.get(t, b)) / F.size(g))))
 
 
@@ -98,13 +100,12 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     equal and the rules alone decide.
     """
     whole = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    trusted = cut_lineage(training_rows(whole, labels.where("quality = 1"), "quality", 1, -1, TRUSTED_ROWS).select("text"))
-    weights = gram_weights(whole, trusted) if trusted.head(1) else [0.0] * BUCKETS
-    fits = trusted.select(fit_score(words_of(F.col("text")), weights).alias("fit"))
-    threshold = fits.agg(F.percentile("fit", F.lit(TRUSTED_LOST))).first()[0] or 0.0
-    counted = whole.select("doc_id", F.explode(F.array(text_rules(F.col("text"), weights))).alias("rules"))
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    weights = gram_weights(whole, trusted)
+    counted = cut_lineage(whole.select("doc_id", F.explode(F.array(text_rules(F.col("text"), weights))).alias("rules")).select("doc_id", "rules.*"))
+    threshold = counted.join(trusted, "doc_id", "left_semi").agg(F.percentile("fit", F.lit(TRUSTED_LOST))).first()[0] or 0.0
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.select("doc_id", "rules.*").withColumn("base_failed", failed)
+    return (counted.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("fit") >= threshold)))
 
 

@@ -100,6 +100,16 @@ def test_rules_equal_brute_force(spark, docs, texts, no_docs):
     assert quality_rules.judge(no_docs, labels).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    """The fit follows from the counts of all trusted texts, however many there are."""
+    n = 25_000
+    table = spark.range(2 * n).select(F.col("id").alias("doc_id"), F.when(F.col("id") < n, "good").otherwise("bad").alias("text"))
+    labels = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    fit = quality_rules.judge(table, labels).where("doc_id = 0").first()["fit"]
+    # each text has two grams, its word and the pair with nothing
+    assert fit == pytest.approx(np.log((2 * n * 2 + quality_rules.BUCKETS) / (2 * n + quality_rules.BUCKETS)), abs=1e-4)
+
+
 STRICT = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
           "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
 # Made-up personal data in awkward places.
