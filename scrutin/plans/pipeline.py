@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def silver_tables(spark: SparkSession, root: str, year: int = silver.ELECTION_YEAR) -> dict[str, DataFrame]:
-    """The Silver tables of one election year, by name."""
+    """The Silver tables of one election year, by name; survey unemployment covers every survey year."""
     return {
         "elections_current": silver.current_ballots(spark, root, year),
         "elections_past": silver.past_ballots(spark, root),
@@ -31,7 +31,7 @@ def silver_tables(spark: SparkSession, root: str, year: int = silver.ELECTION_YE
         "marriages": silver.silver_marriages(spark, root, year),
         "deaths_by_dep": silver.silver_deaths_by_dep(spark, root),
         "births_by_dep": silver.silver_births_by_dep(spark, root),
-        "unemployment_survey": silver.silver_unemployment_survey(spark, root, year),
+        "unemployment_survey": silver.survey_unemployment(spark, root),
         "deaths_by_commune": silver.silver_deaths_by_commune(spark, root, year),
         "births_by_commune": silver.silver_births_by_commune(spark, root, year),
         "constituencies": silver.silver_constituencies(spark, root),

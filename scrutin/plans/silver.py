@@ -243,16 +243,20 @@ def survey_answers_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return sa.where(four_digit_year("annee").isNull()).withColumn("reason", F.lit("malformed_year"))
 
 
-def silver_unemployment_survey(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
-    """Unweighted survey unemployment rate per region group for one survey year."""
+def survey_unemployment(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted survey unemployment rate per survey year and region group."""
     sa = read_table(spark, root, "survey_answers", ["annee", "acteu", "nfrred", "enfred"])
     a = F.trim("acteu")
-    sa = sa.where((digit_year("annee") == year) & a.isin("1", "2"))
-    g = sa.groupBy(survey_region().alias("code_region")).agg(
+    sa = sa.where(digit_year("annee").between(1000, 9999) & a.isin("1", "2"))
+    g = sa.groupBy(digit_year("annee").alias("annee"), survey_region().alias("code_region")).agg(
         F.count(F.lit(1)).alias("_active"), F.count_if(a == "2").alias("_unemployed")
     )
-    return g.select(F.lit(year).cast("int").alias("annee"), "code_region",
-                    round_even(100.0 * safe_ratio("_unemployed", "_active"), 4).alias("taux_chomage"))
+    return g.select("annee", "code_region", round_even(100.0 * safe_ratio("_unemployed", "_active"), 4).alias("taux_chomage"))
+
+
+def silver_unemployment_survey(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
+    """Unweighted survey unemployment rate per region group for one survey year."""
+    return survey_unemployment(spark, root).where(F.col("annee") == year)
 
 
 # ---------------------------------------------------------------------------------------

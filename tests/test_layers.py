@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from tests.conftest import sf_dir
-from scrutin.plans import features, pipeline
+from scrutin.plans import features, pipeline, silver
 from scrutin.sources import files
 
 
@@ -29,6 +29,13 @@ def test_silver_layer_round_trip(spark):
         assert back[name].count() == spark.read.parquet(written[name]).count()
 
 
+def test_silver_layer_holds_every_survey_year(spark):
+    root = sf_dir("0.001")
+    stored = pipeline.silver_tables(spark, root)["unemployment_survey"]
+    on_file = {r[0] for r in silver.kept_survey_answers(spark, root).where("status in ('employed', 'unemployed')").select("annee").distinct().collect()}
+    assert len(on_file) > 1 and {r[0] for r in stored.select("annee").distinct().collect()} == on_file
+
+
 def test_wide_view_one_row_per_commune(spark):
     w = features.wide_view(spark, sf_dir("0.01"))
     n = w.count()
