@@ -31,7 +31,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @dataclass(frozen=True)
 class Capacity:
-    """Limits of one sequence, and the weight of each in choosing a sequence."""
+    """Limits of one sequence, and the weight of each in choosing a sequence.
+
+    With these defaults tokens always run out first: a piece has at least one, and squared lengths
+    that add up to 1,024 tokens stay within 1,024 squared. Lower limits bind, at the price of more
+    sequences: on documents to bound how many are mixed, on attention to even out the work.
+    """
 
     tokens: int = 1024
     documents: int = 1024
@@ -58,9 +63,20 @@ def byte_encoder(path: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def steady_encoder(path: str):
+    """The same encoder from the tokenizers library: slower, but with no limit on a run of white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str, path: str, end_id: int) -> np.ndarray:
     """Ids of one text, closed by ``end_id``."""
-    ids = byte_encoder(path).encode_to_numpy(text, allowed_special="all")
+    try:
+        ids = byte_encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row exceed its pattern's stack
+        ids = np.array(steady_encoder(path).encode(text, add_special_tokens=False).ids)
     return np.append(ids.astype("<u4"), np.uint32(end_id)).astype("<u4")
 
 

@@ -79,3 +79,10 @@ def test_shards_are_even_and_gapless(docs, texts, no_docs, spark):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "copy").otherwise(F.sha1(F.col("id").cast("string"))).alias("text"))
     sizes = [r["s"] for r in sharding.shard_by_bytes(many, 8).groupBy("shard").agg(F.sum("size").alias("s")).collect()]
     assert len(sizes) == 8 and max(sizes) < 1.06 * min(sizes)
+
+
+def test_endless_white_space(tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_500_000):
+        ids = packing.token_ids(text, path, 2)
+        assert ids[:-1].tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids and ids[-1] == 2
