@@ -30,7 +30,7 @@ LOCAL = r"[A-Za-z0-9._%+-]"
 STRICT = {
     "email": rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # Loose candidates: parts of longer numbers, national phone numbers, written-out addresses.
@@ -40,7 +40,10 @@ LOOSE = {
     "card": r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})(?![0-9])",
     "phone": r"(?:(?<![0-9])\+[0-9]{1,3}[ .-]?|(?<![0-9+])(?<![0-9]\.))\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?!\.?[0-9])",
 }
-CONTEXT = 24  # characters looked at on each side
+CONTEXT = 24  # characters looked at before a span
+PIECE = 4000
+# Long texts are read in pieces that end with a character no pattern can match, so no span is cut.
+PIECES = rf"(?s).{{{PIECE},}}?[^A-Za-z0-9._%+@()\[\] -]|.+"
 HINTS = {
     "email": r"(?i)mail|contact|write|addr", "ip": r"(?i)\bip\b|host|server|addr", "card": r"(?i)card|visa|credit|carte|tarjeta|karte",
     "phone": r"(?i)tel|phone|call|fax|mobile|cell|gsm",
@@ -73,6 +76,22 @@ def _valid(kind: str, s: Column) -> Column:
     return F.lit(True)
 
 
+def by_piece(text: Column, find: Callable[[Column, Column, Column], Column]) -> Column:
+    """Array of ``find(piece, lead, at)`` for each piece of a text; ``lead`` is what precedes it, ``at`` where it starts.
+
+    Work on the spans of a piece grows faster than their number, and a place late in a string takes
+    long to reach. Pieces bound both, so time grows with the length of a text.
+    """
+    def each(parts: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        starts = F.aggregate(parts, start, lambda s, p: F.struct(
+            (s["at"] + F.length(p)).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")), lambda s: s["all"])
+        return bind(starts, lambda at: F.transform(parts, lambda p, i: find(
+            p, F.coalesce(F.right(F.get(parts, i - 1), F.lit(CONTEXT)), F.lit("")), F.get(at, i))))
+
+    return bind(F.when(F.length(text) <= 2 * PIECE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0))), each)
+
+
 def find_spans(text: Column, pattern: str, kind: str) -> Column:
     """Array of (start, kind number, end, found) for the matches of a pattern; code points, end exclusive.
 
@@ -106,13 +125,15 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def loose_spans(text: Column, strict: Column) -> Column:
+def loose_spans(text: Column, strict: Column, lead: Column) -> Column:
     """Candidate spans with features; ``known`` tells whether the strict patterns found the same span.
 
-    Spans of a kind that overlap a strict span of that kind without being it are left out.
+    Spans of a kind that overlap a strict span of that kind without being it are left out. ``lead`` is what
+    comes before the text.
     """
     def describe(s: Column) -> Column:
         before = F.substring(text, F.greatest(s["start"] - CONTEXT + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT)))
+        before = F.right(F.concat(lead, before), F.lit(CONTEXT))
         after = F.substring(text, s["end"] + 1, F.lit(1))
         found, digits = s["found"], _digits(s["found"])
         hint = F.lit(False)
@@ -153,8 +174,9 @@ def trees_as_column(model: GBTClassificationModel) -> Callable[[Column], Column]
     return score
 
 
-def _bare(s: Column) -> Column:
-    return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
+def _moved(spans: Column, at: Column) -> Column:
+    """Spans without their further fields, ``at`` characters further on."""
+    return F.transform(spans, lambda s: F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end")))
 
 
 @dataclass
@@ -164,20 +186,24 @@ class Detector:
     score: Callable[[Column], Column] | None
     thresholds: list[float]
 
-    def spans(self, text: Column) -> Column:
-        """Struct of ``strict`` and ``all`` spans of a text, each sorted by start and kind."""
-        def further(strict: Column) -> Column:
-            order = strict if self.score is None else F.concat(strict, F.transform(
-                F.filter(loose_spans(text, strict), lambda s: ~s["known"] & (self.score(s["x"]) >= F.get(limits, s["kind"]))),
-                _bare))
-            return F.struct(strict.alias("strict"), F.sort_array(order).alias("all"))
-
+    def spans_of_piece(self, text: Column, lead: Column, at: Column) -> Column:
+        """Struct of ``strict`` and ``all`` spans, each sorted by start and kind."""
         limits = F.array(*map(F.lit, self.thresholds))
-        plain = F.transform(strict_spans(text), _bare)
         nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-        found = bind(F.sort_array(plain), further)
+
+        def further(strict: Column) -> Column:
+            order = strict if self.score is None else F.concat(strict, _moved(F.filter(
+                loose_spans(text, strict, lead), lambda s: ~s["known"] & (self.score(s["x"]) >= F.get(limits, s["kind"]))), F.lit(0)))
+            return F.struct(_moved(strict, at).alias("strict"), _moved(F.sort_array(order), at).alias("all"))
+
+        found = bind(F.sort_array(_moved(strict_spans(text), F.lit(0))), further)
         return F.when(text.rlike("[0-9@]|(?i:[(\\[]at[)\\]])"), found).otherwise(F.struct(nothing.alias("strict"), nothing.alias("all")))
 
+    def spans(self, text: Column) -> Column:
+        """Struct of ``strict`` and ``all`` spans of a text, each sorted by start and kind."""
+        return bind(by_piece(text, self.spans_of_piece), lambda found: F.struct(
+            F.flatten(F.transform(found, lambda f: f["strict"])).alias("strict"), F.flatten(F.transform(found, lambda f: f["all"])).alias("all")))
+
 
 def train(docs: DataFrame, text_col: str = "text") -> Detector:
     """Fit on every candidate of ``docs`` that the strict patterns confirm.
@@ -190,8 +216,10 @@ def train(docs: DataFrame, text_col: str = "text") -> Detector:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.where(text.rlike("[0-9@]")).select(
-        F.xxhash64(text).alias("t"), F.explode(bind(strict_spans(text), lambda s: loose_spans(text, s))).alias("s"))
-    part = F.pmod(F.xxhash64("t", "s.start", "s.kind"), F.lit(4)).alias("part")
+        F.xxhash64(text).alias("t"), F.explode(by_piece(text, lambda p, lead, at: F.struct(
+            at.alias("at"), bind(strict_spans(p), lambda s: loose_spans(p, s, lead)).alias("spans")))).alias("p")).select(
+        "t", "p.at", F.explode("p.spans").alias("s"))
+    part = F.pmod(F.xxhash64("t", F.col("at") + F.col("s.start"), "s.kind"), F.lit(4)).alias("part")
     known = cut_lineage(found.where("s.known").select("s.kind", "s.x", part).groupBy("kind", "x", "part").agg(F.count(F.lit(1)).alias("n")))
     real = known.select("kind", "x", "part", "n", F.lit(1.0).alias("label"))
 
@@ -223,15 +251,18 @@ def redact(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataF
     text = F.col(text_col)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
 
-    def rewrite(spans: Column) -> Column:
+    def rewrite(piece: Column, spans: Column) -> Column:
         def add(state: Column, s: Column) -> Column:
-            new = F.concat(state["parts"], F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"])))
+            new = F.concat(state["parts"], F.array(F.substring(piece, state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"])))
             return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], new).otherwise(state["parts"]).alias("parts"))
 
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-        return F.aggregate(spans, start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+        return F.aggregate(spans, start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(piece, s["at"] + 1, F.length(piece))))
+
+    def clean_piece(piece: Column, lead: Column, at: Column) -> Column:
+        return bind(detector.spans_of_piece(piece, lead, F.lit(0))["all"], lambda s: F.when(F.size(s) == 0, piece).otherwise(rewrite(piece, s)))
 
-    clean = bind(detector.spans(text)["all"], lambda s: F.when(F.size(s) == 0, text).otherwise(rewrite(s)))
+    clean = F.array_join(by_piece(text, clean_piece), "")
     return docs.withColumn(text_col, F.when(text.isNotNull(), clean))
 
 
