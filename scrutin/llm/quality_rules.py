@@ -19,6 +19,7 @@ from scrutin.session import cut_lineage
 
 BUCKETS = 10_000
 TRUSTED_LOST = 0.001  # share of the trusted documents that may score below the threshold
+STEPS = 10_000  # steps of 1 in which scores are counted to find that share
 SMOOTHING = 1.0
 
 
@@ -70,10 +71,11 @@ def with_pairs(h: Column) -> Column:
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of each bucket's probability in the ``trusted`` ids' texts and in all of ``docs`` (one number per bucket).
 
-    Only word buckets, two bytes each, travel to the join with the ids. Without trusted texts all are 0.
+    Only word buckets, two bytes each, travel to the join with the ids, at every size: the labels
+    grow with the corpus, so they are never sent to all tasks. Without trusted texts all are 0.
     """
     hashed = docs.select("doc_id", hashed_words(words_of(F.col("text"))).cast("array<short>").alias("h"))
-    marked = hashed.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    marked = hashed.join(trusted.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
     grams = marked.select("trusted", F.explode(bind(F.col("h").cast("array<int>"), with_pairs)).alias("bucket"))
     rows = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).collect()  # one per bucket at most
     weights = [0.0] * BUCKETS
@@ -103,7 +105,9 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     weights = gram_weights(whole, trusted)
     counted = cut_lineage(whole.select("doc_id", F.explode(F.array(text_rules(F.col("text"), weights))).alias("rules")).select("doc_id", "rules.*"))
-    threshold = counted.join(trusted, "doc_id", "left_semi").agg(F.percentile("fit", F.lit(TRUSTED_LOST))).first()[0] or 0.0
+    # scores are log ratios of at most a few dozen, so their steps are few however many documents there are
+    steps = counted.join(trusted, "doc_id", "left_semi").groupBy(F.floor(F.col("fit") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    threshold = (steps.agg(F.percentile("step", F.lit(TRUSTED_LOST), F.col("n"))).first()[0] or 0.0) / STEPS
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (counted.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("fit") >= threshold)))
