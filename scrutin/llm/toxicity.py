@@ -29,8 +29,10 @@ TRAINING_ROWS = 12_000
 MIN_SUPPORT = 5  # distinct preceding words in toxic documents
 MAX_CLEAN = 0.02  # share of a term's contexts that may lie in clean documents
 SHORTEST, LONGEST, FUZZY_FROM = 4, 24, 5  # letters of a stem, of a term, of a term that may be misspelled
+FUZZY_STEM_FROM = 7  # letters of a stem that may be misspelled: more, since any ending may follow
 END = "$"  # closes a whole word; no word contains it
 STEM = (-1, 0)
+NEAR_STEM = (-2, 1)  # a misspelled stem was read; further letters do not matter
 MEMO_WORDS = 300_000
 CONTEXT_WORDS = 6
 # Words that report speech or name a word as a word, in the languages of the corpus.
@@ -40,7 +42,23 @@ REPORTING = frozenset("said says called quoted wrote writes word term quote dit
 PRIOR = np.array([-4.0, 6.0, 1.5, -0.5, -0.5])
 
 _WORD = re.compile(r"\w+")
-_QUOTED = re.compile(r"\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
+_MARK = re.compile("[\"“”«»„\n]")
+CLOSING = {'"': '"', "“": "”", "«": "»", "„": "“"}
+
+
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where quotations begin and end. One ends with its own closing mark; a line end drops it."""
+    found, begin, close = [], 0, None
+    for m in _MARK.finditer(text):
+        mark = m[0]
+        if mark == close:
+            found.append((begin, m.end()))
+            close = None
+        elif mark == "\n":
+            close = None
+        elif close is None and mark in CLOSING:
+            begin, close = m.start(), CLOSING[mark]
+    return found
 
 
 def grow_lexicon(counts: dict[str, tuple[int, int]]) -> list[str]:
@@ -107,13 +125,15 @@ class Lexicon:
         """Number of the state with the nodes that one missing letter reaches."""
         if any(not edits and node in self.ends and not self.ends[node][0] for node, edits in state):
             return 1
+        if any(edits and node in self.ends and not self.ends[node][0] and self.ends[node][1] >= FUZZY_STEM_FROM for node, edits in state):
+            state = state | {NEAR_STEM}
         return self._number(frozenset(
             state | {(child, 1) for node, edits in state if not edits for child in self.children[node].values()}))
 
     def _step(self, state: int, letter: str) -> int:
         """Read a letter that matches, stands for another one, or is extra."""
-        after = set()
-        for node, edits in self.states[state]:
+        after = set(self.states[state] & {NEAR_STEM})
+        for node, edits in self.states[state] - after:
             if letter in self.children[node]:
                 after.add((self.children[node][letter], edits))
             if not edits:
@@ -122,7 +142,7 @@ class Lexicon:
         return self._closed(after)
 
     def edits(self, word: str) -> int:
-        """0 if ``word`` is a term or starts with a stem, 1 if it is one edit from a whole word, else 2."""
+        """0 if ``word`` is a term or starts with a stem, 1 if it is one edit from a whole word or starts one edit from a stem, else 2."""
         state, steps = self.start, self.steps
         for letter in word:
             if letter not in self.alphabet:
@@ -136,7 +156,7 @@ class Lexicon:
         ends = [(edits, *self.ends[node]) for node, edits in self.states[state] if node in self.ends]
         if any(not edits for edits, _, _ in ends):
             return 0
-        near = any(whole and length >= FUZZY_FROM for _, whole, length in ends)
+        near = NEAR_STEM in self.states[state] or any(whole and length >= FUZZY_FROM for _, whole, length in ends)
         return 1 if near and word not in self.ordinary else 2
 
     def kinds(self, words: list[str]) -> list[int]:
@@ -145,7 +165,7 @@ class Lexicon:
         if len(seen) > MEMO_WORDS:
             seen.clear()
         for w in set(words).difference(seen):
-            seen[w] = self.edits(w) if SHORTEST - 1 <= len(w) <= 2 * LONGEST else 2
+            seen[w] = self.edits(w) if len(w) >= SHORTEST - 1 else 2
         return [seen[w] for w in words]
 
     def evidence(self, text: str) -> np.ndarray:
@@ -157,7 +177,7 @@ class Lexicon:
         found[0] = 1
         if min(kinds, default=2) == 2:
             return found
-        quoted = [m.span() for m in _QUOTED.finditer(lower)]
+        quoted = quotations(lower)
         q = 0
         for i, (kind, m) in enumerate(zip(kinds, _WORD.finditer(lower))):
             if kind < 2:
