@@ -34,7 +34,7 @@ def edit_distance(a: str, b: str) -> int:
 
 def test_automaton_equals_edit_distance():
     rng = np.random.default_rng(1)
-    terms = ["abcab$", "bacba$", "cab", "aaccb$", "abca$"]
+    terms = ["abcab$", "bacba$", "cab", "aaccb$", "abca$", "bbcabca"]
     lexicon = toxicity.Lexicon(terms)
     for word in {"".join(rng.choice(list("abcx"), rng.integers(1, 9))) for _ in range(3000)}:
         expected = 2
@@ -44,6 +44,8 @@ def test_automaton_equals_edit_distance():
                 expected = min(expected, 0 if d == 0 else 1 if d == 1 and len(t) > 5 else 2)
             elif word.startswith(t):
                 expected = 0
+            elif len(t) >= 7 and any(edit_distance(word[:n], t) == 1 for n in range(6, 9)):
+                expected = min(expected, 1)
         assert lexicon.edits(word) == expected, word
 
 
@@ -54,6 +56,15 @@ def test_misspelling_and_quotation():
     assert plain > 0.7 and wrong > 0.7 and clean < quoted < plain and quoted < 0.7
 
 
+def test_long_words_and_long_quotations():
+    lexicon = toxicity.Lexicon(["grumble", "snort"])  # made-up insults
+    assert lexicon.kinds(["grumble" + "o" * 90, "grumbel" + "o" * 90, "snrot", "x" * 200]) == [0, 1, 2, 2]
+    assert lexicon.kinds(["grumblr" + "o" * 90, "grmble"]) == [1, 1]
+    long = "he went on " * 100
+    assert lexicon.score(f'"{long} grumble {long}"') < 0.7 < lexicon.score(f'" {long}\n grumble {long}"')
+    assert toxicity.quotations('a "b" c “d” „e“ «f\n» "g') == [(2, 5), (8, 11), (12, 15)]
+
+
 def test_scores_of_odd_rows(spark, docs, no_docs, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     lexicon, ranking = toxicity.learn(docs, labels), quality_ranking.learn(docs, labels)
@@ -151,6 +162,22 @@ def test_strict_spans_equal_the_patterns_and_all_holds_them(spark, detector):
     assert not spoiled["strict"] and {(x["start"], x["end"]) for x in spoiled["all"]} == {(0, 17), (18, 34)}
 
 
+def test_long_texts_are_read_whole(spark, detector):
+    """Spans of a long text are those of its lines, wherever pieces begin, and numbers take no undue time."""
+    rng = np.random.default_rng(6)
+    lines = [(PERSONAL[i] or "") + "".join(rng.choice(list("ab 1é,"), rng.integers(0, 30))) for i in rng.integers(0, len(PERSONAL), 900)]
+    texts = ["\n".join(lines), ", ".join(str(n) for n in rng.integers(10, 10**9, 100_000)), "+1 208 555 1177;" * 30_000]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").repartition(3)
+    got = {r["i"]: r for r in table.select("i", detector.spans(table.text).alias("s")).collect()}
+    for i, t in enumerate(texts):
+        assert [tuple(x) for x in got[i]["s"]["strict"]] == slow_spans(t)
+    alone = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, text string")
+    apart = sum(r[0] for r in alone.select(F.size(detector.spans(alone.text)["all"])).collect())
+    assert abs(len(got[0]["s"]["all"]) - apart) <= 0.01 * apart  # context reaches over line ends
+    clean = pii.redact(table, detector).orderBy("i").collect()
+    assert clean[2]["text"] == "[PHONE];" * 30_000
+
+
 def test_redaction(spark, docs, no_docs, detector):
     table = spark.createDataFrame([("🙂 a@b.co, 10.0.0.1!", 1), (None, 2), ("nothing", 3)], "text string, spans int")
     assert [r["text"] for r in pii.redact(table, detector).orderBy("spans").collect()] == ["🙂 [EMAIL], [IP]!", None, "nothing"]
