@@ -26,7 +26,7 @@ from scrutin.session import cut_lineage
 UNKNOWN = "und"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 TO_MARKS = bytes.maketrans(BREAKS + b"\t", b"." * len(BREAKS) + b" ")
-WORDS_AT_ONCE = 1 << 19  # words counted in one step; also keeps three word numbers within 63 bits
+WORDS_AT_ONCE = 1 << 18  # words counted in one step; also keeps three word numbers within 63 bits
 FILTER_BITS = 27  # size of a filter of phrases: 16 MB, however many phrases it holds
 LOOK_AHEAD = 2  # the first round goes down to the pair at this multiple of the wanted rank
 
