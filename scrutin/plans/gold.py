@@ -306,9 +306,10 @@ def commune_winner(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
                     round_even(-100.0 * F.col("_w.neg"), 2).alias("score_max"))
 
 
-def winner_tally(spark: SparkSession, root: str) -> DataFrame:
+def winner_tally(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
+                 min_population: int = MIN_POPULATION) -> DataFrame:
     """Communes won per candidate."""
-    return commune_winner(spark, root).groupBy("candidat").agg(F.count(F.lit(1)).alias("communes"))
+    return commune_winner(spark, root, year, min_population).groupBy("candidat").agg(F.count(F.lit(1)).alias("communes"))
 
 
 def first_row_shares(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
@@ -353,20 +354,20 @@ def past_election_top_candidates(spark: SparkSession, root: str, elections=PAST_
     return top_candidates(past_rows(spark, root, elections)).select("election", "candidat", "total_voix", "rank")
 
 
-def past_vote_shares(spark: SparkSession, root: str, elections=PAST_ELECTIONS,
-                     k: int = TOP_PAST_CANDIDATES) -> DataFrame:
+def past_vote_shares(spark: SparkSession, root: str, elections=PAST_ELECTIONS, k: int = TOP_PAST_CANDIDATES,
+                     year: int = ELECTION_YEAR, min_population: int = MIN_POPULATION) -> DataFrame:
     """Mean share per eligible commune of each past election's top labels.
 
     Shares are rounded per row, averaged over the rows where the label has a share, then
     rounded again. The mean is taken over integers (shares × 10^6) so it does not depend
     on summation order.
     """
-    return shared(spark, ("past_vote_shares", root, tuple(elections), k),
-                  lambda: _build_past_vote_shares(spark, root, elections, k))
+    return shared(spark, ("past_vote_shares", root, tuple(elections), k, year, min_population),
+                  lambda: _build_past_vote_shares(spark, root, elections, k, year, min_population))
 
 
-def _build_past_vote_shares(spark, root, elections, k):
-    rows = past_rows(spark, root, elections)
+def _build_past_vote_shares(spark, root, elections, k, year, min_population):
+    rows = past_rows(spark, root, elections, year, min_population)
     # At most k labels per election: a broadcast bounded by construction.
     top = F.broadcast(top_candidates(rows, k).select("election", "candidat"))
     kept = rows.join(top, ["election", "candidat"], "left_semi").where(F.col("part_voix").isNotNull())

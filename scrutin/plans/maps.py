@@ -36,12 +36,13 @@ def colour_of(label: Column, colours: dict[str, str]) -> Column:
 
 
 def map_layer(spark: SparkSession, root: str, colours: dict | None = None, year: int = gold.ELECTION_YEAR,
-              min_population: int = gold.MIN_POPULATION) -> DataFrame:
+              min_population: int = gold.MIN_POPULATION, shapes_root: str | None = None) -> DataFrame:
     """One row per boundary, left-joined to the commune dimension, winner and statistics.
 
-    ``colours`` fixes the colour of some labels; the others get distinct ones.
+    ``colours`` fixes the colour of some labels; the others get distinct ones. ``shapes_root`` holds
+    the boundaries when ``root`` is a stored Silver layer, which has none.
     """
-    shapes = read_boundaries(spark, root).select("code_geo", "geometry")
+    shapes = read_boundaries(spark, shapes_root or root).select("code_geo", "geometry")
     geo = gold.geo_dimension(spark, root, year, min_population).select("code_geo", "ville", "departement")
     win = gold.commune_winner(spark, root, year, min_population)
     stat = gold.stat_table(spark, root, year, min_population).select(
@@ -64,6 +65,7 @@ def winner_map_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_map_layer(spark: SparkSession, root: str, path: str, colours: dict | None = None,
-                    year: int = gold.ELECTION_YEAR, min_population: int = gold.MIN_POPULATION) -> str:
+                    year: int = gold.ELECTION_YEAR, min_population: int = gold.MIN_POPULATION,
+                    shapes_root: str | None = None) -> str:
     """Build the map layer and write it as the newest JSON feature table at ``path``; returns its folder."""
-    return add_version(map_layer(spark, root, colours, year, min_population), path, write_feature_table)
+    return add_version(map_layer(spark, root, colours, year, min_population, shapes_root), path, write_feature_table)

@@ -1,22 +1,24 @@
-"""Layer writers and the end-to-end run: raw tables to Silver, Gold, a model and winners.
+"""The warehouse: raw tables to Silver, Gold and reports, each layer built from the stored one before it.
 
-Each layer is a set of independent plans, each ending in a Parquet write that becomes
-the newest version of its table. Shared intermediates (eligibility, the commune
-dimension, feature rows) are computed once per session and reused by the plans that
-need them. An optional source that yields no rows is written empty, so a later run never
-reads a stale table left by an earlier one.
+A run writes its tables to a new folder and enters that folder last, so readers see all
+tables of a run or none, and a failed run leaves the earlier one in place. Gold jobs read
+the stored Silver tables, never the raw ones. A source that yields no rows is written
+empty, so a later job takes its documented fallback rather than a stale table.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrutin.plans import features, gold, maps, models, silver
-from scrutin.sources.versions import add_version, latest_version
+from scrutin.plans.silver import StoredSilver
+from scrutin.sources.tables import read_if_present
+from scrutin.sources.versions import add_version, enter_version, latest_version, next_version, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +26,8 @@ log = logging.getLogger(__name__)
 def silver_tables(spark: SparkSession, root: str, year: int = silver.ELECTION_YEAR) -> dict[str, DataFrame]:
     """The Silver tables of one election year, by name; survey unemployment covers every survey year."""
     return {
-        "elections_current": silver.current_ballots(spark, root, year),
-        "elections_past": silver.past_ballots(spark, root),
+        "elections_current": silver.stored_ballots(spark, root, [silver.current_election(year)]),
+        "elections_past": silver.stored_ballots(spark, root, silver.PAST_ELECTIONS),
         "elections_long": silver.silver_elections_long(spark, root),
         "geography": silver.silver_geography(spark, root, year),
         "marriages": silver.silver_marriages(spark, root, year),
@@ -71,8 +73,29 @@ def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     return {name: add_version(df, os.path.join(out, name)) for name, df in tables.items()}
 
 
+def store_together(tables: dict[str, DataFrame], folder: str, parallelism: int = 4) -> dict[str, str]:
+    """Write independent tables side by side below ``folder``; returns where each went."""
+    def store(name: str) -> str:
+        path = os.path.join(folder, name)
+        tables[name].write.parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(tables, pool.map(store, tables)))
+
+
 def write_silver_layer(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YEAR) -> dict:
-    return write_tables(silver_tables(spark, root, year), out)
+    """Store the Silver layer as the newest version of ``out``; returns the folder of each table."""
+    version = next_version(out)
+    tables = silver_tables(spark, root, year)
+    written = store_together({f"silver_{name}": df for name, df in tables.items()}, version)
+    enter_version(spark, version)
+    return {name: written[f"silver_{name}"] for name in tables}
+
+
+def stored_silver(spark: SparkSession, folder: str) -> StoredSilver:
+    """The newest Silver layer at ``folder``, to be given to Gold jobs, features and models as their data folder."""
+    return StoredSilver(latest_version(spark, folder))
 
 
 def write_gold_layer(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YEAR,
@@ -84,19 +107,62 @@ def run(spark: SparkSession, root: str, out: str, year: int = silver.ELECTION_YE
         min_population: int = gold.MIN_POPULATION, target: str | None = features.DEFAULT_TARGET,
         preset: str = "gb") -> dict:
     """Raw tables to Silver and Gold tables, an optional model of ``target``, and the winners' layer."""
-    written = {
-        "silver": write_silver_layer(spark, root, os.path.join(out, "silver"), year),
-        "gold": write_gold_layer(spark, root, os.path.join(out, "gold"), year, min_population),
-    }
+    written = {"silver": write_silver_layer(spark, root, os.path.join(out, "silver"), year)}
+    layer = stored_silver(spark, os.path.join(out, "silver"))
+    written["gold"] = write_gold_layer(spark, layer, os.path.join(out, "gold"), year, min_population)
     if target:
-        tt = features.build_training_table(spark, root, target, year, min_population)
+        tt = features.build_training_table(spark, layer, target, year, min_population)
         fit = models.fit_and_score(tt, preset, preset)
         written["model"] = models.save_fit(spark, root, fit, target, preset, year)
         log.info("model of %s: %s", target, fit.metrics.first().asDict())
-    written["map_layer"] = maps.write_map_layer(spark, root, os.path.join(out, "map_layer"), None, year, min_population)
+    written["map_layer"] = maps.write_map_layer(spark, layer, os.path.join(out, "map_layer"), None, year, min_population, root)
     return written
 
 
+# Tables of the Silver layer that a refresh publishes; the others are quarantines and cleaned events.
+PUBLISHED_SILVER = ("elections_current", "elections_past", "elections_long", "geography", "marriages", "deaths_by_dep",
+                    "births_by_dep", "unemployment_survey", "deaths_by_commune", "births_by_commune", "constituencies",
+                    "population_dep", "income", "education", "population_commune", "unemployment_dep")
+
+
+def refresh(spark: SparkSession, root: str, warehouse: str, year: int = silver.ELECTION_YEAR,
+            min_population: int = gold.MIN_POPULATION) -> DataFrame:
+    """Rebuild every table of the warehouse and list what was stored: layer, table and rows.
+
+    Tables go to ``<version>/<layer>/<table>`` below ``warehouse``, and the list beside them; tables
+    without rows are not listed. Running it again adds a version with the same tables.
+    """
+    version = next_version(warehouse)
+    layer = StoredSilver(os.path.join(version, "silver"))
+    stored: list[tuple[str, str, int]] = []
+
+    def store(name: str, tables: dict[str, DataFrame]) -> None:
+        for table, path in store_together(tables, os.path.join(version, name)).items():
+            stored.append((name, table, spark.read.parquet(path).count()))
+
+    cleaned = silver_tables(spark, root, year)
+    store("silver", {f"silver_{name}": cleaned[name] for name in PUBLISHED_SILVER})
+    at = (spark, layer, year, min_population)
+    store("gold", {
+        "geo_dimension": gold.geo_dimension(*at), "vote_bridges": gold.vote_bridges(*at),
+        "candidate_dimension": gold.candidate_dimension(spark, layer, year), "stat_table": gold.stat_table(*at),
+        "resultat_fact": gold.resultat_fact(*at), "current_vote_shares": gold.current_vote_shares(*at),
+        "past_vote_shares": gold.past_vote_shares(spark, layer, year=year, min_population=min_population),
+        "commune_features": features.commune_features(spark, layer, year=year, min_population=min_population)})
+    store("report", {
+        "commune_winner": gold.commune_winner(*at), "winner_tally": gold.winner_tally(*at),
+        "winner_map_layer": maps.map_layer(*at[:2], None, year, min_population, root)})
+    contents = os.path.join(version, "contents")
+    spark.createDataFrame([s for s in stored if s[2]], "layer string, table string, rows long").coalesce(1).write.parquet(contents)
+    enter_version(spark, version)
+    return spark.read.parquet(contents)
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse of the data in ``root`` and list its tables."""
+    return refresh(spark, root, os.path.join(output_folder(spark, root), "warehouse"))
+
+
 REQUIRED_SILVER = ("elections_current", "geography", "marriages")
 SILVER_NAMES = ("elections_current", "elections_past", "elections_long", "geography", "marriages",
                 "deaths_by_dep", "births_by_dep", "unemployment_survey", "deaths_by_commune",
@@ -111,10 +177,11 @@ def load_layer(spark: SparkSession, folder: str, names=None) -> dict:
     optional table is None, so the jobs built on it take their documented fallback.
     """
     names = list(names or SILVER_NAMES)
+    version = latest_version(spark, folder)
     out = {}
     for name in names:
-        path = latest_version(spark, os.path.join(folder, name))
-        out[name] = None if path is None else spark.read.parquet(path)
+        path = None if version is None else os.path.join(version, f"silver_{name}")
+        out[name] = path and read_if_present(lambda path=path: spark.read.parquet(path))
     missing = [n for n in REQUIRED_SILVER if n in names and out.get(n) is None]
     if missing:
         raise FileNotFoundError(f"required tables missing from {folder}: {missing}")

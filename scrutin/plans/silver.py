@@ -8,6 +8,9 @@ captured at the scan, never an order that a shuffle could change.
 
 from __future__ import annotations
 
+import os
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +54,23 @@ def current_election(year: int = ELECTION_YEAR) -> str:
     return f"{year}_presidentielle"
 
 
+class StoredSilver(str):
+    """The folder of a stored Silver layer; every later job takes it in place of the raw tables' folder.
+
+    It holds the tables of one election year, each in a folder named after the function that builds it.
+    """
+
+
+def kept_in_silver(build):
+    """Let a Silver job read its own stored table when it is given a :class:`StoredSilver` folder."""
+    @wraps(build)
+    def table(spark, root, *args, **kwargs):
+        if isinstance(root, StoredSilver):
+            return spark.read.parquet(os.path.join(root, build.__name__))
+        return build(spark, root, *args, **kwargs)
+    return table
+
+
 # ---------------------------------------------------------------------------------------
 # Elections
 # ---------------------------------------------------------------------------------------
@@ -68,7 +88,18 @@ def counted_stations(spark: SparkSession, root: str, elections) -> DataFrame:
     only lists communes or labels reads only that column.
     """
     elections = tuple(elections)
-    return shared(spark, ("counted_stations", root, elections), lambda: merge_stations(spark, root, elections))
+    merge = stations_of_ballots if isinstance(root, StoredSilver) else merge_stations
+    return shared(spark, ("counted_stations", root, elections), lambda: merge(spark, root, elections))
+
+
+def stations_of_ballots(spark: SparkSession, layer: StoredSilver, elections) -> DataFrame:
+    """The rows of :func:`merge_stations` that have a label, put together again from the stored ballots."""
+    ballots = [spark.read.parquet(os.path.join(layer, name)).select(*STORED_BALLOT_COLS)
+               for name in ("silver_elections_current", "silver_elections_past")]
+    rows = ballots[0].unionByName(ballots[1]).where(F.col("election").isin(*elections))
+    station = [c for c in STORED_BALLOT_COLS if c not in ("slot", "candidat", "voix")]
+    stations = rows.groupBy(*station).agg(F.sort_array(F.collect_list(F.struct("slot", "candidat", "voix"))).alias("slots"))
+    return stations.withColumnRenamed("libelle_dep", "libelle_departement").withColumn("has_label", F.lit(True))
 
 
 def election_rows(stations: DataFrame) -> DataFrame:
@@ -78,13 +109,15 @@ def election_rows(stations: DataFrame) -> DataFrame:
         normalize_department("code_departement").alias("code_dep"),
         F.trim("libelle_departement").alias("libelle_dep"),
         F.trim("libelle_commune").alias("libelle_commune"),
-        "inscrits", "votants", "exprimes", "published_at",
+        "inscrits", "votants", "exprimes", "published_at", "bureau",
         F.explode("slots").alias("_s"),
-    ).select("*", F.col("_s.candidat").alias("candidat"), F.col("_s.voix").alias("voix")).drop("_s")
+    ).select("*", "_s.*").drop("_s")
 
 
 _SILVER_ELECTION_COLS = ["result_id", "code_geo", "code_dep", "libelle_dep", "libelle_commune",
                          "inscrits", "votants", "exprimes", "candidat", "voix"]
+# What the stored ballots also hold, so that stations can be put together from them again.
+STORED_BALLOT_COLS = [*_SILVER_ELECTION_COLS, "election", "bureau", "slot", "published_at"]
 
 
 def current_ballots(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
@@ -92,6 +125,11 @@ def current_ballots(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -
     return election_rows(counted_stations(spark, root, [current_election(year)])).select(*_SILVER_ELECTION_COLS)
 
 
+def stored_ballots(spark: SparkSession, root: str, elections) -> DataFrame:
+    """Ballots with everything that later layers need: one row per counted polling row and label."""
+    return election_rows(counted_stations(spark, root, elections)).select(*STORED_BALLOT_COLS)
+
+
 def silver_elections_current(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Store the current election's ballots as a Silver table, replacing an earlier one."""
     return publish(spark, root, "silver/elections_current", current_ballots(spark, root, year))
@@ -127,6 +165,7 @@ def silver_elections_long(spark: SparkSession, root: str, election: str = LONG_L
 # Population and crime indicators
 # ---------------------------------------------------------------------------------------
 
+@kept_in_silver
 def silver_geography(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Population and indicator rates per (commune, year, indicator) for the year and the one before."""
     return shared(spark, ("silver_geography", root, year), lambda: _build_geography(spark, root, year))
@@ -193,16 +232,19 @@ def _count_by_department(spark, root, kind: str, out: str, year: int | None) ->
     )
 
 
+@kept_in_silver
 def silver_marriages(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Marriages of the election year per department."""
     return _count_by_department(spark, root, "MAR", "nb_mariages", year)
 
 
+@kept_in_silver
 def silver_deaths_by_dep(spark: SparkSession, root: str) -> DataFrame:
     """Deaths per department, all years (the source is not filtered by year)."""
     return _count_by_department(spark, root, "DEC", "nb_deces", None)
 
 
+@kept_in_silver
 def silver_births_by_dep(spark: SparkSession, root: str) -> DataFrame:
     """Births per department, all years."""
     return _count_by_department(spark, root, "NAIS", "nb_naissances", None)
@@ -256,6 +298,8 @@ def survey_unemployment(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_unemployment_survey(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Unweighted survey unemployment rate per region group for one survey year."""
+    if isinstance(root, StoredSilver):  # the stored table holds every survey year
+        return spark.read.parquet(os.path.join(root, "silver_unemployment_survey")).where(F.col("annee") == year)
     return survey_unemployment(spark, root).where(F.col("annee") == year)
 
 
@@ -275,16 +319,19 @@ def _commune_counts(spark, root, dataset: str, out: str, year: int) -> DataFrame
     return c.groupBy(zero_pad("geo", 5).alias("code_geo")).agg(F.sum(value).cast("long").alias(out))
 
 
+@kept_in_silver
 def silver_deaths_by_commune(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Commune deaths of the election year (final status only), values truncated then summed."""
     return _commune_counts(spark, root, "DECES_COM", "nb_deces", year)
 
 
+@kept_in_silver
 def silver_births_by_commune(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Commune births of the election year (final status only)."""
     return _commune_counts(spark, root, "NAIS_COM", "nb_naissances", year)
 
 
+@kept_in_silver
 def silver_population_dep(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Department population on 1 January of the election year: first readable row per department."""
     c = read_with_order(spark, root, "stat_cube",
@@ -297,6 +344,7 @@ def silver_population_dep(spark: SparkSession, root: str, year: int = ELECTION_Y
     return first_by(c, ["code_dep"], ["_row"], ["pop_dep"])
 
 
+@kept_in_silver
 def silver_population_commune(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Commune population of the election year summed per valid commune code."""
     c = _cube(spark, root, ["dataset", "geo", "geo_object", "time_period", "obs_value"])
@@ -307,6 +355,7 @@ def silver_population_commune(spark: SparkSession, root: str, year: int = ELECTI
     return c.groupBy("code_geo").agg(F.sum("v").alias("pop_commune"))
 
 
+@kept_in_silver
 def silver_education(spark: SparkSession, root: str, preferred: int = PREFERRED_EDUCATION_YEAR,
                      no_diploma=NO_DIPLOMA_PATTERN, higher=HIGHER_EDUCATION_CODES) -> DataFrame:
     """Share without diploma and with higher education per commune, for the preferred year."""
@@ -334,6 +383,7 @@ def silver_education(spark: SparkSession, root: str, preferred: int = PREFERRED_
 # Lookup tables: constituencies and income
 # ---------------------------------------------------------------------------------------
 
+@kept_in_silver
 def silver_constituencies(spark: SparkSession, root: str) -> DataFrame:
     """Each commune's first listed (constituency, region) pair."""
     m = read_with_order(spark, root, "constituency_map", ["commune_resid", "circo", "reg"])
@@ -341,6 +391,7 @@ def silver_constituencies(spark: SparkSession, root: str) -> DataFrame:
     return first_by(m, ["code_geo"], ["_row"], ["circo", "REG"])
 
 
+@kept_in_silver
 def silver_income(spark: SparkSession, root: str) -> DataFrame:
     """Median living standard and poverty rate per valid commune code, first row per code."""
     i = read_with_order(spark, root, "income_stats", ["codgeo", "med17", "tp6017"])
@@ -350,6 +401,7 @@ def silver_income(spark: SparkSession, root: str) -> DataFrame:
     return first_by(i, ["code_geo"], ["_row"], ["med_niveau_vie", "taux_pauvrette"])
 
 
+@kept_in_silver
 def silver_unemployment_dep(spark: SparkSession, root: str, year: int = ELECTION_YEAR) -> DataFrame:
     """Department unemployment rate for the year: mean over series of each series' quarterly mean."""
     cat = read_table(spark, root, "series_catalog", ["idbank", "zone_geo"])
