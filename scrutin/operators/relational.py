@@ -41,6 +41,21 @@ def first_valid_by(df: DataFrame, keys, order, columns) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, key: str, name: str, how: str = "full") -> DataFrame:
+    """Join two tables that hold each ``key`` once; a repeated key stops the job with ``name`` and the key.
+
+    The check is part of the plan: the rows of a key are counted as they meet for the join, so it
+    costs no pass of its own, and no result leaves the job unchecked.
+    """
+    def checked(df: DataFrame) -> DataFrame:
+        others = [c for c in df.columns if c != key]
+        once = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *(F.any_value(c).alias(c) for c in others))
+        message = F.concat(F.lit(f"{name}: {key} "), F.coalesce(F.col(key), F.lit("null")), F.lit(" is repeated"))
+        return once.where(F.when(F.col("_n") == 1, True).otherwise(F.raise_error(message).cast("boolean"))).drop("_n")
+
+    return checked(left).join(checked(right), key, how)
+
+
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Copy the columns of a one-row aggregate onto every row, as scalar subqueries.
 

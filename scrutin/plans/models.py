@@ -13,6 +13,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from scrutin.operators.relational import attach_scalar, dense_id
 from scrutin.plans import features as feat
+from scrutin.plans import gold
 from scrutin.plans.silver import ELECTION_YEAR
 from scrutin.session import checkpoint_dir, cut_lineage, files_state
 from scrutin.sources.tables import read_if_present
@@ -335,9 +337,7 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
 
     A candidate whose communes leave no rows to fit or to test on keeps a row with null metrics.
     """
-    from scrutin.plans.gold import candidate_dimension
-
-    labels = [r["label"] for r in candidate_dimension(spark, root, year).select("label").orderBy("label").collect()]
+    labels = [r["label"] for r in gold.candidate_dimension(spark, root, year).select("label").orderBy("label").collect()]
 
     def run(label):
         tt = feat.build_training_table(spark, root, label, year, report=False)
@@ -362,6 +362,47 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
     return per.unionByName(summary)
 
 
+def predicted_shares(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
+                     min_population: int = gold.MIN_POPULATION, parallelism: int = 4, **override) -> tuple[DataFrame, DataFrame]:
+    """Every candidate's predicted share in every commune of the training table, and those communes.
+
+    All candidates share the communes, features and test communes of the default target's training
+    table; no current share is among the features. One model per candidate learns from the
+    communes outside the test set in which the candidate has a share, and is saved. Returns
+    (code_geo, candidat, prediction) and (code_geo, is_test).
+    """
+    tt = feat.build_training_table(spark, root, year=year, min_population=min_population, report=False)
+    communes = cut_lineage(feat.assign_split(tt.df.drop("target")))
+    shares = gold.first_row_shares(spark, root, year, min_population).where(F.col("part_voix").isNotNull())
+    labels = [r["label"] for r in gold.candidate_dimension(spark, root, year).select("label").orderBy("label").collect()]
+
+    def run(label: str) -> DataFrame | None:
+        known = communes.join(shares.where(F.col("candidat") == label).select("code_geo", F.col("part_voix").alias("target")), "code_geo")
+        known = cut_lineage(known)
+        train, test = known.where(~F.col("is_test")), known.where("is_test")
+        if train.isEmpty():
+            return None
+        model = make_pipeline(tt.columns, "gb", **override).fit(train)
+        save_fit(spark, root, score(model, tt, tt.features, "shared_split", (train, test)), label, "shared_split", year)
+        return cut_lineage(model.transform(communes).select("code_geo", F.lit(label).alias("candidat"), "prediction"))
+
+    # Independent fits (one per label, a bounded list) run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = [p for p in pool.map(run, labels) if p is not None]
+    none = spark.createDataFrame([], "code_geo string, candidat string, prediction double")
+    return reduce(DataFrame.unionByName, found, none), communes.select("code_geo", "is_test")
+
+
+def predicted_commune_winners(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """The candidate with the highest predicted share in each commune, beside the actual winner."""
+    shares, communes = predicted_shares(spark, root, **settings)
+    best = shares.groupBy("code_geo").agg(F.min(F.struct((-F.col("prediction")).alias("lost"), "candidat")).alias("best"))
+    actual = gold.commune_winner(spark, root).select("code_geo", F.col("candidat").alias("actual_leader"))
+    out = communes.join(best, "code_geo", "left").join(actual, "code_geo", "left")
+    return out.select("code_geo", F.col("best.candidat").alias("predicted_leader"), (-F.col("best.lost")).alias("predicted_share"),
+                      "actual_leader", (F.col("best.candidat") == F.col("actual_leader")).alias("hit"), "is_test")
+
+
 METRICS_FILE_SCHEMA = ("election_year int, target string, metrics struct<MAE:double, RMSE:double, R2:double, "
                        "acc_1pt:double, acc_2pt:double, acc_3pt:double>")
 
