@@ -58,9 +58,10 @@ def _build_commune_features(spark, root, target, year, min_population):
 
 
 def bloc_features(spark: SparkSession, root: str, blocs: Blocs = Blocs(),
-                  election: str = BLOC_ELECTION) -> DataFrame:
-    """Right, left and centre blocs and two ratios from the 2012 presidential shares."""
-    shares = gold.past_vote_shares(spark, root, [election]).where(F.col("election") == election)
+                  election: str = BLOC_ELECTION, year: int = ELECTION_YEAR,
+                  min_population: int = gold.MIN_POPULATION) -> DataFrame:
+    """Right, left and centre blocs and two ratios from the shares of an earlier presidential election."""
+    shares = gold.past_vote_shares(spark, root, [election], year=year, min_population=min_population).where(F.col("election") == election)
     labels = sorted(set(blocs.right) | set(blocs.left) | set(blocs.centre))
     wide = shares.groupBy("code_geo").agg(*[
         F.max(F.when(F.col("candidat") == lab, F.col("part_voix"))).alias(f"_s_{i}")
@@ -121,7 +122,8 @@ def past_feature_name(election: str, label: str) -> str:
 
 def build_training_table(spark: SparkSession, root: str, target: str = DEFAULT_TARGET,
                          year: int = ELECTION_YEAR, min_population: int = gold.MIN_POPULATION,
-                         past_elections=silver.PAST_ELECTIONS, report: bool = True) -> TrainingTable:
+                         past_elections=silver.PAST_ELECTIONS, report: bool = True,
+                         bloc_election: str = BLOC_ELECTION) -> TrainingTable:
     """Leak-free, fully numeric features per commune; rows with any gap are dropped.
 
     Only elections before ``year`` give features: shares of the target election, or of later
@@ -130,18 +132,18 @@ def build_training_table(spark: SparkSession, root: str, target: str = DEFAULT_T
     is bounded metadata (at most fifteen labels per past election) read on the driver.
     """
     past_elections = [e for e in past_elections if int(e[:4]) < year]
-    past = gold.past_vote_shares(spark, root, past_elections) if past_elections else None
+    past = gold.past_vote_shares(spark, root, past_elections, year=year, min_population=min_population) if past_elections else None
     names = [] if past is None else [
         (r["election"], r["candidat"]) for r in
         past.select("election", "candidat").distinct().orderBy("election", "candidat").collect()]
-    bloc_columns = BLOC_COLUMNS if int(BLOC_ELECTION[:4]) < year else []
+    bloc_columns = BLOC_COLUMNS if int(bloc_election[:4]) < year else []
     features = INDICATORS + ["circo", "REG", "pop_dep"] + bloc_columns + [past_feature_name(e, c) for e, c in names]
     cols = feature_columns(len(features))
 
     def build():
         df = commune_features(spark, root, target, year, min_population)
         if bloc_columns:
-            df = df.join(bloc_features(spark, root), "code_geo", "left")
+            df = df.join(bloc_features(spark, root, election=bloc_election, year=year, min_population=min_population), "code_geo", "left")
         if names:
             df = df.join(past.groupBy("code_geo").agg(*[
                 F.max(F.when((F.col("election") == e) & (F.col("candidat") == c), F.col("part_voix")))
@@ -154,7 +156,7 @@ def build_training_table(spark: SparkSession, root: str, target: str = DEFAULT_T
         return df.select("code_geo", F.col("target").cast("double").alias("target"),
                          *[e.alias(c) for e, c in zip(exprs, cols)])
 
-    key = ("training_rows", root, target, year, min_population, tuple(past_elections), tuple(names))
+    key = ("training_rows", root, target, year, min_population, tuple(past_elections), tuple(names), bloc_election)
     df = shared(spark, key, build)
     kept = df.dropna(subset=["target", *cols])
     tt = TrainingTable(kept, features)

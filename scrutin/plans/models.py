@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -25,9 +26,9 @@ from pyspark.sql import types as T
 from scrutin.operators.relational import attach_scalar, dense_id
 from scrutin.plans import features as feat
 from scrutin.plans import gold
-from scrutin.plans.silver import ELECTION_YEAR
+from scrutin.plans.silver import ELECTION_YEAR, PAST_ELECTIONS
 from scrutin.session import checkpoint_dir, cut_lineage, files_state
-from scrutin.sources.tables import read_if_present
+from scrutin.sources.tables import WithPast, read_if_present
 
 SEED = 42
 TOLERANCES = (0.01, 0.02, 0.03)
@@ -311,24 +312,44 @@ def boosting_grid_search(spark: SparkSession, root: str, parallelism: int = 8) -
         F.lit(float(rate)).alias("rate"), F.lit(leaf).cast("int").alias("min_leaf"))
 
 
+def in_other_year(feature: str, years: int) -> str:
+    """The feature that plays the same part ``years`` later: a share in the election as long before its own target."""
+    found = re.fullmatch(r"(part_voix_.*_)(\d{4})(_[a-z]+)", feature)
+    return feature if found is None else f"{found[1]}{int(found[2]) + years}{found[3]}"
+
+
+def score_other_year(model: PipelineModel, features: list, tt: feat.TrainingTable, years: int) -> DataFrame | None:
+    """n, R2 and MAE of a saved model on the training table of an election ``years`` later (earlier if negative).
+
+    Features are matched by the part they play: shares of the previous presidential election stay
+    that, whatever its year. A label that did not stand then has no votes. None when the table
+    has no rows, no shares of earlier elections, or lacks another feature.
+    """
+    by_name = dict(zip(tt.features, tt.columns))
+    wanted = [(f, in_other_year(f, years)) for f in features]
+    shares = {g for f, g in wanted if f != g}
+    if any(f == g and f not in by_name for f, g in wanted) or (shares and not shares & set(by_name)) or tt.df.isEmpty():
+        return None
+    rows = tt.df.select("target", *[(F.col(by_name[g]) if g in by_name else F.lit(0.0)).alias(c) for (_, g), c in
+                                    zip(wanted, feat.feature_columns(len(wanted)))])
+    return regression_metrics(model.transform(rows)).select(F.col("n").cast("long"), "R2", "MAE")
+
+
 def holdout_year_evaluation(spark: SparkSession, root: str, holdout_year: int = 2012,
                             target: str = feat.DEFAULT_TARGET) -> DataFrame:
     """Score the saved boosting model on the feature rows built for another election year.
 
-    Skipped (no row) when the model, the feature columns or the rows are missing.
+    Years before the current tables come from the ``past_`` tables. Skipped (no row) when the
+    year's results, statistics or earlier elections are missing.
     """
-    empty = spark.createDataFrame([], "n bigint, R2 double, MAE double")
+    years = holdout_year - ELECTION_YEAR
+    past = [f"{int(e[:4]) + years}{e[4:]}" for e in PAST_ELECTIONS]
+    tt = feat.build_training_table(spark, WithPast(root), target, holdout_year, past_elections=past, report=False, bloc_election=past[0])
+    if tt.df.isEmpty():
+        return spark.createDataFrame([], "n bigint, R2 double, MAE double")
     fit = saved_boosting(spark, root, target)
-    model, features = fit.model, fit.features
-    tt = feat.build_training_table(spark, root, target, year=holdout_year, report=False)
-    if not set(features) <= set(tt.features) or tt.df.isEmpty():
-        return empty
-    # Re-map the saved feature order onto this table's positional columns.
-    by_name = dict(zip(tt.features, tt.columns))
-    rows = tt.df.select("target", *[F.col(by_name[f]).alias(c) for f, c in
-                                    zip(features, feat.feature_columns(len(features)))])
-    m = regression_metrics(model.transform(rows))
-    return m.select(F.col("n").cast("long"), "R2", "MAE")
+    scores = score_other_year(fit.model, fit.features, tt, years)
+    return spark.createDataFrame([], "n bigint, R2 double, MAE double") if scores is None else scores
 
 
 def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YEAR,

@@ -33,7 +33,7 @@ from scrutin.functions.numeric import round_even, row_mean, safe_ratio
 from scrutin.operators.relational import first_by, first_valid_by
 from scrutin.plans.feed import counted_rows, read_feed
 from scrutin.session import shared
-from scrutin.sources.tables import read_table, read_with_order, table_path
+from scrutin.sources.tables import read_table, read_with_order, table_files
 from scrutin.sources.versions import publish
 
 ELECTION_YEAR = 2017
@@ -408,14 +408,15 @@ def silver_unemployment_dep(spark: SparkSession, root: str, year: int = ELECTION
     cat = cat.where(F.trim("zone_geo").rlike(DEPARTMENT_ZONE)).select(
         truncate_to_long(to_number("idbank")).alias("_id"), department_prefix("zone_geo").alias("code_dep")
     )
-    # Quarter columns the file has for the year (a schema read, no data): a year without
+    # The file that has quarters of the year (a schema read, no data): a year without
     # published series gives an empty table rather than an error.
-    on_file = set(spark.read.parquet(table_path(root, "series_values")).columns)
-    quarters = [f"y{year}_t{q}" for q in (1, 2, 3, 4) if f"y{year}_t{q}" in on_file]
-    if not quarters:
+    names = [f"y{year}_t{q}" for q in (1, 2, 3, 4)]
+    files = [spark.read.parquet(f) for f in table_files(spark, root, "series_values")]
+    on_file = next((f for f in files if set(names) & set(f.columns)), None)
+    if on_file is None:
         return spark.createDataFrame([], "code_dep string, taux_chomage double")
-    vals = spark.read.parquet(table_path(root, "series_values")).select(
-        "idbank", *[F.col(q).cast("double").alias(q) for q in quarters])
+    quarters = [q for q in names if q in on_file.columns]
+    vals = on_file.select("idbank", *[F.col(q).cast("double").alias(q) for q in quarters])
     vals = vals.select(truncate_to_long(to_number("idbank")).alias("_id"),
                        row_mean(quarters).alias("_series_mean"))
     joined = vals.where(F.col("_id").isNotNull()).join(cat.where(F.col("_id").isNotNull()), "_id")

@@ -71,6 +71,25 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+class WithPast(str):
+    """A folder of raw tables whose ``past_`` tables are read together with those they extend.
+
+    Jobs for an election before the current one take it as their data folder. Its text differs
+    from the plain folder's, so that results shared within a session are kept apart.
+    """
+
+    def __new__(cls, root: str):
+        return super().__new__(cls, os.path.join(root, "."))
+
+
+def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The files of one raw table: its own, and its past extension where that is asked for and present."""
+    files, past = [table_path(root, name)], table_path(root, f"past_{name}")
+    if isinstance(root, WithPast) and read_if_present(lambda: spark.read.parquet(past)) is not None:
+        files.append(past)
+    return files
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """Read one raw table under its declared schema, keeping only ``columns`` if given.
 
@@ -78,11 +97,11 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     left out does not break the job.
     """
     schema = SCHEMAS.get(name)
-    path = table_path(root, name)
+    files = table_files(spark, root, name)
     if schema is None:
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(*files)
     else:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).parquet(*files)
     if columns is not None:
         df = df.select(*columns)
     return df

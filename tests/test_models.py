@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from scrutin.plans import features as feat
-from scrutin.plans import mining, models
+from scrutin.plans import gold, mining, models
 from tests.conftest import sf_dir
 
 
@@ -75,3 +75,34 @@ def test_no_feature_comes_from_the_target_election(spark):
     assert not [f for f in tables[2012].features if "2012" in f or f in feat.BLOC_COLUMNS]
     assert [f for f in tables[2017].features if "2012" in f] and set(feat.BLOC_COLUMNS) <= set(tables[2017].features)
     assert tables[2017].df.count() > 0
+
+
+def test_a_saved_model_scores_another_year(spark):
+    """A made-up second year with the same rule between shares and target, five years earlier."""
+    def table(year, n=200):
+        rng = np.random.default_rng(year)
+        x = rng.uniform(0, 1, (n, 3))
+        rows = [(f"{i:05d}", float(0.6 * a + 0.1 * b), *map(float, (a, b, c))) for i, (a, b, c) in enumerate(x)]
+        names = ["tauxSec", f"part_voix_A_{year - 5}_presidentielle", f"part_voix_B{year}_{year - 5}_legislative"]
+        return feat.TrainingTable(spark.createDataFrame(rows, ["code_geo", "target", *feat.feature_columns(3)]), names)
+
+    fit = models.fit_and_score(table(2017), "gb", maxIter=20)
+    other = models.score_other_year(fit.model, fit.features, table(2012), -5).first()
+    assert other["n"] == 200 and other["R2"] > 0.8
+    lacking = table(2012)
+    lacking.features[0] = "tauxDec"
+    assert models.score_other_year(fit.model, fit.features, lacking, -5) is None
+
+
+def test_every_commune_gets_a_predicted_winner(spark):
+    root = sf_dir("0.01")
+    got = models.predicted_commune_winners(spark, root, maxIter=2, maxDepth=2).toPandas()
+    table = feat.build_training_table(spark, root, report=False).df.select("code_geo").toPandas()
+    split = feat.train_test_assignment(spark, root).toPandas()
+    assert sorted(got["code_geo"]) == sorted(table["code_geo"])
+    assert dict(zip(got["code_geo"], got["is_test"])) == dict(zip(split["code_geo"], split["is_test"]))
+    assert got["predicted_leader"].notna().all() and (got["hit"] == (got["predicted_leader"] == got["actual_leader"])).all()
+    shares = gold.first_row_shares(spark, root).where("part_voix IS NOT NULL").toPandas()
+    learned = shares[shares["code_geo"].isin(got[~got["is_test"]]["code_geo"])]["candidat"].unique()
+    saved = models.scan_metrics(spark).where("model = 'shared_split'").toPandas()
+    assert sorted(saved["target"]) == sorted(learned)
