@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 LEAST_WORDS = 24
 LEAST_PERIODS = 3
 BLOCKS_AT_ONCE = 1 << 20  # blocks compared in one step
+WORDS_AT_ONCE = 1 << 17  # words of short texts handled together
 FOUND = "runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
 
@@ -133,6 +134,20 @@ def collapse(words: list[bytes], runs: list[tuple[int, int, int]]) -> list[bytes
     return [w for w, k in zip(words, keep.tolist()) if k]
 
 
+def _portions(texts: pd.Series) -> Iterator[list[list[bytes]]]:
+    """The words of the texts, a bounded number at a time (or one longer text)."""
+    held, size = [], 0
+    for t in texts:
+        words = t.encode("utf-8", "surrogatepass").split()
+        if held and size + len(words) > WORDS_AT_ONCE:
+            yield held
+            held, size = [], 0
+        held.append(words)
+        size += len(words)
+    if held:
+        yield held
+
+
 def periodic_runs(text: Column, least_words: int = LEAST_WORDS, least_periods: int = LEAST_PERIODS) -> Column:
     """Struct of ``runs``, ordered by start and period, and ``collapsed``, the text with each run cut to one period.
 
@@ -142,10 +157,11 @@ def periodic_runs(text: Column, least_words: int = LEAST_WORDS, least_periods: i
 
     @pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
-        words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-        found = runs_of_texts(words, least_words, least_periods)
-        listed = [[{"start": s, "length": n, "period": q} for s, n, q in found.get(i, [])] for i in range(len(words))]
-        kept = [b" ".join(collapse(w, found[i]) if i in found else w).decode("utf-8", "surrogatepass") for i, w in enumerate(words)]
+        listed, kept = [], []
+        for words in _portions(texts):
+            found = runs_of_texts(words, least_words, least_periods)
+            listed += [[{"start": s, "length": n, "period": q} for s, n, q in found.get(i, [])] for i in range(len(words))]
+            kept += [b" ".join(collapse(w, found[i]) if i in found else w).decode("utf-8", "surrogatepass") for i, w in enumerate(words)]
         return pd.DataFrame({"runs": pd.Series(listed, dtype=object), "collapsed": pd.Series(kept, dtype=object)})
 
     return find(F.coalesce(text, F.lit("")))
