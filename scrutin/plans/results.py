@@ -62,8 +62,12 @@ def department_vote_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def national_results(spark: SparkSession, root: str) -> DataFrame:
     """Labels ranked nationally per election by total counted votes."""
-    t = commune_vote_totals(spark, root)
-    n = t.groupBy("election", "candidat").agg(F.sum("voix").cast("long").alias("voix"))
+    return rank_nationally(commune_vote_totals(spark, root))
+
+
+def rank_nationally(totals: DataFrame) -> DataFrame:
+    """:func:`national_results` from the :func:`vote_totals` of all communes."""
+    n = totals.groupBy("election", "candidat").agg(F.sum("voix").cast("long").alias("voix"))
     # One partition per election over one row per label: bounded by the ballot size.
     by_election = Window.partitionBy("election")
     rank = F.row_number().over(by_election.orderBy(F.desc("voix"), F.asc("candidat")))
