@@ -309,7 +309,11 @@ def commune_winner(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
 def winner_tally(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
                  min_population: int = MIN_POPULATION) -> DataFrame:
     """Communes won per candidate."""
-    return commune_winner(spark, root, year, min_population).groupBy("candidat").agg(F.count(F.lit(1)).alias("communes"))
+    return tally(commune_winner(spark, root, year, min_population))
+
+
+def tally(winners: DataFrame) -> DataFrame:
+    return winners.groupBy("candidat").agg(F.count(F.lit(1)).alias("communes"))
 
 
 def first_row_shares(spark: SparkSession, root: str, year: int = ELECTION_YEAR,

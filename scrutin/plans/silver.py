@@ -45,7 +45,7 @@ PREFERRED_EDUCATION_YEAR = 2022
 NO_DIPLOMA_PATTERN = "001T003"
 HIGHER_EDUCATION_CODES = ("500T702_RP", "600_RP", "700_RP")
 
-_ELECTION_COLS = ["result_id", "election", "code_departement", "libelle_departement",
+ELECTION_COLS = ["result_id", "election", "code_departement", "libelle_departement",
                   "code_commune", "libelle_commune", "bureau", "inscrits", "votants",
                   "exprimes", "candidats", "published_at"]
 
@@ -61,6 +61,10 @@ class StoredSilver(str):
     """
 
 
+class StoredStations(StoredSilver):
+    """A stored Silver layer that holds the merged stations themselves, in the folder ``stations``."""
+
+
 def kept_in_silver(build):
     """Let a Silver job read its own stored table when it is given a :class:`StoredSilver` folder."""
     @wraps(build)
@@ -77,8 +81,11 @@ def kept_in_silver(build):
 
 def merge_stations(spark: SparkSession, root: str, elections) -> DataFrame:
     """Counted rows of the given elections with their labelled slots; ``has_label`` if there are any."""
-    c = counted_rows(read_feed(spark, root, _ELECTION_COLS), elections, slots=True)
-    return c.withColumn("has_label", F.size("slots") > 0)
+    return labelled_stations(read_feed(spark, root, ELECTION_COLS), elections)
+
+
+def labelled_stations(feed: DataFrame, elections=None) -> DataFrame:
+    return counted_rows(feed, elections, slots=True).withColumn("has_label", F.size("slots") > 0)
 
 
 def counted_stations(spark: SparkSession, root: str, elections) -> DataFrame:
@@ -88,6 +95,8 @@ def counted_stations(spark: SparkSession, root: str, elections) -> DataFrame:
     only lists communes or labels reads only that column.
     """
     elections = tuple(elections)
+    if isinstance(root, StoredStations):
+        return spark.read.parquet(os.path.join(root, "stations")).where(F.col("election").isin(*elections))
     merge = stations_of_ballots if isinstance(root, StoredSilver) else merge_stations
     return shared(spark, ("counted_stations", root, elections), lambda: merge(spark, root, elections))
 
