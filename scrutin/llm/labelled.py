@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_AT_ONCE = 16_384
+
 
 def held_out(id_col: Column, folds: int, fold: int) -> Column:
     """True for the rows kept for testing: CRC-32 of the id, written as text, modulo ``folds``."""
@@ -35,9 +37,12 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray, strength: floa
     """Weights of the most probable logistic model under a Gaussian prior around ``prior`` (Newton steps)."""
     w = prior.astype("float64").copy()
     for _ in range(steps):
-        p = sigmoid(x @ w)
-        slope = x.T @ (p - y) + strength * (w - prior)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + strength * np.eye(len(w))
+        slope, curve = strength * (w - prior), strength * np.eye(len(w))
+        for start in range(0, len(x), ROWS_AT_ONCE):
+            part = x[start:start + ROWS_AT_ONCE].astype("float64")
+            p = sigmoid(part @ w)
+            slope += part.T @ (p - y[start:start + ROWS_AT_ONCE])
+            curve += (part * (p * (1 - p))[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-8:

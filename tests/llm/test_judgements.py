@@ -79,6 +79,18 @@ def test_quality_on_held_out_documents(spark, small_dir):
     assert (got[1, 1] + got[0, 0]) / sum(got.values()) > 0.95
 
 
+def test_words_tell_texts_apart_that_look_alike(spark):
+    """Made-up texts of the same shape, good and poor ones from different words."""
+    rng = np.random.default_rng(4)
+    words = ["".join(chr(97 + c) for c in rng.integers(0, 26, 6)) for _ in range(80)]
+    rows = [(i, " ".join(rng.choice(words[:50] if i % 2 else words[30:], 60)), i % 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = quality_ranking.learn(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    tested = table.where(held_out(F.col("doc_id"), 4, 2)).select("quality", quality_ranking.quality(ranking, F.col("text")).alias("score")).collect()
+    right = sum((r["score"] >= quality_ranking.ACCEPT) == (r["quality"] == 1) for r in tested)
+    assert len(tested) > 100 and right > 0.95 * len(tested)
+
+
 def test_held_out_follows_the_checksum(spark):
     import zlib
 
