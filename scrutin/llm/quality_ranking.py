@@ -3,15 +3,20 @@
 A Bradley-Terry model gives each document a strength, linear in features of its text, so that
 of two documents the stronger is the better with the logistic probability of their
 difference. The features are how a text looks and how often its words and pairs of words fall into
-hashed buckets. The model is fitted on pairs of a labelled good and a labelled poor document. A quantile
-of the strengths, at the share of poor documents, is the cut between the two.
+hashed buckets. The model is fitted on pairs of a labelled good and a labelled poor document, and every
+labelled document outside the test fold takes part: they are dealt into blocks, paired within their block,
+and each step of the fit adds up the blocks where they lie. A quantile of all their strengths, at the share
+of poor documents, is the cut between the two.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -19,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from scrutin.llm.labelled import fit_logistic, held_out, sigmoid, training_rows
+from scrutin.llm.labelled import held_out, logistic_sums, most_probable, sigmoid, training_labels
+from scrutin.session import cut_lineage
 
-TRAINING_ROWS = 20_000
-PAIRS_EACH = 8  # good documents that each poor one is compared with
+BLOCK_ROWS = 4096  # labelled documents that are paired with each other, about
+PAIRS_EACH = 8  # comparisons of each document of the rarer kind, at least
 ACCEPT = 0.7  # score at the cut
 BUCKETS = 256
 DAMPING = 100  # added to a text's count of words and pairs, so that a few words say little
@@ -33,7 +39,7 @@ _MARKS = re.compile(r"[#*$%&|<>=~^\\{}\[\]@]")
 def features(text: str) -> np.ndarray:
     """All features of a text."""
     words = text.split()
-    return np.concatenate([surface(text, words), word_rates(words)])
+    return np.concatenate([surface(text, words), word_rates(words)]).astype("float32")
 
 
 def word_rates(words: list[str]) -> np.ndarray:
@@ -76,55 +82,121 @@ class Ranking:
         return sigmoid(self.slope * (self.strength(x) - self.cut) + np.log(ACCEPT / (1 - ACCEPT)))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray) -> Ranking:
-    """Fit on features ``x`` and labels; with one class only, every document gets the score at the cut."""
-    width = x.shape[1]
-    if not good.any() or good.all():
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 1.0)
-    centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
+def pairs(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the better and the poorer document of each pair; every row is in one, if there are both kinds."""
+    better, poorer = np.flatnonzero(good), np.flatnonzero(~good)
+    if not len(better) or not len(poorer):
+        return better[:0], poorer[:0]
+    n = max(len(better), len(poorer), PAIRS_EACH * min(len(better), len(poorer)))
+    return better[np.arange(n) % len(better)], np.random.default_rng(7).permutation(poorer[np.arange(n) % len(poorer)])
+
+
+def blocks_of(described: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows outside the test fold in blocks: their features as one matrix, and which are good."""
+    ids = training_labels(labels, "quality", 4, 2)
+    n = max(1, math.ceil(ids.count() / BLOCK_ROWS))
+    rows = described.join(ids, F.col("doc_id") == F.col("_id")).select(F.xxhash64("doc_id", "x").alias("place"), "x", "label")
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("place")
+        return pd.DataFrame({"x": [np.stack(block["x"]).astype("float32").tobytes()], "good": [(block["label"] == 1).to_numpy().tobytes()]})
+
+    return rows.withColumn("block", F.pmod("place", F.lit(n))).groupBy("block").applyInPandas(pack, "x binary, good binary")
+
+
+def fit_ranking(blocks: DataFrame) -> Ranking:
+    """Fit on all rows of all blocks; with one class only, every document gets the score at the cut."""
+    width = len(features(""))
+    plain = Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 1.0)
+    if blocks.isEmpty():
+        return plain
+
+    def total(part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum of ``part(features, good)`` over the blocks; only sums leave them."""
+        def of(row):
+            return part(np.frombuffer(row["x"], "float32").reshape(-1, width).astype("float64"), np.frombuffer(row["good"], "bool"))
+
+        return blocks.rdd.map(of).treeReduce(add)
+
+    sums = total(lambda x, good: np.stack([x.sum(axis=0), (x * x).sum(axis=0), np.full(width, len(x)), np.full(width, good.sum())]))
+    rows, n_good = sums[2, 0], sums[3, 0]
+    if n_good in (0, rows):
+        return plain
+    centre = sums[0] / rows
+    scale = np.sqrt(np.maximum(sums[1] / rows - centre ** 2, 0)) + 1e-3
     scale[-BUCKETS:] *= np.sqrt(BUCKETS)  # all buckets together weigh as much beforehand as one other feature
-    z = (x - centre) / scale
-    pick = np.random.default_rng(7).integers(0, good.sum(), size=(int((~good).sum()), PAIRS_EACH))
-    gaps = z[good].astype("float32")[pick]
-    gaps -= z[~good].astype("float32")[:, None, :]
-    gaps = gaps.reshape(-1, width)
-    weights = fit_logistic(gaps, np.ones(len(gaps)), np.zeros(width), 1.0)
-    strength = z @ weights
-    cut = np.quantile(strength, (~good).mean())
-    slope = fit_logistic(np.stack([np.ones(len(strength)), strength - cut], axis=1), good.astype("float64"), np.array([0.0, 1.0]), 1.0)[1]
-    return Ranking(centre, scale, weights, float(cut), float(max(slope, 1e-3)))
+
+    def compared(w: np.ndarray) -> np.ndarray:
+        def part(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+            better, poorer = pairs(good)
+            z = ((x - centre) / scale).astype("float32")
+            return logistic_sums(z[better] - z[poorer], np.ones(len(better)), w)
+
+        return total(part)
+
+    ranking = Ranking(centre, scale, most_probable(compared, np.zeros(width), 1.0), 0.0, 1.0)
+    ranking.cut = cut_between(blocks, ranking, float(1 - n_good / rows))
+
+    def separated(w: np.ndarray) -> np.ndarray:
+        return total(lambda x, good: logistic_sums(np.stack([np.ones(len(x)), ranking.strength(x) - ranking.cut], axis=1), good, w))
+
+    ranking.slope = float(max(most_probable(separated, np.array([0.0, 1.0]), 1.0)[1], 1e-3))
+    return ranking
+
+
+def cut_between(blocks: DataFrame, ranking: Ranking, poor: float) -> float:
+    """The strength that the share ``poor`` of all labelled documents stays below, between two neighbouring strengths."""
+    def strengths(parts):
+        for part in parts:
+            for x in part["x"]:
+                yield pd.DataFrame({"s": ranking.strength(np.frombuffer(x, "float32").reshape(-1, len(ranking.centre)))})
+
+    found = blocks.mapInPandas(strengths, "s double")
+    below = found.agg(F.percentile_approx("s", poor)).first()[0]
+    above = found.where(F.col("s") > below).agg(F.min("s")).first()[0]
+    return below if above is None else below + (above - below) * (1 - poor)
 
 
 def feature_column(text: Column) -> Column:
-    @pandas_udf("array<double>")
+    @pandas_udf("array<float>")
     def describe(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    return describe(text)
+    return describe(F.coalesce(text, F.lit("")))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Ranking:
-    """Fit on at most ``max_rows`` labelled rows outside the test fold; their features reach the driver, no texts."""
-    rows = training_rows(docs, labels, "quality", 4, 2, max_rows)
-    known = rows.select("label", feature_column(F.col("text")).alias("x")).toArrow()
-    x = np.concatenate([np.empty(0), *(part.flatten().to_numpy() for part in known["x"].chunks)])
-    return fit_ranking(x.reshape(known.num_rows, len(features(""))), known["label"].to_numpy() == 1)
+def described_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, x): every document's features, stored once to learn from and to score."""
+    return cut_lineage(docs.select("doc_id", feature_column(F.col("text")).alias("x")))
 
 
-def quality(ranking: Ranking, text: Column) -> Column:
-    """Score column from 0 to 1 (a null text scores as an empty one)."""
+def learn(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Fit on all labelled documents outside the test fold."""
+    return learn_described(described_documents(docs), labels)
+
+
+def learn_described(described: DataFrame, labels: DataFrame) -> Ranking:
+    return fit_ranking(cut_lineage(blocks_of(described, labels)))
+
+
+def described_quality(ranking: Ranking, x: Column) -> Column:
+    """Score column from 0 to 1 of documents whose features are known."""
 
     @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        x = np.array([features(t) for t in texts]).reshape(len(texts), len(ranking.centre))
-        return pd.Series(ranking.score(x), dtype="float64")
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(ranking.score(np.array(rows.tolist(), "float64").reshape(len(rows), len(ranking.centre))), dtype="float64")
+
+    return score(x)
 
-    return score(F.coalesce(text, F.lit("")))
+
+def quality(ranking: Ranking, text: Column) -> Column:
+    """Score column from 0 to 1 (a null text scores as an empty one)."""
+    return described_quality(ranking, feature_column(text))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score, and whether it reaches 0.7."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    ranking = learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return (docs.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), quality(ranking, F.col("text")).alias("score"))
+    docs = described_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    ranking = learn_described(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return (docs.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), described_quality(ranking, F.col("x")).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPT).cast("int")))

@@ -91,6 +91,24 @@ def test_words_tell_texts_apart_that_look_alike(spark):
     assert len(tested) > 100 and right > 0.95 * len(tested)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """Among very many good texts, made up here, one poor text is enough to learn from, whichever it is."""
+    ids = spark.range(30_000).select(F.col("id").alias("doc_id"))
+    learned = ids.where(~held_out(F.col("doc_id"), 4, 2))
+    last = learned.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    labels = ids.select("doc_id", (F.col("doc_id") != last).cast("int").alias("quality"))
+    docs = ids.select("doc_id", F.when(F.col("doc_id") == last, "### $$$ ###").otherwise("a fine plain day").alias("text"))
+    ranking = quality_ranking.learn(docs, labels)
+    good, poor = (ranking.score(quality_ranking.features(text)) for text in ("a fine plain day", "### $$$ ###"))
+    assert poor < quality_ranking.ACCEPT <= good
+
+
+def test_every_labelled_document_is_compared():
+    for n_good, n_poor in ((5, 5), (1, 40), (40, 1), (9, 4), (200, 3)):
+        better, poorer = quality_ranking.pairs(np.arange(n_good + n_poor) < n_good)
+        assert set(better) == set(range(n_good)) and set(poorer) == set(range(n_good, n_good + n_poor))
+
+
 def test_held_out_follows_the_checksum(spark):
     import zlib
 
