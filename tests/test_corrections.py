@@ -27,6 +27,17 @@ def test_upsert_in_any_order_gives_the_latest_results(spark, tmp_path):
         assert {tuple(r) for r in got.select("election", "code_geo", "bureau", "result_id").collect()} == expected
 
 
+def test_ballots_are_sorted_only_within_their_stations_share(spark):
+    """Scan tasks are as large as the files make them, so no ballot is sorted before it reaches its station's task."""
+    rows = [(i, "2017_presidentielle", "01", "004", str(i % 3), [("MARTIN", i)], i) for i in range(9)]
+    feed = spark.createDataFrame(rows, "result_id long, election string, code_departement string, code_commune string, bureau string, "
+                                       "candidats array<struct<nom:string,voix:long>>, published_at long")
+    merged = feed_jobs.counted_rows(feed.withColumn("published_at", F.timestamp_seconds("published_at")), slots=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+    assert sorted((r["bureau"], r["result_id"], r["slots"][0]["voix"]) for r in merged.collect()) == [("0", 6, 6), ("1", 7, 7), ("2", 8, 8)]
+
+
 def test_changed_files_give_new_shared_results(spark, tmp_path):
     path = str(tmp_path / "in")
 
