@@ -43,3 +43,8 @@ def test_a_repeated_key_stops_the_join_with_the_name(spark):
         join_one_to_one(once, twice, "k", "income").count()
     got = join_one_to_one(once, twice.distinct().withColumn("y", feed.F.lit(3)), "k", "income").orderBy("k").collect()
     assert [tuple(r) for r in got] == [("a", 1, 3), ("b", 2, None)]
+
+
+def test_outliers_merge_the_feed_once(spark, folder):
+    files = checks.bureau_outliers(spark, folder).inputFiles()
+    assert files and not any("poll_results" in f for f in files)
