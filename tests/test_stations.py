@@ -45,3 +45,17 @@ def test_a_large_feed_is_merged_by_more_tasks(spark, root, monkeypatch):
     monkeypatch.setattr(feed, "ROWS_PER_TASK", 1)
     merged = feed.counted_rows(feed.read_feed(spark, root), slots=True)
     assert merged.rdd.getNumPartitions() == 16 and merged.count() == 16
+
+
+def test_an_election_is_merged_once(spark, root, monkeypatch):
+    merged, merge = [], silver.merge_stations
+    monkeypatch.setattr(silver, "merge_stations", lambda s, r, elections: merged.extend(elections) or merge(s, r, elections))
+    assert silver.counted_stations(spark, root, ["2012_presidentielle"]).count() == 8
+    assert silver.counted_stations(spark, root, ["2012_presidentielle", "2017_presidentielle"]).count() == 16
+    assert merged == ["2012_presidentielle", "2017_presidentielle"]
+
+
+def test_past_ballots_stay_where_they_are(spark, root, no_small_tables):
+    rows = gold.past_rows(spark, root, ["2012_presidentielle"])
+    assert "Exchange hashpartitioning" not in plan(rows)
+    assert {r["part_voix"] for r in rows.where("candidat = 'MARTIN'").collect()} == {0.4, 0.42, 0.44, 0.46}
