@@ -59,3 +59,14 @@ def test_past_ballots_stay_where_they_are(spark, root, no_small_tables):
     rows = gold.past_rows(spark, root, ["2012_presidentielle"])
     assert "Exchange hashpartitioning" not in plan(rows)
     assert {r["part_voix"] for r in rows.where("candidat = 'MARTIN'").collect()} == {0.4, 0.42, 0.44, 0.46}
+
+
+def test_late_results_leave_other_stored_stations_in_place(spark, root, tmp_path, no_small_tables, monkeypatch):
+    plans, store = {}, updates.store_together
+    monkeypatch.setattr(updates, "store_together", lambda tables, folder: plans.update(
+        {f"{os.path.basename(folder)} {name}": plan(df) for name, df in tables.items()}) or store(tables, folder))
+    rows = feed.read_feed(spark, root)
+    updates.apply_results(spark, rows.where("code_commune = '001'"), root, str(tmp_path / "store"))
+    version = updates.apply_results(spark, rows.where("code_commune = '002'"), root, str(tmp_path / "store"))
+    assert "Exchange hashpartitioning" not in plans["merged stations"]
+    assert updates.table(spark, version, "commune_winner").count() == 2
