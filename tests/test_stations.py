@@ -61,6 +61,16 @@ def test_past_ballots_stay_where_they_are(spark, root, no_small_tables):
     assert {r["part_voix"] for r in rows.where("candidat = 'MARTIN'").collect()} == {0.4, 0.42, 0.44, 0.46}
 
 
+def test_stations_are_read_from_stored_ballots_without_grouping(spark, root, tmp_path):
+    layer = StoredSilver(tmp_path / "layer")
+    for name, election in (("current", "2017_presidentielle"), ("past", "2012_presidentielle")):
+        silver.stored_ballots(spark, root, [election]).write.parquet(os.path.join(layer, f"silver_elections_{name}"))
+    stations = silver.stations_of_ballots(spark, layer, ["2017_presidentielle"])
+    assert "Exchange" not in plan(stations)
+    wanted = silver.counted_stations(spark, root, ["2017_presidentielle"])
+    assert sorted(stations.select("result_id", "slots").collect()) == sorted(wanted.select("result_id", "slots").collect())
+
+
 def test_late_results_leave_other_stored_stations_in_place(spark, root, tmp_path, no_small_tables, monkeypatch):
     plans, store = {}, updates.store_together
     monkeypatch.setattr(updates, "store_together", lambda tables, folder: plans.update(
