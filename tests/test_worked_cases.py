@@ -69,3 +69,12 @@ def test_repeated_label_keeps_first_slot(spark):
                                "candidats array<struct<nom:string,voix:bigint>>")
     got = [(s["slot"], s["candidat"], s["voix"]) for s in df.select(labelled_slots().alias("s")).first()["s"]]
     assert got == [(0, "A", 5), (1, "B", 2), (4, "a", 1)]
+
+
+def test_ballots_without_repeats_or_names(spark):
+    from scrutin.plans.feed import labelled_slots
+
+    df = spark.createDataFrame([(1, [("B", 5), ("A", None)]), (2, []), (3, None), (4, [(None, 1)])],
+                               "id int, candidats array<struct<nom:string,voix:bigint>>")
+    got = {r["id"]: r["s"] and [tuple(s) for s in r["s"]] for r in df.select("id", labelled_slots().alias("s")).collect()}
+    assert got == {1: [(0, "B", 5), (1, "A", None)], 2: [], 3: None, 4: []}
