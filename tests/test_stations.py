@@ -80,3 +80,10 @@ def test_late_results_leave_other_stored_stations_in_place(spark, root, tmp_path
     version = updates.apply_results(spark, rows.where("code_commune = '002'"), root, str(tmp_path / "store"))
     assert "Exchange hashpartitioning" not in plans["merged stations"]
     assert updates.table(spark, version, "commune_winner").count() == 2
+
+
+def test_past_ballots_are_opened_once(spark, root):
+    shares = gold._build_past_vote_shares(spark, root, ["2012_presidentielle"], 1, 2017, 10_000)
+    assert "Generate" not in plan(shares)  # what is left to do starts from sums per commune and label
+    assert sorted(map(tuple, shares.collect())) == [
+        ("2012_presidentielle", "01001", "PETIT", 0.57), ("2012_presidentielle", "01002", "PETIT", 0.57)]
