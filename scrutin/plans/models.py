@@ -31,6 +31,8 @@ from scrutin.session import checkpoint_dir, cut_lineage, files_state
 from scrutin.sources.tables import WithPast, read_if_present
 
 SEED = 42
+# Training rows held by one task of a boosting fit.
+ROWS_PER_TASK = 10_000
 TOLERANCES = (0.01, 0.02, 0.03)
 
 # Model presets (trees, depth, leaf size, learning rate) of the vote-share regressors.
@@ -71,6 +73,17 @@ def make_pipeline(features, preset: str = "gb", **override) -> Pipeline:
     return Pipeline(stages=[assembler, make_regressor(kind, **params)])
 
 
+def fit_pipeline(train: DataFrame, features, preset: str = "gb", **override) -> PipelineModel:
+    """Fit a preset on the columns ``features`` of the training rows.
+
+    Boosting runs about a thousand short jobs one after another. Each costs more with every task,
+    so the rows lie in no more partitions than they fill.
+    """
+    if PRESETS[preset][0] == "gbt":
+        train = train.coalesce(max(1, -(-train.count() // ROWS_PER_TASK)))
+    return make_pipeline(features, preset, **override).fit(train)
+
+
 def regression_metrics(pred: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
     """One row: n, MAE, RMSE, R2 (1 - MSE / population variance of the label), accuracy at tolerances."""
     err = F.col(prediction) - F.col(label)
@@ -111,7 +124,7 @@ def fit_and_score(tt: feat.TrainingTable, preset: str = "gb", name: str | None =
     chosen = list(features or tt.features)
     by_name = dict(zip(tt.features, tt.columns))
     parts = split_training(tt, seed)
-    model = make_pipeline([by_name[f] for f in chosen], preset, **override).fit(parts[0])
+    model = fit_pipeline(parts[0], [by_name[f] for f in chosen], preset, **override)
     return score(model, tt, chosen, name or preset, parts)
 
 
@@ -254,7 +267,7 @@ def block_cross_validation(spark: SparkSession, root: str, k: int = 5, paralleli
         train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
         if test.isEmpty() or train.isEmpty():
             return (f, test.count(), None, None)  # nothing to fit or to score
-        model = make_pipeline(tt.columns, "gb").fit(train)
+        model = fit_pipeline(train, tt.columns)
         m = regression_metrics(model.transform(test)).first()
         return (f, int(m["n"]), m["R2"], m["MAE"])
 
@@ -403,7 +416,7 @@ def predicted_shares(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
         train, test = known.where(~F.col("is_test")), known.where("is_test")
         if train.isEmpty():
             return None
-        model = make_pipeline(tt.columns, "gb", **override).fit(train)
+        model = fit_pipeline(train, tt.columns, **override)
         save_fit(spark, root, score(model, tt, tt.features, "shared_split", (train, test)), label, "shared_split", year)
         return cut_lineage(model.transform(communes).select("code_geo", F.lit(label).alias("candidat"), "prediction"))
 

@@ -106,3 +106,15 @@ def test_every_commune_gets_a_predicted_winner(spark):
     learned = shares[shares["code_geo"].isin(got[~got["is_test"]]["code_geo"])]["candidat"].unique()
     saved = models.scan_metrics(spark).where("model = 'shared_split'").toPandas()
     assert sorted(saved["target"]) == sorted(learned)
+
+
+def test_boosting_rows_lie_in_few_partitions(spark, monkeypatch):
+    class Fit:
+        def fit(self, train):
+            return train.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "make_pipeline", lambda *args, **params: Fit())
+    rows = planted_table(spark).df.repartition(8)
+    assert (models.fit_pipeline(rows, []), models.fit_pipeline(rows, [], "rf")) == (1, 8)
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 50)
+    assert models.fit_pipeline(rows, []) == 5
