@@ -116,14 +116,15 @@ def split_training(tt: feat.TrainingTable, seed: int = SEED):
 
 
 def fit_and_score(tt: feat.TrainingTable, preset: str = "gb", name: str | None = None,
-                  features=None, seed: int = SEED, **override) -> FitResult:
+                  features=None, seed: int = SEED, parts=None, **override) -> FitResult:
     """Split, fit on the training rows and score the test rows.
 
-    ``features`` selects a subset of ``tt.features`` by display name (all by default).
+    ``features`` selects a subset of ``tt.features`` by display name (all by default); ``parts``
+    are the training and test rows if they are split already.
     """
     chosen = list(features or tt.features)
     by_name = dict(zip(tt.features, tt.columns))
-    parts = split_training(tt, seed)
+    parts = parts or split_training(tt, seed)
     model = fit_pipeline(parts[0], [by_name[f] for f in chosen], preset, **override)
     return score(model, tt, chosen, name or preset, parts)
 
@@ -375,9 +376,10 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
 
     def run(label):
         tt = feat.build_training_table(spark, root, label, year, report=False)
-        if any(part.isEmpty() for part in split_training(tt)):
+        parts = split_training(tt)
+        if any(part.isEmpty() for part in parts):
             return (year, label, *[None] * 6)
-        fit = fit_and_score(tt, "gb", "boosting")
+        fit = fit_and_score(tt, "gb", "boosting", parts=parts)
         save_fit(spark, root, fit, label, "boosting", year)
         m = fit.metrics.first()
         return (year, label, m["MAE"], m["RMSE"], m["R2"], m["acc_1pt"], m["acc_2pt"], m["acc_3pt"])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from scrutin.plans import features as feat
-from scrutin.plans import gold, mining, models
+from scrutin.plans import gold, mining, models, silver
 from tests.conftest import sf_dir
 
 
@@ -108,6 +108,17 @@ def test_every_commune_gets_a_predicted_winner(spark):
     assert sorted(saved["target"]) == sorted(learned)
 
 
+def test_candidates_share_their_features(spark, monkeypatch):
+    root, read, constituencies = sf_dir("0.01"), [], silver.silver_constituencies
+    labels = gold.first_row_shares(spark, root).where("candidat <> 'VALMORIN'").groupBy("candidat").count().orderBy("count", "candidat").collect()[-2:]
+    monkeypatch.setattr(silver, "silver_constituencies", lambda *a: read.append(a) or constituencies(*a))
+    tables = [feat.build_training_table(spark, root, label["candidat"], report=False) for label in labels]
+    assert len(read) <= 1
+    a, b = (t.df.drop("target").toPandas().set_index("code_geo").sort_index() for t in tables)
+    both = a.index.intersection(b.index)
+    assert len(both) and a.loc[both].equals(b.loc[both])
+
+
 def test_boosting_rows_lie_in_few_partitions(spark, monkeypatch):
     class Fit:
         def fit(self, train):
