@@ -47,6 +47,19 @@ def test_a_large_feed_is_merged_by_more_tasks(spark, root, monkeypatch):
     assert merged.rdd.getNumPartitions() == 16 and merged.count() == 16
 
 
+def test_a_large_population_table_is_merged_by_more_tasks(spark, root, monkeypatch):
+    """No task sorts what it reads: rows move to their commune first, and only once."""
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        merged = silver._build_geography(spark, root, 2017)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert plan(merged).count("Exchange") == 1 and merged.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, merged.collect())) == [(f"0100{c}", y, "Vols", 20_000, 1.5) for c in (1, 2) for y in (2016, 2017)]
+
+
 def test_an_election_is_merged_once(spark, root, monkeypatch):
     merged, merge = [], silver.merge_stations
     monkeypatch.setattr(silver, "merge_stations", lambda s, r, elections: merged.extend(elections) or merge(s, r, elections))
