@@ -33,6 +33,8 @@ from scrutin.sources.tables import WithPast, read_if_present
 SEED = 42
 # Training rows held by one task of a boosting fit.
 ROWS_PER_TASK = 10_000
+# Candidates whose models grow side by side. A fit is a chain of short jobs that leaves most cores idle.
+FITS_AT_ONCE = 12
 TOLERANCES = (0.01, 0.02, 0.03)
 
 # Model presets (trees, depth, leaf size, learning rate) of the vote-share regressors.
@@ -367,7 +369,7 @@ def holdout_year_evaluation(spark: SparkSession, root: str, holdout_year: int =
 
 
 def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                         parallelism: int = 4) -> DataFrame:
+                         parallelism: int = FITS_AT_ONCE) -> DataFrame:
     """One boosting model per current candidate, and the plain means of their metrics.
 
     A candidate whose communes leave no rows to fit or to test on keeps a row with null metrics.
@@ -399,7 +401,7 @@ def per_candidate_models(spark: SparkSession, root: str, year: int = ELECTION_YE
 
 
 def predicted_shares(spark: SparkSession, root: str, year: int = ELECTION_YEAR,
-                     min_population: int = gold.MIN_POPULATION, parallelism: int = 4, **override) -> tuple[DataFrame, DataFrame]:
+                     min_population: int = gold.MIN_POPULATION, parallelism: int = FITS_AT_ONCE, **override) -> tuple[DataFrame, DataFrame]:
     """Every candidate's predicted share in every commune of the training table, and those communes.
 
     All candidates share the communes, features and test communes of the default target's training

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import threading
+
 import numpy as np
 import pytest
 
@@ -129,3 +132,19 @@ def test_boosting_rows_lie_in_few_partitions(spark, monkeypatch):
     assert (models.fit_pipeline(rows, []), models.fit_pipeline(rows, [], "rf")) == (1, 8)
     monkeypatch.setattr(models, "ROWS_PER_TASK", 50)
     assert models.fit_pipeline(rows, []) == 5
+
+
+def test_models_of_many_candidates_grow_at_once(spark, monkeypatch):
+    class Together(Exception):
+        pass
+
+    started, together = itertools.count(1), threading.Event()
+
+    def fit(*args, **params):
+        if next(started) > 4:
+            together.set()
+        raise Together if together.wait(60) else TimeoutError
+
+    monkeypatch.setattr(models, "fit_pipeline", fit)
+    with pytest.raises(Together):
+        models.predicted_shares(spark, sf_dir("0.01"))
