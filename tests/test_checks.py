@@ -33,6 +33,23 @@ def test_a_correction_counts_from_its_own_hour(spark, folder):
     assert rows == [(18, 12, 960, "A", 600), (19, 14, 1050, "A", 610), (9, 14, 1052, "A", 610)]
 
 
+def test_the_timeline_reads_the_feed_once(spark, folder):
+    files = checks.election_night_timeline(spark, folder).inputFiles()
+    assert files and not any("poll_results" in f for f in files)
+
+
+def test_versions_without_a_ballot_or_an_hour_leave_the_timeline_as_it_was(spark, tmp_path):
+    """Made-up results: a version without a ballot takes nothing out, one with an empty ballot does; one has no time, one comes twice."""
+    rows = [(1, "0001", [("A", 5)], "2017-04-23 18:10:00"), (2, "0001", None, "2017-04-23 19:10:00"), (3, "0001", [("B", 7)], "2017-04-23 20:10:00"),
+            (4, "0002", [("A", 3), ("B", None)], "2017-04-23 18:30:00"), (5, "0002", [(None, 9)], "2017-04-23 20:30:00"),
+            (6, "0003", [("C", 2)], None), (7, "0003", [("C", 4)], "2017-04-23 18:40:00"), (7, "0003", [("C", 4)], "2017-04-23 18:40:00")]
+    table = spark.createDataFrame(rows, "result_id long, bureau string, candidats array<struct<nom:string,voix:long>>, published_at string")
+    table.select("*", feed.F.lit("e").alias("election"), feed.F.lit("1").alias("code_departement"), feed.F.lit("1").alias("code_commune")).withColumn(
+        "published_at", feed.F.to_timestamp("published_at")).write.parquet(str(tmp_path / "poll_results.parquet"))
+    got = checks.election_night_timeline(spark, str(tmp_path)).orderBy("hour").collect()
+    assert [(r["hour"] and r["hour"].hour, *r[2:]) for r in got] == [(None, 0, 0, None, 0), (18, 2, 10, "A", 8), (20, 2, 14, "B", 7)]
+
+
 def test_correction_impact(spark, folder):
     assert [tuple(r) for r in checks.correction_impact(spark, folder).collect()] == [("e", "01002", 1, 14, 2, "C", "D", True)]
 
